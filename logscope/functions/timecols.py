@@ -10,8 +10,6 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-EPOCH_NTZ = F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'")
-
 # English month abbreviations as written in the common log format, January first.
 MONTH_ABBREVIATIONS = ("Jan", "Feb", "Mar", "Apr", "May", "Jun",
                        "Jul", "Aug", "Sep", "Oct", "Nov", "Dec")
@@ -22,16 +20,21 @@ LOG_TIME_FORMAT = "dd/MMM/yyyy:HH:mm:ss"
 SECONDS_PER_DAY = 86_400
 
 
+def epoch_ntz() -> Column:
+    """1970-01-01 00:00:00 as a ``TIMESTAMP_NTZ`` literal."""
+    return F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'")
+
+
 def epoch_seconds(ts: Column | str) -> Column:
     """Whole seconds from 1970-01-01 to a wall-clock timestamp, rounded down."""
     ts = F.col(ts) if isinstance(ts, str) else ts
-    return F.timestamp_diff("SECOND", EPOCH_NTZ, ts)
+    return F.timestamp_diff("SECOND", epoch_ntz(), ts)
 
 
 def from_epoch_seconds(t: Column | str) -> Column:
     """Inverse of :func:`epoch_seconds`: a ``TIMESTAMP_NTZ`` for a second count."""
     t = F.col(t) if isinstance(t, str) else t
-    return F.timestamp_add("SECOND", t, EPOCH_NTZ)
+    return F.timestamp_add("SECOND", t, epoch_ntz())
 
 
 def floor_to(t: Column | str, width: int) -> Column:

@@ -139,3 +139,39 @@ def access_log_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     return rows.join(per, "server").select(
         "server", "rows", "requests", (F.col("rows") - F.col("requests")).alias("resent"), "late",
         "max_delay_s", "null_offset", "odd_offset", "null_bytes", "empty_request", "bad_address")
+
+
+# Reference SQL (DuckDB dialect, tables as views).
+
+ACCESS_LOG_QUALITY_SQL = """
+WITH rows_per AS (SELECT server, count(*) AS rows FROM access_log GROUP BY server),
+req AS (SELECT DISTINCT * FROM access_log),
+per AS (
+  SELECT server, count(*) AS requests,
+         count(*) FILTER (WHERE epoch_us(received_at) - epoch_us(ts) > 3600000000) AS late,
+         CAST(max(floor((epoch_us(received_at) - epoch_us(ts)) / 1000000.0)) AS BIGINT) AS max_delay_s,
+         count(*) FILTER (WHERE tz_offset IS NULL) AS null_offset,
+         count(*) FILTER (WHERE tz_offset IS NOT NULL AND tz_offset <> '-0400') AS odd_offset,
+         count(*) FILTER (WHERE bytes IS NULL) AS null_bytes,
+         count(*) FILTER (WHERE method IS NULL) AS empty_request,
+         count(*) FILTER (WHERE regexp_full_match(host, '[0-9]+\\.[0-9]+\\.[0-9]+\\.[0-9]+')
+                          AND list_max(list_transform(string_split(host, '.'), lambda x: TRY_CAST(x AS DOUBLE))) > 255)
+           AS bad_address
+  FROM req GROUP BY server)
+SELECT p.server, r.rows, p.requests, r.rows - p.requests AS resent, p.late, p.max_delay_s, p.null_offset,
+       p.odd_offset, p.null_bytes, p.empty_request, p.bad_address
+FROM per p JOIN rows_per r USING (server)
+"""
+
+FILE_COMPLETENESS_SQL = """
+WITH d AS (SELECT DISTINCT file_name, line_no, octet_length(raw) AS len FROM log_lines),
+per AS (SELECT file_name, count(*) AS lines, max(line_no) AS max_line_no,
+               CAST(sum(len + 1) AS BIGINT) AS delivered_bytes FROM d GROUP BY file_name),
+n AS (SELECT file_name, count(*) AS rows FROM log_lines GROUP BY file_name)
+SELECT f.file_name, f.server, f.size_bytes, coalesce(p.lines, 0) AS lines, p.max_line_no,
+       coalesce(p.delivered_bytes, 0) AS delivered_bytes,
+       coalesce(n.rows, 0) - coalesce(p.lines, 0) AS repeated_rows,
+       coalesce(coalesce(p.delivered_bytes, 0) = f.size_bytes AND coalesce(p.lines, 0) = p.max_line_no, false)
+         AS complete
+FROM log_files f LEFT JOIN per p USING (file_name) LEFT JOIN n USING (file_name)
+"""

@@ -193,3 +193,51 @@ def trigger_context(spark: SparkSession, data_dir: str, before: int = WINDOW, af
     w = Window.partitionBy("trigger_request_id", "side").orderBy("t", "request_id")
     return pairs.select("trigger_request_id", "side", F.row_number().over(w).cast("long").alias("n"),
                         "request_id", "host", "ts", "resource", "status")
+
+
+# Reference SQL (DuckDB dialect, tables as views) for the rolling lockout forms.
+
+_FAILED_CTE = """
+WITH req AS (SELECT DISTINCT request_id, host, ts, method, resource, protocol, status, bytes FROM access_log),
+r AS (SELECT *, epoch_us(ts) // 1000000 AS t FROM req),
+f AS (SELECT * FROM r WHERE status = 401),
+hb AS (SELECT request_id, host, ts, t,
+              count(*) OVER (PARTITION BY host ORDER BY t RANGE BETWEEN 19 PRECEDING AND CURRENT ROW) AS n_failures
+       FROM f QUALIFY n_failures >= 3),
+gb AS (SELECT request_id, host, ts, t,
+              count(*) OVER (ORDER BY t RANGE BETWEEN 19 PRECEDING AND CURRENT ROW)
+              - count(*) OVER (PARTITION BY t)
+              + row_number() OVER (PARTITION BY t ORDER BY request_id) AS n_failures
+       FROM f QUALIFY n_failures >= 3)
+"""
+
+FAILURE_BURSTS_SQL = _FAILED_CTE + "SELECT request_id, host, ts, CAST(n_failures AS BIGINT) AS n_failures FROM hb"
+
+FAILURE_BURSTS_GLOBAL_SQL = _FAILED_CTE + "SELECT request_id, host, ts, CAST(n_failures AS BIGINT) AS n_failures FROM gb"
+
+BLOCKED_REQUESTS_ROLLING_SQL = _FAILED_CTE + """
+SELECT request_id, host, ts, method, resource, status, bytes FROM r
+WHERE EXISTS (SELECT 1 FROM hb WHERE hb.host = r.host AND r.t BETWEEN hb.t + 1 AND hb.t + 300)
+"""
+
+BLOCKED_REQUESTS_ROLLING_GLOBAL_SQL = _FAILED_CTE + """,
+blocked AS (SELECT * FROM r
+            WHERE EXISTS (SELECT 1 FROM gb WHERE gb.host = r.host AND r.t BETWEEN gb.t + 1 AND gb.t + 300))
+SELECT min(request_id) AS request_id, host, ts, method, resource, protocol, status, bytes
+FROM blocked GROUP BY host, ts, method, resource, protocol, status, bytes
+"""
+
+BLOCKED_BY_TRIGGER_SQL = _FAILED_CTE + """
+SELECT hb.request_id AS trigger_request_id, hb.ts AS trigger_ts, r.request_id, r.host, r.ts, r.resource, r.status
+FROM hb JOIN r ON r.host = hb.host AND r.t BETWEEN hb.t + 1 AND hb.t + 300
+"""
+
+TRIGGER_CONTEXT_SQL = _FAILED_CTE + """,
+sides AS (SELECT request_id AS trigger_request_id, 'before' AS side, t - 20 AS lo, t AS hi FROM hb
+          UNION ALL
+          SELECT request_id, 'after', t, t + 300 FROM hb)
+SELECT s.trigger_request_id, s.side,
+       CAST(row_number() OVER (PARTITION BY s.trigger_request_id, s.side ORDER BY r.t, r.request_id) AS BIGINT) AS n,
+       r.request_id, r.host, r.ts, r.resource, r.status
+FROM sides s JOIN r ON r.t BETWEEN s.lo AND s.hi
+"""

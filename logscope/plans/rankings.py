@@ -16,11 +16,13 @@ from logscope.operators.ordering import number_rows, top_k, top_k_per_group
 from logscope.sources.requests import distinct_requests, text_requests
 from logscope.sources.tables import access_log, log_lines
 
-BYTES_OR_ZERO = F.coalesce(F.col("bytes"), F.lit(0))
+def bytes_or_zero() -> F.Column:
+    """Reply size with a missing size counted as 0."""
+    return F.coalesce(F.col("bytes"), F.lit(0))
 
 
 def sum_bytes() -> F.Column:
-    return F.sum(BYTES_OR_ZERO).cast("long")
+    return F.sum(bytes_or_zero()).cast("long")
 
 
 def hits_per_host(requests: DataFrame) -> DataFrame:
@@ -147,3 +149,103 @@ def unified_top_hosts(spark: SparkSession, data_dir: str, k: int = 10) -> DataFr
             .unionByName(text.select("host", F.lit(1).alias("_text"))))
     per = both.groupBy("host").agg(F.count(F.lit(1)).alias("hits"), F.sum("_text").cast("long").alias("text_hits"))
     return top_k(per, [F.desc("hits"), "host"], k)
+
+
+# Reference SQL (DuckDB dialect, tables as views) stating what each report returns.
+
+TOP_HOSTS_SQL = """
+WITH req AS (SELECT DISTINCT request_id, host FROM access_log),
+per AS (SELECT host, count(*) AS hits FROM req GROUP BY host)
+SELECT CAST(row_number() OVER (ORDER BY hits DESC, host) AS INTEGER) AS rank, host, hits
+FROM per ORDER BY hits DESC, host LIMIT 10
+"""
+
+TOP_RESOURCES_SQL = """
+WITH req AS (SELECT DISTINCT request_id, resource, bytes FROM access_log),
+per AS (SELECT resource, CAST(sum(coalesce(bytes, 0)) AS BIGINT) AS total_bytes FROM req GROUP BY resource)
+SELECT CAST(row_number() OVER (ORDER BY total_bytes DESC, resource) AS INTEGER) AS rank, resource, total_bytes
+FROM per ORDER BY total_bytes DESC, resource LIMIT 10
+"""
+
+TOP_RESOURCES_ALL_SQL = """
+WITH req AS (SELECT DISTINCT request_id, resource, bytes FROM access_log),
+per AS (SELECT resource, CAST(sum(coalesce(bytes, 0)) AS BIGINT) AS total_bytes FROM req GROUP BY resource)
+SELECT CAST(row_number() OVER (ORDER BY total_bytes DESC, resource) AS BIGINT) AS rank, resource, total_bytes
+FROM per
+"""
+
+RESOURCE_HITS_SQL = """
+WITH req AS (SELECT DISTINCT request_id, resource, bytes FROM access_log),
+per AS (SELECT resource, count(bytes) AS hits FROM req GROUP BY resource)
+SELECT CAST(row_number() OVER (ORDER BY hits DESC, resource) AS INTEGER) AS rank, resource, hits
+FROM per ORDER BY hits DESC, resource LIMIT 10
+"""
+
+HOURLY_BANDWIDTH_SQL = """
+WITH req AS (SELECT DISTINCT request_id, ts, bytes FROM access_log),
+per AS (SELECT date_trunc('hour', ts) AS hour_start, CAST(sum(coalesce(bytes, 0)) AS BIGINT) AS total_bytes
+        FROM req GROUP BY 1)
+SELECT CAST(row_number() OVER (ORDER BY total_bytes DESC, hour_start) AS INTEGER) AS rank, hour_start, total_bytes
+FROM per ORDER BY total_bytes DESC, hour_start LIMIT 10
+"""
+
+HOURLY_HITS_SQL = """
+WITH req AS (SELECT DISTINCT request_id, ts, host, bytes FROM access_log)
+SELECT date_trunc('hour', ts) AS hour_start, count(*) AS hits,
+       CAST(sum(coalesce(bytes, 0)) AS BIGINT) AS total_bytes, count(DISTINCT host) AS hosts
+FROM req GROUP BY 1
+"""
+
+TOP_HOSTS_PER_DAY_SQL = """
+WITH req AS (SELECT DISTINCT request_id, ts, host FROM access_log),
+per AS (SELECT CAST(ts AS DATE) AS day, host, count(*) AS hits FROM req GROUP BY 1, 2)
+SELECT day, CAST(row_number() OVER (PARTITION BY day ORDER BY hits DESC, host) AS INTEGER) AS rank, host, hits
+FROM per QUALIFY rank <= 10
+"""
+
+TOP_RESOURCES_PER_DAY_SQL = """
+WITH req AS (SELECT DISTINCT request_id, ts, resource, bytes FROM access_log),
+per AS (SELECT CAST(ts AS DATE) AS day, resource, CAST(sum(coalesce(bytes, 0)) AS BIGINT) AS total_bytes
+        FROM req GROUP BY 1, 2)
+SELECT day, CAST(row_number() OVER (PARTITION BY day ORDER BY total_bytes DESC, resource) AS INTEGER) AS rank,
+       resource, total_bytes
+FROM per QUALIFY rank <= 10
+"""
+
+TOP_MISSING_RESOURCES_SQL = """
+WITH req AS (SELECT DISTINCT request_id, resource, status, host FROM access_log),
+per AS (SELECT resource, count(*) AS misses, count(DISTINCT host) AS hosts FROM req WHERE status = 404
+        GROUP BY resource)
+SELECT CAST(row_number() OVER (ORDER BY misses DESC, resource) AS INTEGER) AS rank, resource, misses, hosts
+FROM per ORDER BY misses DESC, resource LIMIT 10
+"""
+
+STATUS_SUMMARY_SQL = """
+WITH req AS (SELECT DISTINCT request_id, status, bytes FROM access_log)
+SELECT status, count(*) AS hits, CAST(sum(coalesce(bytes, 0)) AS BIGINT) AS total_bytes,
+       count(*) FILTER (WHERE bytes IS NULL) AS null_bytes
+FROM req GROUP BY status
+"""
+
+HOST_ACTIVITY_SQL = """
+WITH req AS (SELECT DISTINCT request_id, host, bytes, ts, resource, status FROM access_log)
+SELECT host, count(*) AS hits, CAST(sum(coalesce(bytes, 0)) AS BIGINT) AS total_bytes,
+       min(ts) AS first_ts, max(ts) AS last_ts,
+       count(*) FILTER (WHERE resource = '/login' AND status = 401) AS failed_logins,
+       count(*) FILTER (WHERE resource = '/login' AND status = 200) AS logins
+FROM req GROUP BY host
+"""
+
+HOSTS_BY_BANDWIDTH_SQL = """
+WITH req AS (SELECT DISTINCT request_id, host, bytes FROM access_log),
+per AS (SELECT host, CAST(sum(coalesce(bytes, 0)) AS BIGINT) AS total_bytes FROM req GROUP BY host)
+SELECT CAST(row_number() OVER (ORDER BY total_bytes DESC, host) AS INTEGER) AS rank, host, total_bytes
+FROM per ORDER BY total_bytes DESC, host LIMIT 10
+"""
+
+BANDWIDTH_BY_SERVER_DAY_SQL = """
+WITH req AS (SELECT DISTINCT request_id, server, ts, bytes, status FROM access_log)
+SELECT server, CAST(ts AS DATE) AS day, count(*) AS hits, CAST(sum(coalesce(bytes, 0)) AS BIGINT) AS total_bytes,
+       count(*) FILTER (WHERE status >= 500) AS errors
+FROM req GROUP BY 1, 2
+"""

@@ -26,7 +26,9 @@ from logscope.sources.requests import distinct_requests, text_requests
 from logscope.sources.tables import access_log, log_lines
 
 HOUR = 3600
-BYTES_OR_ZERO = F.coalesce(F.col("bytes"), F.lit(0))
+def bytes_or_zero() -> F.Column:
+    """Reply size with a missing size counted as 0."""
+    return F.coalesce(F.col("bytes"), F.lit(0))
 
 
 def second_totals(requests: DataFrame) -> DataFrame:
@@ -34,7 +36,7 @@ def second_totals(requests: DataFrame) -> DataFrame:
     return per_second(requests, {
         "hits": F.count(F.lit(1)),
         "sized": F.count("bytes"),
-        "total_bytes": F.sum(BYTES_OR_ZERO).cast("long"),
+        "total_bytes": F.sum(bytes_or_zero()).cast("long"),
     })
 
 
@@ -133,7 +135,7 @@ def requests_per_second(spark: SparkSession, data_dir: str) -> DataFrame:
     """Requests, bytes and distinct hosts in every second with traffic."""
     req = distinct_requests(access_log(spark, data_dir), ["host", "bytes"])
     return req.groupBy("t").agg(
-        F.count(F.lit(1)).alias("hits"), F.sum(BYTES_OR_ZERO).cast("long").alias("total_bytes"),
+        F.count(F.lit(1)).alias("hits"), F.sum(bytes_or_zero()).cast("long").alias("total_bytes"),
         F.count_distinct("host").alias("hosts"),
     ).select(from_epoch_seconds("t").alias("second"), "hits", "total_bytes", "hosts")
 
@@ -150,3 +152,95 @@ def failed_login_rate_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count_if(F.col("status") == 200).alias("successes"),
         F.count_distinct(F.when(failed, F.col("host"))).alias("failing_hosts"),
     ).withColumn("failure_share", F.col("failures") / F.col("attempts"))
+
+
+# Reference SQL (DuckDB dialect, tables as views) stating what each job returns.
+
+_SECONDS_CTE = """
+WITH req AS (SELECT DISTINCT request_id, ts, bytes FROM access_log),
+sec AS (SELECT epoch_us(ts) // 1000000 AS t, count(*) AS hits, count(bytes) AS sized,
+               sum(coalesce(bytes, 0)) AS total_bytes FROM req GROUP BY 1),
+win AS (SELECT t, hits, sized,
+               sum(hits) OVER w AS hits_win, sum(sized) OVER w AS sized_win,
+               sum(total_bytes) OVER w AS bytes_win
+        FROM sec WINDOW w AS (ORDER BY t RANGE BETWEEN 3599 PRECEDING AND CURRENT ROW))
+"""
+
+
+def _top_trailing_sql(measure: str, out: str) -> str:
+    return _SECONDS_CTE + f"""
+SELECT CAST(row_number() OVER (ORDER BY {measure} DESC, t) AS INTEGER) AS rank,
+       make_timestamp(t * 1000000) AS window_end, CAST({measure} AS BIGINT) AS {out}
+FROM win ORDER BY {measure} DESC, t LIMIT 10
+"""
+
+
+BUSIEST_TRAILING_WINDOWS_SQL = _top_trailing_sql("hits_win", "hits")
+ROLLING_BANDWIDTH_SQL = _top_trailing_sql("bytes_win", "total_bytes")
+BUSIEST_SIZED_WINDOWS_SQL = _top_trailing_sql("sized_win", "hits")
+
+TRAILING_HITS_PER_SECOND_SQL = _SECONDS_CTE + """
+SELECT make_timestamp(t * 1000000) AS window_end, CAST(hits_win AS BIGINT) AS hits,
+       CAST(bytes_win AS BIGINT) AS total_bytes
+FROM win
+"""
+
+
+def _per_row_sql(flag: str) -> str:
+    return f"""
+WITH req AS (SELECT DISTINCT request_id, ts, bytes FROM access_log),
+r AS (SELECT request_id, ts, epoch_us(ts) // 1000000 AS t, {flag} AS f FROM req),
+s AS (SELECT request_id, ts, t,
+             sum(f) OVER (ORDER BY t RANGE BETWEEN 3599 PRECEDING AND CURRENT ROW)
+             - sum(f) OVER (PARTITION BY t)
+             + sum(f) OVER (PARTITION BY t ORDER BY request_id ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+             AS hits
+      FROM r)
+SELECT CAST(row_number() OVER (ORDER BY hits DESC, t, request_id) AS INTEGER) AS rank, request_id,
+       ts AS window_end, CAST(hits AS BIGINT) AS hits
+FROM s ORDER BY hits DESC, t, request_id LIMIT 10
+"""
+
+
+BUSIEST_TRAILING_WINDOWS_PER_ROW_SQL = _per_row_sql("1")
+BUSIEST_SIZED_WINDOWS_PER_ROW_SQL = _per_row_sql("CASE WHEN bytes IS NULL THEN 0 ELSE 1 END")
+
+_FORWARD_CTE = """
+WITH req AS (SELECT DISTINCT request_id, ts FROM access_log),
+sec AS (SELECT epoch_us(ts) // 1000000 AS t, count(*) AS c FROM req GROUP BY 1),
+bounds AS (SELECT min(t) AS lo, max(t) AS hi FROM sec),
+grid AS (SELECT g.s FROM bounds, generate_series(bounds.lo, bounds.hi) AS g(s)),
+filled AS (SELECT grid.s, coalesce(sec.c, 0) AS c FROM grid LEFT JOIN sec ON sec.t = grid.s),
+fw AS (SELECT s, sum(c) OVER (ORDER BY s RANGE BETWEEN CURRENT ROW AND 3599 FOLLOWING) AS hits FROM filled)
+"""
+
+BUSIEST_WINDOWS_SQL = _FORWARD_CTE + """
+SELECT CAST(row_number() OVER (ORDER BY hits DESC, s) AS INTEGER) AS rank,
+       make_timestamp(s * 1000000) AS window_start, CAST(hits AS BIGINT) AS hits
+FROM fw ORDER BY hits DESC, s LIMIT 10
+"""
+
+BUSIEST_WINDOW_PER_DAY_SQL = _FORWARD_CTE + """,
+days AS (SELECT DISTINCT CAST(make_timestamp(t * 1000000) AS DATE) AS day FROM sec)
+SELECT CAST(make_timestamp(s * 1000000) AS DATE) AS day, make_timestamp(s * 1000000) AS window_start,
+       CAST(hits AS BIGINT) AS hits
+FROM fw
+WHERE CAST(make_timestamp(s * 1000000) AS DATE) IN (SELECT day FROM days)
+QUALIFY row_number() OVER (PARTITION BY CAST(make_timestamp(s * 1000000) AS DATE) ORDER BY hits DESC, s) = 1
+"""
+
+REQUESTS_PER_SECOND_SQL = """
+WITH req AS (SELECT DISTINCT request_id, ts, host, bytes FROM access_log)
+SELECT make_timestamp((epoch_us(ts) // 1000000) * 1000000) AS second, count(*) AS hits,
+       CAST(sum(coalesce(bytes, 0)) AS BIGINT) AS total_bytes, count(DISTINCT host) AS hosts
+FROM req GROUP BY 1
+"""
+
+FAILED_LOGIN_RATE_HOURLY_SQL = """
+WITH req AS (SELECT DISTINCT request_id, ts, host, resource, status FROM access_log)
+SELECT date_trunc('hour', ts) AS hour_start, count(*) AS attempts,
+       count(*) FILTER (WHERE status = 401) AS failures, count(*) FILTER (WHERE status = 200) AS successes,
+       count(DISTINCT host) FILTER (WHERE status = 401) AS failing_hosts,
+       CAST(count(*) FILTER (WHERE status = 401) AS DOUBLE) / count(*) AS failure_share
+FROM req WHERE resource = '/login' GROUP BY 1
+"""
