@@ -143,23 +143,28 @@ def failure_bursts_global(spark: SparkSession, data_dir: str) -> DataFrame:
     return sequence_bursts(failed, FAILURES, WINDOW).select("request_id", "host", "ts", "n_failures")
 
 
-def _rolling_intervals(bursts: DataFrame) -> DataFrame:
-    return bursts.select("host", (F.col("t") + 1).alias("lo"), (F.col("t") + BLOCK).alias("hi")).distinct()
+def rolling_blocked(requests: DataFrame, scope: str = "host", failures: int = FAILURES,
+                    window: int = WINDOW, block: int = BLOCK) -> DataFrame:
+    """Requests of a host in ``[T + 1, T + block]`` after any of its 401 bursts.
+
+    ``scope="host"`` counts a host's own 401s; ``scope="global"`` counts all
+    401s in request order and blocks the host of the completing request.
+    """
+    failed = _failed(requests)
+    bursts = (host_bursts(failed, failures, window) if scope == "host"
+              else sequence_bursts(failed, failures, window))
+    iv = bursts.select("host", (F.col("t") + 1).alias("lo"), (F.col("t") + block).alias("hi")).distinct()
+    return interval_join(requests, iv, ["host"], block, how="left_semi")
 
 
 def blocked_requests_rolling(spark: SparkSession, data_dir: str) -> DataFrame:
     """Requests a host sends in the five minutes after any of its 401 bursts."""
-    req = _requests(spark, data_dir)
-    bursts = host_bursts(_failed(req), FAILURES, WINDOW)
-    blocked = interval_join(req, _rolling_intervals(bursts), ["host"], BLOCK, how="left_semi")
-    return blocked.select(*REQUEST_COLUMNS)
+    return rolling_blocked(_requests(spark, data_dir)).select(*REQUEST_COLUMNS)
 
 
 def blocked_requests_rolling_global(spark: SparkSession, data_dir: str) -> DataFrame:
     """Site-wide 401 bursts block the triggering host; identical records listed once."""
-    req = _requests(spark, data_dir, ["protocol"])
-    bursts = sequence_bursts(_failed(req), FAILURES, WINDOW)
-    blocked = interval_join(req, _rolling_intervals(bursts), ["host"], BLOCK, how="left_semi")
+    blocked = rolling_blocked(_requests(spark, data_dir, ["protocol"]), scope="global")
     same = ["host", "ts", "method", "resource", "protocol", "status", "bytes"]
     return blocked.groupBy(*same).agg(F.min("request_id").alias("request_id")).select(
         "request_id", "host", "ts", "method", "resource", "protocol", "status", "bytes")
