@@ -34,7 +34,8 @@ def parse_log_lines(spark: SparkSession, data_dir: str, out_path: str | None = N
     out_path = out_path or scratch_path(spark, "parsed_requests")
     parsed = parsed_lines(log_lines(spark, data_dir))
     write_table(parsed, out_path, ["is_valid"])
-    return spark.read.parquet(out_path).select(*PARSED_COLUMNS)
+    table = spark.read.parquet(out_path).withColumn("is_valid", F.col("is_valid").cast("boolean"))
+    return table.select(*PARSED_COLUMNS)
 
 
 def quarantine_bad_lines(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
