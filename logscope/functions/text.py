@@ -41,12 +41,15 @@ def decode_cp1252(raw: Column | str) -> Column:
 
 _MONTHS = "|".join(MONTH_ABBREVIATIONS)
 
+# Characters that separate words of a log line: space and tab.
+BLANKS = " \t"
+
 # A well-formed common-log-format line. Groups: host, day, month, year, hour,
 # minute, second, offset, request text, status, size.
 LINE_PATTERN = (
     r"^(\S+) \S+ \S+ "
     r"\[(\d{2})/(" + _MONTHS + r")/(\d{4}):(\d{2}):(\d{2}):(\d{2}) ([+-]\d{3,4})\] "
-    r'"(.*)" (\d{3}) (\S+)[ \t]*$'
+    r'"(.*)" (\d{3}) ([^ \t]+)[ \t]*$'
 )
 
 _G_HOST, _G_DAY, _G_MON, _G_YEAR, _G_H, _G_M, _G_S, _G_OFF, _G_REQ, _G_STATUS, _G_SIZE = range(1, 12)
@@ -78,14 +81,19 @@ def split_request(request: Column) -> dict[str, Column]:
     last word when it starts with ``HTTP/`` and is not also the first; the
     resource is what lies between them, with surrounding blanks removed.
     """
-    first = F.regexp_extract(request, r"^\s*(\S+)", 1)
-    after_first = F.regexp_extract(request, r"^\s*\S+(.*)$", 1)
-    last = F.regexp_extract(after_first, r"(\S+)\s*$", 1)
-    has_protocol = last.startswith("HTTP/")
-    middle = F.when(has_protocol, F.regexp_extract(after_first, r"^(.*?)\S+\s*$", 1)).otherwise(after_first)
+    # Only trims, splits and substrings: paths with query strings of several
+    # thousand characters make backtracking patterns quadratic.
+    text = F.trim(request, F.lit(BLANKS))
+    words = F.split(text, "[" + BLANKS + "]+")
+    first = words.getItem(0)
+    last = F.element_at(words, -1)
+    has_protocol = (F.size(words) >= 2) & last.startswith("HTTP/")
+    after_first = F.substring(text, F.length(first) + 1, F.length(text))
+    middle = F.when(has_protocol, F.substring(after_first, 1, F.length(after_first) - F.length(last))
+                    ).otherwise(after_first)
     return {
-        "method": F.when(first != "", first),
-        "resource": F.regexp_replace(middle, r"^\s+|\s+$", ""),
+        "method": F.when(text != "", first),
+        "resource": F.trim(middle, F.lit(BLANKS)),
         "protocol": F.when(has_protocol, last),
     }
 

@@ -139,11 +139,19 @@ def walk(events: DataFrame, failures: int | str, window: int | str, block: int |
         ev = ev.withColumn("_start", starts.cast("int"))
         ev = ev.withColumn("_episode", F.sum("_start").over(w.rowsBetween(Window.unboundedPreceding, 0)))
         keys.append("_episode")
+    if not emit_state:
+        # A group with fewer failed logins than the threshold starts no lockout.
+        n_failed = F.sum((F.col("_kind") == FAILED).cast("int")).over(Window.partitionBy(*keys))
+        ev = ev.withColumn("_n_failed", n_failed).where(F.col("_n_failed") >= F.col("_failures"))
     schema = T.StructType(
         [T.StructField("_event", T.StringType())]
         + [ev.schema[c] for c in [*group, "t", *order]]
         + [T.StructField("until", T.LongType())]
     )
+    # The walk is CPU work on little data: keep the configured parallelism
+    # rather than letting small shuffle partitions be merged into a few tasks.
+    parallelism = int(ev.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ev = ev.repartition(parallelism, *keys)
     return ev.groupBy(*keys).applyInPandas(_walk_udf(list(group), list(order), emit_state), schema)
 
 
