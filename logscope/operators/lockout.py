@@ -24,16 +24,22 @@ gaps with a running sum, and each ``(host, episode)`` is walked separately in
 
 from __future__ import annotations
 
+import sys
 from collections import deque
 from collections.abc import Sequence
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from logscope.operators.intervals import interval_join
 
+# The walk runs in Python workers. Shipping this module's functions by value
+# lets executors run them without logscope installed on their hosts.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 FAILED = 1
 SUCCEEDED = 2
 CARRIED_BLOCK = 3
