@@ -6,7 +6,7 @@ codegen on the executors with no Python in the hot path.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logscope.functions.timecols import MONTH_ABBREVIATIONS, month_number
@@ -52,24 +52,37 @@ LINE_PATTERN = (
     r'"(.*)" (\d{3}) ([^ \t]+)[ \t]*$'
 )
 
-_G_HOST, _G_DAY, _G_MON, _G_YEAR, _G_H, _G_M, _G_S, _G_OFF, _G_REQ, _G_STATUS, _G_SIZE = range(1, 12)
+# Fields of a line that matches LINE_PATTERN sit at fixed places: three
+# space-separated words, then "[dd/MMM/yyyy:HH:mm:ss offset] " and the quoted
+# request, then status and size at the end. Taking them with split and
+# substring matches the pattern once per line instead of once per field.
 
 
-def _group(line: Column, idx: int) -> Column:
-    return F.regexp_extract(line, LINE_PATTERN, idx)
+def _layout(record: Column) -> dict[str, Column]:
+    parts = F.split(record, " ", 4)
+    rest = F.get(parts, 3)
+    after_time = F.substring(rest, 23, F.length(rest))
+    offset = F.substring_index(after_time, "]", 1)
+    tail = F.substring(after_time, F.length(offset) + 4, F.length(after_time))
+    trimmed = F.rtrim(tail, F.lit(BLANKS))
+    size = F.substring_index(trimmed, " ", -1)
+    return {
+        "host": parts.getItem(0),
+        "day": F.substring(rest, 2, 2), "month": F.substring(rest, 5, 3), "year": F.substring(rest, 9, 4),
+        "hour": F.substring(rest, 14, 2), "minute": F.substring(rest, 17, 2), "second": F.substring(rest, 20, 2),
+        "offset": offset,
+        "request": F.substring(trimmed, 1, F.length(trimmed) - F.length(size) - 6),
+        "status": F.substring(trimmed, F.length(trimmed) - F.length(size) - 3, 3),
+        "size": size,
+    }
 
 
-def line_timestamp(line: Column) -> Column:
+def line_timestamp(fields: dict[str, Column]) -> Column:
     """Wall-clock time of a well-formed line, or null when the date does not exist."""
-    sec = _group(line, _G_S).cast("int")
+    sec = fields["second"].try_cast("int")
     ts = F.try_make_timestamp_ntz(
-        _group(line, _G_YEAR).cast("int"),
-        month_number(_group(line, _G_MON)),
-        _group(line, _G_DAY).cast("int"),
-        _group(line, _G_H).cast("int"),
-        _group(line, _G_M).cast("int"),
-        sec,
-    )
+        fields["year"].try_cast("int"), month_number(fields["month"]), fields["day"].try_cast("int"),
+        fields["hour"].try_cast("int"), fields["minute"].try_cast("int"), sec)
     # make_timestamp rolls second 60 over to the next minute; a log time never has it.
     return F.when(sec < 60, ts)
 
@@ -98,32 +111,45 @@ def split_request(request: Column) -> dict[str, Column]:
     }
 
 
-def parse_fields(record: Column) -> dict[str, Column]:
-    """Typed request fields of a decoded line, plus ``is_valid``.
+PARSED_FIELDS = ("host", "ts", "tz_offset", "method", "resource", "protocol", "status", "bytes")
+
 
-    A line is valid when it matches :data:`LINE_PATTERN` and its date exists.
-    Fields of invalid lines are null.
+def parse_records(df: DataFrame, record: str = "record") -> DataFrame:
+    """Add the typed request fields of each decoded line, plus ``is_valid``.
+
+    A line is valid when it matches :data:`LINE_PATTERN` and its date exists;
+    fields of invalid lines are null. The work is split over projections so
+    that the pattern match and the field layout are computed once per line
+    and then only referenced.
     """
-    matched = record.rlike(LINE_PATTERN)
-    ts = line_timestamp(record)
-    valid = F.coalesce(matched & ts.isNotNull(), F.lit(False))
-    size = _group(record, _G_SIZE)
-    req = split_request(_group(record, _G_REQ))
+    layout = _layout(F.col(record))
+    staged = df.withColumns({
+        "_match": F.col(record).rlike(LINE_PATTERN),
+        **{f"_{k}": v for k, v in layout.items()},
+    })
+    fields = {k: F.col(f"_{k}") for k in layout}
+    req = split_request(F.col("_request"))
+    staged = staged.withColumns({
+        "_ts": line_timestamp(fields),
+        "_method": req["method"], "_resource": req["resource"], "_protocol": req["protocol"],
+    })
+    staged = staged.withColumn("is_valid", F.coalesce(F.col("_match") & F.col("_ts").isNotNull(), F.lit(False)))
 
     def keep(c: Column) -> Column:
-        return F.when(valid, c)
-
-    return {
-        "host": keep(_group(record, _G_HOST)),
-        "ts": keep(ts),
-        "tz_offset": keep(_group(record, _G_OFF)),
-        "method": keep(req["method"]),
-        "resource": keep(req["resource"]),
-        "protocol": keep(req["protocol"]),
-        "status": keep(_group(record, _G_STATUS).cast("int")),
+        return F.when(F.col("is_valid"), c)
+
+    size = F.col("_size")
+    out = staged.withColumns({
+        "host": keep(F.col("_host")),
+        "ts": keep(F.col("_ts")),
+        "tz_offset": keep(F.col("_offset")),
+        "method": keep(F.col("_method")),
+        "resource": keep(F.col("_resource")),
+        "protocol": keep(F.col("_protocol")),
+        "status": keep(F.col("_status").try_cast("int")),
         "bytes": keep(F.when(size.rlike(r"^[0-9]+$"), size.try_cast("bigint"))),
-        "is_valid": valid,
-    }
+    })
+    return out.drop(*[c for c in out.columns if c.startswith("_")])
 
 
 def invalid_reason(record: Column) -> Column:

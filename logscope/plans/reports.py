@@ -168,15 +168,24 @@ def write_reports(spark: SparkSession, data_dir: str, out_dir: str | None = None
     for name, lines, short in (("hosts", hosts, True), ("resources", resources, True),
                                ("hours", hours, True), ("blocked", blocked, False)):
         write_text_lines(lines, f"{out_dir}/{name}.txt", ["line_no"], single_file=short)
-        back = read_report(spark, f"{out_dir}/{name}.txt").withColumn("report", F.lit(name))
+        back = read_report(spark, f"{out_dir}/{name}.txt", short=short).withColumn("report", F.lit(name))
         out = back if out is None else out.unionByName(back)
     return out.select("report", "line_no", "line")
 
 
-def read_report(spark: SparkSession, path: str) -> DataFrame:
-    """A written text report as ``line_no, line``, numbered in file order."""
+def read_report(spark: SparkSession, path: str, short: bool = False) -> DataFrame:
+    """A written text report as ``line_no, line``, numbered in file order.
+
+    ``short`` reports hold at most a top-k list, so a single ordered window
+    numbers them; long ones use distributed numbering.
+    """
+    from pyspark.sql import Window
+
     text = spark.read.option("lineSep", "\n").text(path).select(
         F.col("value").alias("line"), F.col("_metadata.file_name").alias("_file"),
         F.col("_metadata.file_block_start").alias("_block"),
         F.monotonically_increasing_id().alias("_pos"))
-    return number_rows(text, ["_file", "_block", "_pos"], "line_no").select("line_no", "line")
+    order = ["_file", "_block", "_pos"]
+    if short:
+        return text.select(F.row_number().over(Window.orderBy(*order)).cast("long").alias("line_no"), "line")
+    return number_rows(text, order, "line_no").select("line_no", "line")

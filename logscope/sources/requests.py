@@ -14,7 +14,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from logscope.functions.text import decode_cp1252, parse_fields
+from logscope.functions.text import decode_cp1252, parse_records
 from logscope.functions.timecols import epoch_seconds
 
 PARSED_COLUMNS = ("file_name", "line_no", "host", "ts", "tz_offset", "method", "resource",
@@ -54,15 +54,8 @@ def parsed_lines(log_lines: DataFrame) -> DataFrame:
     key and bytes before any parsing work.
     """
     distinct_raw = log_lines.select("file_name", "line_no", "raw").distinct()
-    record = decode_cp1252("raw")
-    with_record = distinct_raw.select("file_name", "line_no", record.alias("record"))
-    fields = parse_fields(F.col("record"))
-    return with_record.select(
-        "file_name", "line_no",
-        *[fields[c].alias(c) for c in ("host", "ts", "tz_offset", "method", "resource", "protocol",
-                                       "status", "bytes")],
-        "record", fields["is_valid"].alias("is_valid"),
-    )
+    with_record = distinct_raw.select("file_name", "line_no", decode_cp1252("raw").alias("record"))
+    return parse_records(with_record).select(*PARSED_COLUMNS)
 
 
 def text_requests(log_lines: DataFrame) -> DataFrame:
