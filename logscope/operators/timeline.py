@@ -23,20 +23,22 @@ def per_second(requests: DataFrame, measures: dict[str, Column], keys: Sequence[
     return requests.groupBy(*keys, "t").agg(*[c.alias(n) for n, c in measures.items()])
 
 
-def trailing_totals(seconds: DataFrame, width: int, measures: Sequence[str],
+def trailing_totals(seconds: DataFrame, width: int | Column, measures: Sequence[str],
                     keys: Sequence[str] = (), suffix: str = "_win") -> DataFrame:
     """Sums of ``measures`` over the trailing window ``(t - width, t]``.
 
     ``seconds`` holds one row per ``keys`` and ``t``. The result keeps those rows
-    and adds ``<measure><suffix>`` columns.
+    and adds ``<measure><suffix>`` columns. ``width`` may be a column that is
+    constant within each ``keys`` group.
 
     Each second goes to its bucket ``b = floor(t / width)`` as a current row and
     to bucket ``b + 1`` as a previous row. Within bucket ``b`` the window at
     offset ``o`` is the whole previous bucket plus the running sum of
     ``current - previous`` up to ``o``.
     """
-    b = F.floor(F.col("t") / width)
-    o = F.pmod(F.col("t"), F.lit(width))
+    w_col = width if isinstance(width, Column) else F.lit(width)
+    b = F.floor(F.col("t") / w_col)
+    o = F.pmod(F.col("t"), w_col)
     original = F.struct(*[F.col(c) for c in seconds.columns])
     cur = seconds.select(*keys, b.alias("_b"), o.alias("_o"), original.alias("_row"),
                          *[F.col(m).cast("long").alias(f"_c_{m}") for m in measures],
