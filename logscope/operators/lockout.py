@@ -36,10 +36,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from logscope.operators.intervals import interval_join
-from logscope.operators.timeline import trailing_totals
-
-# Width of the time buckets used to find each login row's episode.
-SECONDS_PER_BUCKET = 86_400
+from logscope.operators.sessions import sessions
 
 # The walk runs in Python workers. Shipping this module's functions by value
 # lets executors run them without logscope installed on their hosts.
@@ -164,32 +161,18 @@ def with_episodes(ev: DataFrame, group: Sequence[str]) -> DataFrame:
     """Tag login rows with ``_episode``: the second of the failure that began it.
 
     An episode begins at a failure second with no failure in the
-    ``max(block, window - 1)`` seconds before it; the walk state is empty
-    there. Starts come from a keyed trailing sweep over one row per key and
-    second. Each row then takes the latest start at or before its second: a
-    running value inside ``(key, day)`` buckets, plus the last start of the
-    key's earlier buckets, found over one row per key and bucket. No step
-    orders all of a key's rows in one task. Rows before a key's first failure
-    belong to no episode and cannot affect the walk, so they are dropped.
+    ``max(block, window - 1)`` seconds before it, where the walk state is
+    empty. Episodes are gap-based sessions of failures, found with bucketed
+    sweeps (:mod:`logscope.operators.sessions`), so no step orders all of a
+    host's rows in one task. Rows before a host's first failure belong to no
+    episode and cannot affect the walk, so they are dropped.
     """
     gap = F.greatest(F.col("_block"), F.col("_window") - 1)
     per_sec = ev.groupBy(*group, "t").agg(
         F.sum((F.col("_kind") == FAILED).cast("long")).alias("_nf"),
         F.first(gap).alias("_gap"))
-    failing = per_sec.where(F.col("_nf") > 0)
-    counted = trailing_totals(failing, F.col("_gap") + 1, ["_nf"], keys=list(group), suffix="_win")
-    starts = counted.where(F.col("_nf_win") == F.col("_nf")).select(*group, "t", F.col("t").alias("_start"))
-    seconds = per_sec.select(*group, "t").join(starts, [*group, "t"], "left")
-    seconds = seconds.withColumn("_bucket", F.floor(F.col("t") / SECONDS_PER_BUCKET))
-    inside = Window.partitionBy(*group, "_bucket").orderBy("t").rowsBetween(Window.unboundedPreceding, 0)
-    seconds = seconds.withColumn("_in", F.last("_start", ignorenulls=True).over(inside))
-    last_per_bucket = seconds.groupBy(*group, "_bucket").agg(F.max("_start").alias("_last"))
-    before = Window.partitionBy(*group).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    carry = last_per_bucket.select(*group, "_bucket", F.max("_last").over(before).alias("_carry"))
-    tagged = (seconds.join(carry, [*group, "_bucket"])
-                     .select(*group, "t", F.coalesce("_in", "_carry").alias("_episode"))
-                     .where(F.col("_episode").isNotNull()))
-    return ev.join(tagged, [*group, "t"])
+    tagged = sessions(per_sec, group, "_nf", F.col("_gap"), name="_episode")
+    return ev.join(tagged.where(F.col("_episode").isNotNull()).select(*group, "t", "_episode"), [*group, "t"])
 
 
 def triggers(walked: DataFrame) -> DataFrame:

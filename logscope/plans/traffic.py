@@ -140,6 +140,29 @@ def requests_per_second(spark: SparkSession, data_dir: str) -> DataFrame:
     ).select(from_epoch_seconds("t").alias("second"), "hits", "total_bytes", "hosts")
 
 
+SESSION_GAP = 1800
+
+
+def host_sessions(spark: SparkSession, data_dir: str, gap: int = SESSION_GAP) -> DataFrame:
+    """Visits per host: requests split wherever a host is silent for over 30 minutes.
+
+    One row per host and visit: when it started and ended, how many requests
+    and bytes it had and how many distinct resources it asked for.
+    """
+    from logscope.operators.sessions import sessions
+
+    req = distinct_requests(access_log(spark, data_dir), ["host", "resource", "bytes"])
+    seconds = req.groupBy("host", "t").agg(F.count(F.lit(1)).alias("hits"))
+    tagged = sessions(seconds, ["host"], "hits", gap, name="visit")
+    visits = req.join(tagged.select("host", "t", "visit"), ["host", "t"])
+    return visits.groupBy("host", "visit").agg(
+        F.min("t").alias("_first"), F.max("t").alias("_last"),
+        F.count(F.lit(1)).alias("requests"), F.sum(bytes_or_zero()).cast("long").alias("total_bytes"),
+        F.count_distinct("resource").alias("resources"),
+    ).select("host", from_epoch_seconds("_first").alias("visit_start"),
+             from_epoch_seconds("_last").alias("visit_end"), "requests", "total_bytes", "resources")
+
+
 def failed_login_rate_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Login attempts, failures, successes and failing hosts per clock hour."""
     from logscope.functions.timecols import hour_start
@@ -236,6 +259,19 @@ SELECT make_timestamp((epoch_us(ts) // 1000000) * 1000000) AS second, count(*) A
 FROM req GROUP BY 1
 """
 
+HOST_SESSIONS_SQL = """
+WITH req AS (SELECT DISTINCT request_id, host, ts, resource, bytes FROM access_log),
+r AS (SELECT *, epoch_us(ts) // 1000000 AS t FROM req),
+g AS (SELECT *, CASE WHEN t - lag(t) OVER (PARTITION BY host ORDER BY t, request_id) <= 1800 THEN 0 ELSE 1 END
+             AS new_visit FROM r),
+v AS (SELECT *, sum(new_visit) OVER (PARTITION BY host ORDER BY t, request_id ROWS UNBOUNDED PRECEDING) AS visit
+      FROM g)
+SELECT host, make_timestamp(min(t) * 1000000) AS visit_start, make_timestamp(max(t) * 1000000) AS visit_end,
+       count(*) AS requests, CAST(sum(coalesce(bytes, 0)) AS BIGINT) AS total_bytes,
+       count(DISTINCT resource) AS resources
+FROM v GROUP BY host, visit
+"""
+
 FAILED_LOGIN_RATE_HOURLY_SQL = """
 WITH req AS (SELECT DISTINCT request_id, ts, host, resource, status FROM access_log)
 SELECT date_trunc('hour', ts) AS hour_start, count(*) AS attempts,
