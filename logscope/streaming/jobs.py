@@ -101,38 +101,86 @@ def read_totals(spark: SparkSession, totals: str) -> DataFrame:
                                            F.sum("total_bytes").cast("long").alias("total_bytes"))
 
 
+LOCKOUT_COLUMNS = ("request_id", "host", "ts", "method", "resource", "status", "bytes")
+
+
+def _superseded(rows: DataFrame, cuts: DataFrame, t: str) -> DataFrame:
+    """Rows that no later batch re-evaluated: no cut of a later batch at or before ``t``."""
+    later = cuts.select("host", F.col("from_t").alias("_from"), F.col(BATCH).alias("_cut_batch"))
+    cond = ((rows["host"] == later["host"]) & (later["_cut_batch"] > rows[BATCH])
+            & (rows[t] >= later["_from"]))
+    return rows.join(later, cond, "left_anti")
+
+
+def _current(spark: SparkSession, out: str, name: str, t: str, before: int | None = None) -> DataFrame | None:
+    rows = read_table_or_none(spark, f"{out}/{name}")
+    if rows is None:
+        return None
+    cuts = read_table_or_none(spark, f"{out}/cuts")
+    if before is not None:
+        rows = rows.where(F.col(BATCH) < before)
+        cuts = cuts.where(F.col(BATCH) < before) if cuts is not None else None
+    return rows if cuts is None else _superseded(rows, cuts, t)
+
+
 def blocked_requests_stream(records: DataFrame, table: str, blocked: str, checkpoint: str,
                             available_now: bool = False) -> StreamingQuery:
-    """Lockout results kept current as records arrive, in any order.
-
-    A late record can start, move or cancel a lockout, so each batch
-    re-evaluates the hosts it touched over their stored requests and appends
-    their complete refused set, tagged with the batch, together with the list of
-    hosts it covers. :func:`read_blocked` takes each host's latest set. The
-    lockout state is thus the stored requests themselves, which survive
-    restarts with the table.
+    """Lockout results kept current as records arrive, in any order and days late.
+
+    A late login row can start, move or cancel lockouts after it, so results
+    are corrected, never only appended to. Only new login rows change
+    lockouts, and the walk state is empty at an episode start, so a host with
+    new login rows is walked again only from the episode start at or before
+    its earliest new login row. The batch appends a cut ``(host, from_t)``
+    together with that host's recomputed lockout intervals and refused
+    requests from ``from_t`` on; any other new request is checked against the
+    current intervals. Readers drop rows that a later batch's cut covers
+    (:func:`read_blocked`). Every output is tagged with the batch, so a
+    replayed batch rewrites the same partitions.
     """
+    from logscope.operators import lockout as lk
+    from logscope.operators.sessions import gap_starts
+    from logscope.plans.lockout import BLOCK, WINDOW
+
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        new = _store_requests(batch, batch_id, table)
-        touched = new.select("host").distinct()
-        write_table(touched.withColumn(BATCH, F.lit(batch_id)), f"{blocked}/hosts", [BATCH])
-        stored = spark.read.parquet(table).join(touched, "host", "left_semi")
-        req = stored.select("request_id", "host", "ts", "method", "resource", "status", "bytes",
-                            epoch_seconds("ts").alias("t"))
-        _, refused = site_blocked(req)
-        write_table(refused.drop("t").withColumn(BATCH, F.lit(batch_id)), f"{blocked}/rows", [BATCH])
+        kind = lk.login_kind(F.col("resource"), F.col("status"))
+        new = (_store_requests(batch, batch_id, table)
+               .select(*LOCKOUT_COLUMNS, epoch_seconds("ts").alias("t")))
+        earliest = new.where(kind.isNotNull()).groupBy("host").agg(F.min("t").alias("_m"))
+        stored = (spark.read.parquet(table).where(F.col(BATCH) <= batch_id)
+                  .select(*LOCKOUT_COLUMNS, epoch_seconds("ts").alias("t"))
+                  .join(earliest, "host", "left_semi"))
+        failures = stored.where(kind == lk.FAILED).groupBy("host", "t").agg(F.count(F.lit(1)).alias("_nf"))
+        starts = gap_starts(failures, ["host"], "_nf", max(BLOCK, WINDOW - 1))
+        begin = (starts.join(earliest, "host").where(F.col("t") <= F.col("_m"))
+                 .groupBy("host").agg(F.max("t").alias("_s")))
+        cuts = earliest.join(begin, "host", "left").select(
+            "host", F.coalesce("_s", "_m").alias("from_t"), F.lit(batch_id).alias(BATCH))
+        write_table(cuts, f"{blocked}/cuts", [BATCH])
+        cuts = spark.read.parquet(f"{blocked}/cuts").where(F.col(BATCH) == batch_id)
+
+        region = stored.join(cuts.select("host", "from_t"), "host").where(F.col("t") >= F.col("from_t"))
+        region = region.drop("from_t")
+        trig, refused = site_blocked(region)
+        write_table(trig.select("host", "t", "request_id", "until", F.lit(batch_id).alias(BATCH)),
+                    f"{blocked}/intervals", [BATCH])
+
+        others = (new.join(cuts.select("host", "from_t"), "host", "left")
+                     .where(F.col("from_t").isNull() | (F.col("t") < F.col("from_t"))).drop("from_t"))
+        intervals = _current(spark, blocked, "intervals", "t", before=batch_id)
+        rows = refused
+        if intervals is not None:
+            rows = rows.unionByName(lk.refused(others, intervals.drop(BATCH), bucket=BLOCK))
+        write_table(rows.select(*LOCKOUT_COLUMNS, "t", F.lit(batch_id).alias(BATCH)), f"{blocked}/rows", [BATCH])
 
     return _start(records, handle, checkpoint, available_now)
 
 
 def read_blocked(spark: SparkSession, blocked: str) -> DataFrame:
-    """Refused requests as of the latest batch that covered each host."""
-    hosts = read_table_or_none(spark, f"{blocked}/hosts")
-    rows = read_table_or_none(spark, f"{blocked}/rows")
-    cols = ["request_id", "host", "ts", "method", "resource", "status", "bytes"]
-    if hosts is None or rows is None:
+    """Refused requests as of the latest batch: rows no later cut has replaced."""
+    rows = _current(spark, blocked, "rows", "t")
+    if rows is None:
         return spark.createDataFrame([], "request_id BIGINT, host STRING, ts TIMESTAMP_NTZ, method STRING, "
                                          "resource STRING, status INT, bytes BIGINT")
-    latest = hosts.groupBy("host").agg(F.max(BATCH).alias(BATCH))
-    return rows.join(latest, ["host", BATCH], "left_semi").select(*cols)
+    return rows.select(*LOCKOUT_COLUMNS)
