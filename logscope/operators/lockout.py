@@ -27,7 +27,7 @@ from __future__ import annotations
 
 import sys
 from collections import deque
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import pandas as pd
 from pyspark import cloudpickle
@@ -62,60 +62,93 @@ def login_kind(resource: Column, status: Column, login_path: Column | str = "/lo
              .when(is_login & (status == ok), F.lit(SUCCEEDED)))
 
 
-def walk_group(pdf: pd.DataFrame, order: Sequence[str], emit_state: bool) -> list[tuple[str, int, dict]]:
-    """Run the lockout rules over one group's login events.
+class Walker:
+    """The lockout rules as a state machine fed one batch of login rows at a time.
 
-    ``pdf`` holds ``t``, the ``order`` columns, ``_kind`` and the rule's
-    ``_failures``, ``_window``, ``_block``. Returns ``(event, row index, until)``
-    triples: every trigger and, with ``emit_state``, the state left at the end
-    (the open block and the remembered failures).
+    Rows must arrive in ``(t, *order)`` order. ``feed`` returns the triggers
+    found in a batch as ``(row index, until)``; the state carries over to the
+    next batch, so a group of any length is walked in bounded memory.
     """
-    pdf = pdf.sort_values(["t", *order], kind="mergesort").reset_index(drop=True)
-    need = int(pdf["_failures"].iat[0])
-    window = int(pdf["_window"].iat[0])
-    block = int(pdf["_block"].iat[0])
-    ts = pdf["t"].to_numpy()
-    kinds = pdf["_kind"].to_numpy()
-    remembered: deque[int] = deque()
-    until = None
-    block_row = None
-    out = []
-    for i in range(len(ts)):
-        t = int(ts[i])
-        kind = int(kinds[i])
-        if kind == CARRIED_BLOCK:
-            until, block_row = t + block, i
-            continue
-        if until is not None and t <= until:
-            continue
-        if kind == FAILED:
-            while remembered and ts[remembered[0]] <= t - window:
-                remembered.popleft()
-            remembered.append(i)
-            if len(remembered) >= need:
-                until, block_row = t + block, i
-                remembered.clear()
-                out.append((TRIGGER, i, until))
-        elif kind == SUCCEEDED:
-            remembered.clear()
-    if emit_state:
-        if block_row is not None:
-            out.append((STATE_BLOCK, block_row, until))
-        out.extend((STATE_FAILURE, i, None) for i in remembered)
-    return [(e, i, u) for e, i, u in out], pdf
+
+    def __init__(self, need: int, window: int, block: int, keep_rows: bool):
+        self.need, self.window, self.block = need, window, block
+        self.keep_rows = keep_rows
+        self.remembered: deque = deque()
+        self.until = None
+        self.block_row = None
+
+    def feed(self, pdf: pd.DataFrame, cols: Sequence[str]) -> list[tuple[int, int]]:
+        ts = pdf["t"].to_numpy()
+        kinds = pdf["_kind"].to_numpy()
+        found = []
+        for i in range(len(ts)):
+            t = int(ts[i])
+            kind = int(kinds[i])
+            if kind == CARRIED_BLOCK:
+                self.until = t + self.block
+                self.block_row = self._row(pdf, cols, i)
+                continue
+            if self.until is not None and t <= self.until:
+                continue
+            if kind == FAILED:
+                while self.remembered and self.remembered[0][0] <= t - self.window:
+                    self.remembered.popleft()
+                self.remembered.append((t, self._row(pdf, cols, i)))
+                if len(self.remembered) >= self.need:
+                    self.until = t + self.block
+                    self.block_row = self._row(pdf, cols, i)
+                    self.remembered.clear()
+                    found.append((i, self.until))
+            elif kind == SUCCEEDED:
+                self.remembered.clear()
+        return found
+
+    def _row(self, pdf: pd.DataFrame, cols: Sequence[str], i: int):
+        return tuple(pdf[c].iat[i] for c in cols) if self.keep_rows else None
+
+    def state(self) -> list[tuple[str, tuple, int | None]]:
+        """The open block and the remembered failures, as output rows."""
+        out = []
+        if self.block_row is not None:
+            out.append((STATE_BLOCK, self.block_row, self.until))
+        out.extend((STATE_FAILURE, row, None) for _, row in self.remembered)
+        return out
 
 
 def _walk_udf(group: Sequence[str], order: Sequence[str], emit_state: bool):
     cols = [*group, "t", *order]
-
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        found, pdf = walk_group(pdf, order, emit_state)
-        if not found:
-            return pd.DataFrame({c: pd.Series(dtype=object) for c in ["_event", *cols, "until"]})
-        rows = pdf.iloc[[i for _, i, _ in found]][cols].reset_index(drop=True)
-        rows.insert(0, "_event", [e for e, _, _ in found])
-        rows["until"] = pd.array([u for _, _, u in found], dtype="Int64")
-        return rows
+    sort_cols = ["t", *order]
+    out_cols = ["_event", *cols, "until"]
+
+    def frame(events: list[str], rows: pd.DataFrame, until: list) -> pd.DataFrame:
+        rows = rows.reset_index(drop=True)
+        rows.insert(0, "_event", events)
+        rows["until"] = pd.array(until, dtype="Int64")
+        return rows[out_cols]
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        walker = None
+        last = None
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            keys = pdf[sort_cols]
+            first = tuple(keys.iloc[0])
+            if not pd.MultiIndex.from_frame(keys).is_monotonic_increasing or (last is not None and first < last):
+                raise RuntimeError("lockout walk: login rows of a group arrived out of time order")
+            last = tuple(keys.iloc[-1])
+            if walker is None:
+                walker = Walker(int(pdf["_failures"].iat[0]), int(pdf["_window"].iat[0]),
+                                int(pdf["_block"].iat[0]), keep_rows=emit_state)
+            found = walker.feed(pdf, cols)
+            if found:
+                rows = pdf.iloc[[i for i, _ in found]][cols]
+                yield frame([TRIGGER] * len(found), rows, [u for _, u in found])
+        if emit_state and walker is not None:
+            state = walker.state()
+            if state:
+                rows = pd.DataFrame([row for _, row, _ in state], columns=cols)
+                yield frame([e for e, _, _ in state], rows, [u for _, _, u in state])
 
     return run
 
@@ -152,8 +185,10 @@ def walk(events: DataFrame, failures: int | str, window: int | str, block: int |
     )
     # The walk is CPU work on little data: keep the configured parallelism
     # rather than letting small shuffle partitions be merged into a few tasks.
+    # Sorting by the group and then time lets each group stream through the
+    # walk in Arrow batches, in order, without being held in memory whole.
     parallelism = int(ev.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ev = ev.repartition(parallelism, *keys)
+    ev = ev.repartition(parallelism, *keys).sortWithinPartitions(*keys, "t", *order)
     return ev.groupBy(*keys).applyInPandas(_walk_udf(list(group), list(order), emit_state), schema)
 
 

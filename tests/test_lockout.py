@@ -116,3 +116,18 @@ def test_ties_within_a_second_follow_the_order_key(spark):
     _, blocked = site_blocked(req)
     # In request-id order the G rows come first, so nothing after the trigger is in second 0.
     assert _labels(blocked) == []
+
+
+def test_walk_streams_long_groups_in_small_batches(spark, small_dir):
+    # Tiny Arrow batches make every episode span many batches; the state must carry over.
+    old = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "2")
+    try:
+        req = distinct_requests(access_log(spark, small_dir), ["host", "resource", "status"])
+        rows = [r.asDict() for r in req.select("request_id", "host", "t", "resource", "status").collect()]
+        for failures, window, block in [(3, 20, 300), (2, 600, 3600), (3, 86_400, 86_400)]:
+            _, blocked = site_blocked(req, failures=failures, window=window, block=block)
+            got = {r.request_id for r in blocked.select("request_id").collect()}
+            assert got == walk_python(rows, failures, window, block)
+    finally:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", old)
