@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 from collections import Counter, defaultdict, deque
 
@@ -135,3 +136,40 @@ def test_approx_quantiles_within_rank_bounds(spark, small_dir):
             slack = max(1, 0.01 * n)
             positions = [i + 1 for i, v in enumerate(values) if v == getattr(got[res], col)]
             assert any(abs(p - target) <= slack for p in positions), (res, col)
+
+
+def test_anomaly_hours_match_python(spark, small_dir):
+    from logscope.plans import anomaly
+
+    hits, failed = Counter(), Counter()
+    for r in _requests(spark, small_dir, ("resource", "status")):
+        h = r["t"] // 3600
+        hits[h] += 1
+        failed[h] += int(r["resource"] == "/login" and r["status"] == 401)
+    hours = range(min(hits), max(hits) + 1)
+    slot = {h: ((h // 24 + 3) % 7) * 24 + h % 24 for h in hours}  # 1970-01-01 was a Thursday
+
+    def normal(series, h):
+        others = [series[o] for o in hours if slot[o] == slot[h] and o != h]
+        if not others:
+            return None, None
+        mean = sum(others) / len(others)
+        sd = max(math.sqrt(max(sum(x * x for x in others) / len(others) - mean * mean, 0.0)), anomaly.MIN_STD)
+        return mean, sd
+
+    got = {r.hour_start: r for r in anomaly.traffic_anomaly_hours(spark, small_dir).collect()}
+    assert len(got) == len(hours)
+    for r in got.values():
+        h = (r.hour_start - dt.datetime(1970, 1, 1)).days * 24 + r.hour_start.hour
+        assert r.hour_of_week == slot[h] and r.hits == hits[h] and r.failed_logins == failed[h]
+        flags = []
+        for series, exp, z in ((hits, r.expected_hits, r.hits_z), (failed, r.expected_failed_logins,
+                                                                     r.failed_logins_z)):
+            mean, sd = normal(series, h)
+            if mean is None:
+                assert exp is None
+                continue
+            assert exp == pytest.approx(mean)
+            assert z == pytest.approx((series[h] - mean) / sd)
+            flags.append(abs((series[h] - mean) / sd) > anomaly.THRESHOLD)
+        assert r.is_anomaly == any(flags)
