@@ -173,3 +173,74 @@ def test_anomaly_hours_match_python(spark, small_dir):
             assert z == pytest.approx((series[h] - mean) / sd)
             flags.append(abs((series[h] - mean) / sd) > anomaly.THRESHOLD)
         assert r.is_anomaly == any(flags)
+
+
+def _walk_ordered(rows, key):
+    """Row-by-row lockout over rows with ``host, t, resource, status``, ordered by ``key``."""
+    by_host = defaultdict(list)
+    for r in sorted(rows, key=key):
+        by_host[r["host"]].append(r)
+    refused = []
+    for host_rows in by_host.values():
+        remembered, until = deque(), None
+        for r in host_rows:
+            t = r["t"]
+            if until is not None and t <= until:
+                refused.append(r)
+                continue
+            if r["resource"] == "/login" and r["status"] == 401:
+                while remembered and remembered[0] <= t - 20:
+                    remembered.popleft()
+                remembered.append(t)
+                if len(remembered) >= 3:
+                    until = t + 300
+                    remembered.clear()
+            elif r["resource"] == "/login" and r["status"] == 200:
+                remembered.clear()
+    return refused
+
+
+def _epoch(ts):
+    return int((ts - dt.datetime(1970, 1, 1)).total_seconds())
+
+
+@pytest.mark.parametrize("data", ["small_dir", "odd_dir"])
+def test_unified_lockout(spark, request, data):
+    data_dir = request.getfixturevalue(data)
+    rows = [r.asDict() for r in ingest.unify_requests(spark, data_dir).collect()]
+    for r in rows:
+        r["t"] = _epoch(r["ts"])
+    want = _walk_ordered(rows, key=lambda r: (r["t"], r["source"] != "structured", r["seq"]))
+    got = lockout.blocked_requests_unified(spark, data_dir).collect()
+    assert sorted((r.source, r.source_key) for r in got) == sorted((r["source"], r["source_key"]) for r in want)
+
+
+def test_write_reports(spark, odd_dir):
+    text = [r.asDict() for r in parsed_lines(log_lines(spark, odd_dir)).where("is_valid").collect()]
+    for r in text:
+        r["t"] = _epoch(r["ts"])
+    got = defaultdict(list)
+    for r in reports.write_reports(spark, odd_dir).collect():
+        got[r.report].append((r.line_no, r.line))
+    hits = Counter(r["host"] for r in text)
+    hosts = sorted(hits.items(), key=lambda kv: (-kv[1], kv[0]))[:10]
+    assert sorted(got["hosts"]) == [(i + 1, f"{h},{n}") for i, (h, n) in enumerate(hosts)]
+    sizes = Counter()
+    for r in text:
+        sizes[r["resource"]] += r["bytes"] or 0
+    top = sorted(sizes.items(), key=lambda kv: (-kv[1], kv[0]))[:10]
+    assert sorted(got["resources"]) == [(i + 1, res) for i, (res, _) in enumerate(top)]
+    refused = _walk_ordered(text, key=lambda r: (r["t"], r["file_name"], r["line_no"]))
+    refused.sort(key=lambda r: (r["t"], r["file_name"], r["line_no"]))
+    assert sorted(got["blocked"]) == [(i + 1, r["record"]) for i, r in enumerate(refused)]
+    import numpy as np
+    ts = np.array([r["t"] for r in text])
+    lo, hi = ts.min(), ts.max()
+    counts = np.bincount(ts - lo, minlength=hi - lo + 1 + 3600)
+    prefix = np.concatenate([[0], np.cumsum(counts)])
+    starts = np.arange(hi - lo + 1)
+    window = prefix[starts + 3600] - prefix[starts]
+    best = sorted(zip(-window, starts))[:10]
+    labels = [(dt.datetime(1970, 1, 1) + dt.timedelta(seconds=int(lo + s))).strftime("%d/%b/%Y:%H:%M:%S")
+              + f" -0400,{-int(w)}" for w, s in best]
+    assert sorted(got["hours"]) == [(i + 1, label) for i, label in enumerate(labels)]
