@@ -244,3 +244,32 @@ def test_write_reports(spark, odd_dir):
     labels = [(dt.datetime(1970, 1, 1) + dt.timedelta(seconds=int(lo + s))).strftime("%d/%b/%Y:%H:%M:%S")
               + f" -0400,{-int(w)}" for w, s in best]
     assert sorted(got["hours"]) == [(i + 1, label) for i, label in enumerate(labels)]
+
+
+def test_unify_requests_keys_and_sequence(spark, odd_dir):
+    rows = ingest.unify_requests(spark, odd_dir).collect()
+    text = sorted((r for r in rows if r.source == "text"), key=lambda r: r.seq)
+    keys = [tuple(r.source_key.rsplit(":", 1)) for r in text]
+    assert [r.seq for r in text] == list(range(1, len(text) + 1))
+    assert keys == sorted(keys, key=lambda k: (k[0], int(k[1])))
+    valid = parsed_lines(log_lines(spark, odd_dir)).where("is_valid").count()
+    assert len(text) == valid
+    structured = [r for r in rows if r.source == "structured"]
+    assert all(r.source_key == str(r.seq) for r in structured)
+    assert len(structured) == access_log(spark, odd_dir).select("request_id").distinct().count()
+
+
+def test_lockout_daily_summary(spark, odd_dir):
+    rows = _requests(spark, odd_dir)
+    by_id = {r["request_id"]: r for r in rows}
+    blocks, blocked, hosts = Counter(), Counter(), defaultdict(set)
+    for rid, (host, _, _, refused) in walk(rows).items():
+        blocks[by_id[rid]["ts"].date()] += 1
+        for x in refused:
+            day = by_id[x]["ts"].date()
+            blocked[day] += 1
+            hosts[day].add(host)
+    days = set(blocks) | set(blocked)
+    want = sorted((d, blocks[d], blocked[d], len(hosts[d])) for d in days)
+    got = sorted(tuple(r) for r in lockout.lockout_daily_summary(spark, odd_dir).collect())
+    assert got == want
