@@ -141,6 +141,21 @@ def bandwidth_by_server_day(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count_if(F.col("status") >= 500).alias("errors"))
 
 
+def hourly_status_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Requests per clock hour by reply class (2xx to 5xx), with the share of errors.
+
+    Puts error spikes next to traffic peaks: ``error_share`` is the part of the
+    hour's requests answered with 4xx or 5xx.
+    """
+    req = distinct_requests(access_log(spark, data_dir), ["status"])
+    cls = F.floor(F.col("status") / 100)
+    out = hourly_totals(req).agg(
+        F.count(F.lit(1)).alias("hits"),
+        *[F.count_if(cls == c).alias(f"s{c}xx") for c in (2, 3, 4, 5)],
+    )
+    return out.withColumn("error_share", (F.col("s4xx") + F.col("s5xx")) / F.col("hits"))
+
+
 def unified_top_hosts(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """The ten most active hosts over structured and text servers together."""
     structured = distinct_requests(access_log(spark, data_dir), ["host"], with_t=False)
@@ -243,6 +258,15 @@ SELECT CAST(row_number() OVER (ORDER BY total_bytes DESC, host) AS INTEGER) AS r
 FROM per ORDER BY total_bytes DESC, host LIMIT 10
 """
 
+HOURLY_STATUS_MIX_SQL = """
+WITH req AS (SELECT DISTINCT request_id, ts, status FROM access_log)
+SELECT date_trunc('hour', ts) AS hour_start, count(*) AS hits,
+       count(*) FILTER (WHERE status // 100 = 2) AS s2xx, count(*) FILTER (WHERE status // 100 = 3) AS s3xx,
+       count(*) FILTER (WHERE status // 100 = 4) AS s4xx, count(*) FILTER (WHERE status // 100 = 5) AS s5xx,
+       CAST(count(*) FILTER (WHERE status // 100 IN (4, 5)) AS DOUBLE) / count(*) AS error_share
+FROM req GROUP BY 1
+"""
+
 BANDWIDTH_BY_SERVER_DAY_SQL = """
 WITH req AS (SELECT DISTINCT request_id, server, ts, bytes, status FROM access_log)
 SELECT server, CAST(ts AS DATE) AS day, count(*) AS hits, CAST(sum(coalesce(bytes, 0)) AS BIGINT) AS total_bytes,
