@@ -104,6 +104,7 @@ def blocked_log_daily_append(spark: SparkSession, data_dir: str, out_path: str |
     days = [r[0] for r in req.select("day").distinct().orderBy("day").collect()]
     kind = lk.login_kind(F.col("resource"), F.col("status"))
     prev_day = None
+    written = 0
     for d in days:
         today = req.where(F.col("day") == F.lit(d))
         events = today.withColumn("_kind", kind).where(F.col("_kind").isNotNull()).select(
@@ -112,17 +113,17 @@ def blocked_log_daily_append(spark: SparkSession, data_dir: str, out_path: str |
         if state is not None:
             carried = state.where(F.col("day") == F.lit(prev_day))
             events = events.unionByName(carried.select("host", "t", "request_id", "_kind"))
+        # The walk output is small (lockouts and open state); pin it for its two uses.
         walked = lk.walk(events, lockout_jobs.FAILURES, lockout_jobs.WINDOW, lockout_jobs.BLOCK,
-                         episodes=False, emit_state=True)
+                         episodes=False, emit_state=True).checkpoint(eager=True)
         trig = walked.where(F.col("_event").isin(lk.TRIGGER, lk.STATE_BLOCK)).select(
             "host", "t", "request_id", "until").distinct()
         blocked = lk.refused(today, trig, bucket=lockout_jobs.BLOCK)
-        earlier = 0
+        lines = number_rows(blocked_lines(blocked), ["ts", "request_id"], "line_no", start=written + 1)
+        write_table(lines.select("line_no", "request_id", "line", F.lit(d).alias("day")), log_path, ["day"])
         log = read_table_or_none(spark, log_path)
         if log is not None:
-            earlier = log.where(F.col("day") < F.lit(d)).count()
-        lines = number_rows(blocked_lines(blocked), ["ts", "request_id"], "line_no", start=earlier + 1)
-        write_table(lines.select("line_no", "request_id", "line", F.lit(d).alias("day")), log_path, ["day"])
+            written += log.where(F.col("day") == F.lit(d)).count()
         next_day = epoch_seconds(F.date_add(F.lit(d), 1).cast("timestamp_ntz"))
         still_open = (((F.col("_event") == lk.STATE_BLOCK) & (F.col("until") >= next_day))
                       | ((F.col("_event") == lk.STATE_FAILURE)
