@@ -13,6 +13,8 @@ the days a batch touches.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -25,6 +27,7 @@ from logscope.sources.requests import parsed_lines
 from logscope.sources.sinks import merge_new_rows, read_table_or_none, write_table
 
 BATCH = "batch"
+EPOCH_DATE = dt.date(1970, 1, 1)
 
 
 def file_stream(spark: SparkSession, path: str, schema: StructType, files_per_batch: int = 1) -> DataFrame:
@@ -147,11 +150,15 @@ def blocked_requests_stream(records: DataFrame, table: str, blocked: str, checkp
         kind = lk.login_kind(F.col("resource"), F.col("status"))
         new = (_store_requests(batch, batch_id, table)
                .select(*LOCKOUT_COLUMNS, epoch_seconds("ts").alias("t")))
-        earliest = new.where(kind.isNotNull()).groupBy("host").agg(F.min("t").alias("_m"))
-        stored = (spark.read.parquet(table).where(F.col(BATCH) <= batch_id)
-                  .select(*LOCKOUT_COLUMNS, epoch_seconds("ts").alias("t"))
-                  .join(earliest, "host", "left_semi"))
-        failures = stored.where(kind == lk.FAILED).groupBy("host", "t").agg(F.count(F.lit(1)).alias("_nf"))
+        login_rows = new.where(kind.isNotNull())
+        write_table(login_rows.withColumn(BATCH, F.lit(batch_id)), f"{blocked}/logins", [BATCH])
+        earliest = login_rows.groupBy("host").agg(F.min("t").alias("_m"))
+        # Episode starts come from the narrow table of login rows, not the full store.
+        logins = read_table_or_none(spark, f"{blocked}/logins")
+        if logins is None:
+            logins = login_rows.withColumn(BATCH, F.lit(batch_id))
+        logins = logins.where(F.col(BATCH) <= batch_id).join(earliest, "host", "left_semi")
+        failures = logins.where(kind == lk.FAILED).groupBy("host", "t").agg(F.count(F.lit(1)).alias("_nf"))
         starts = gap_starts(failures, ["host"], "_nf", max(BLOCK, WINDOW - 1))
         begin = (starts.join(earliest, "host").where(F.col("t") <= F.col("_m"))
                  .groupBy("host").agg(F.max("t").alias("_s")))
@@ -159,6 +166,13 @@ def blocked_requests_stream(records: DataFrame, table: str, blocked: str, checkp
             "host", F.coalesce("_s", "_m").alias("from_t"), F.lit(batch_id).alias(BATCH))
         write_table(cuts, f"{blocked}/cuts", [BATCH])
         cuts = spark.read.parquet(f"{blocked}/cuts").where(F.col(BATCH) == batch_id)
+        # Only days from the earliest re-walked second on are read from the store.
+        first = cuts.agg(F.min("from_t")).first()[0]
+        stored = spark.read.parquet(table).where(F.col(BATCH) <= batch_id)
+        if first is not None:
+            stored = stored.where(F.col("day") >= F.lit(EPOCH_DATE + dt.timedelta(days=first // 86_400)))
+        stored = (stored.select(*LOCKOUT_COLUMNS, epoch_seconds("ts").alias("t"))
+                  .join(earliest, "host", "left_semi"))
 
         region = stored.join(cuts.select("host", "from_t"), "host").where(F.col("t") >= F.col("from_t"))
         region = region.drop("from_t")
