@@ -45,11 +45,12 @@ _MONTHS = "|".join(MONTH_ABBREVIATIONS)
 BLANKS = " \t"
 
 # A well-formed common-log-format line. Groups: host, day, month, year, hour,
-# minute, second, offset, request text, status, size.
+# minute, second, offset, request text, status, size. The request may hold any
+# character, and nothing but blanks may follow the size.
 LINE_PATTERN = (
-    r"^(\S+) \S+ \S+ "
+    r"(?s)^(\S+) \S+ \S+ "
     r"\[(\d{2})/(" + _MONTHS + r")/(\d{4}):(\d{2}):(\d{2}):(\d{2}) ([+-]\d{3,4})\] "
-    r'"(.*)" (\d{3}) ([^ \t]+)[ \t]*$'
+    r'"(.*)" (\d{3}) ([^ \t]+)[ \t]*\z'
 )
 
 # Fields of a line that matches LINE_PATTERN sit at fixed places: three
@@ -147,7 +148,7 @@ def parse_records(df: DataFrame, record: str = "record") -> DataFrame:
         "resource": keep(F.col("_resource")),
         "protocol": keep(F.col("_protocol")),
         "status": keep(F.col("_status").try_cast("int")),
-        "bytes": keep(F.when(size.rlike(r"^[0-9]+$"), size.try_cast("bigint"))),
+        "bytes": keep(F.when(size.rlike(r"^[0-9]+\z"), size.try_cast("bigint"))),
     })
     return out.drop(*[c for c in out.columns if c.startswith("_")])
 

@@ -137,3 +137,19 @@ def test_parse_matches_python_reading(spark, request, data):
             assert row.is_valid, text
             assert (row.host, row.ts, row.tz_offset, row.method, row.resource, row.protocol, row.status,
                     row.bytes) == want, text
+
+
+@pytest.mark.parametrize("line", [
+    GOOD + "\r",
+    GOOD + "\n",
+    GOOD.replace('"POST /login', '"POST /lo\rgin'),
+])
+def test_line_terminators(spark, line):
+    # Made-up lines with stray carriage returns or newlines.
+    r = _one(spark, line)
+    assert r.is_valid
+    if line.endswith(("\r", "\n")):
+        # The terminator is part of a blank-free size token that is not a number.
+        assert r.bytes is None
+    else:
+        assert r.resource == "/lo\rgin"
