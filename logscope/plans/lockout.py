@@ -90,8 +90,13 @@ def lockout_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
         "day", *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("blocks", "blocked", "hosts")])
 
 
-def lockout_policy_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Blocks, refused requests and refused hosts under each lockout policy."""
+def policy_lockouts(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """``(policies, triggers, refused)`` of every lockout policy's walk.
+
+    Login rows meet the policies through an equi-join on the login path, and
+    each ``(policy, host)`` is walked with that policy's numbers. ``refused``
+    holds ``policy_id, host, t, request_id`` of each request a policy refuses.
+    """
     req = _requests(spark, data_dir)
     pol = lockout_policies(spark, data_dir)
     kind = lk.login_kind(F.col("resource"), F.col("status"), F.col("login_path"),
@@ -105,6 +110,12 @@ def lockout_policy_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     after = (F.col("t") > F.col("trigger_t")) | (F.col("request_id") > F.col("trigger_request_id"))
     refused = interval_join(req.select("host", "t", "request_id"), iv, ["host"], BLOCK,
                             lo="trigger_t", hi="until", extra=after)
+    return pol, trig, refused.select("policy_id", "host", "t", "request_id")
+
+
+def lockout_policy_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Blocks, refused requests and refused hosts under each lockout policy."""
+    pol, trig, refused = policy_lockouts(spark, data_dir)
     per_refused = refused.groupBy("policy_id").agg(
         F.count(F.lit(1)).alias("blocked"), F.count_distinct("host").alias("blocked_hosts"))
     per_trig = trig.groupBy("policy_id").agg(F.count(F.lit(1)).alias("triggers"))
@@ -115,6 +126,21 @@ def lockout_policy_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
                          for c in ("triggers", "blocked", "blocked_hosts")]))
 
 
+def lockout_policy_blocked_hosts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per policy, each host it would lock out: blocks started and requests refused.
+
+    Compares policies host by host: a host appears under a policy when that
+    policy starts at least one block for it.
+    """
+    pol, trig, refused = policy_lockouts(spark, data_dir)
+    blocks = trig.groupBy("policy_id", "host").agg(F.count(F.lit(1)).alias("blocks"))
+    per = refused.groupBy("policy_id", "host").agg(F.count(F.lit(1)).alias("blocked"))
+    return (blocks.join(per, ["policy_id", "host"], "left")
+                  .join(pol.select("policy_id", "policy_name"), "policy_id")
+                  .select("policy_id", "policy_name", "host", F.col("blocks").cast("long").alias("blocks"),
+                          F.coalesce("blocked", F.lit(0)).cast("long").alias("blocked")))
+
+
 def blocked_requests_unified(spark: SparkSession, data_dir: str) -> DataFrame:
     """The site's lockout over structured and text requests of each host together."""
     req = unified_requests(access_log(spark, data_dir), log_lines(spark, data_dir))

@@ -73,6 +73,20 @@ def test_policy_sweep(spark, request, data):
             len(res), len(refused), len(hosts)), p.policy_name
 
 
+def test_policy_blocked_hosts(spark, odd_dir):
+    rows = _requests(spark, odd_dir)
+    want = set()
+    for p in lockout_policies(spark, odd_dir).collect():
+        res = walk(rows, p.failures, p.window_s, p.block_s, p.login_path, p.fail_status, p.success_status)
+        blocks, refused = Counter(), Counter()
+        for host, _, _, ids in res.values():
+            blocks[host] += 1
+            refused[host] += len(ids)
+        want |= {(p.policy_id, p.policy_name, h, blocks[h], refused[h]) for h in blocks}
+    got = {tuple(r) for r in lockout.lockout_policy_blocked_hosts(spark, odd_dir).collect()}
+    assert got == want
+
+
 def render(r) -> str:
     words = [w for w in (r["method"], r["resource"], r["protocol"]) if w is not None]
     request = " ".join(words) if r["method"] is not None else ""
