@@ -70,6 +70,22 @@ def file_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def file_arrival_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per text server and rotation day: files, and how long after rotation they landed.
+
+    Late files delay every report that reads text lines; this shows which
+    servers deliver late and when. Lags are in seconds.
+    """
+    files = log_files(spark, data_dir)
+    lag = F.timestamp_diff("SECOND", F.col("rotated_at"), F.col("landed_at"))
+    return files.groupBy("server", F.col("rotated_at").cast("date").alias("day")).agg(
+        F.count(F.lit(1)).alias("files"),
+        F.avg(lag).alias("mean_lag_s"),
+        F.max(lag).alias("max_lag_s"),
+        F.count_if(lag > 86_400).alias("over_a_day"),
+    )
+
+
 def structured_requests(records: DataFrame) -> DataFrame:
     """One row per ``request_id`` with all record columns and ``day``."""
     return records.select(*ACCESS_LOG_COLUMNS).distinct().withColumn("day", day_of("ts"))
@@ -164,6 +180,14 @@ SELECT p.server, r.rows, p.requests, r.rows - p.requests AS resent, p.late, p.ma
 FROM per p JOIN rows_per r USING (server)
 """
 
+FILE_ARRIVAL_LAG_SQL = """
+WITH f AS (SELECT server, CAST(rotated_at AS DATE) AS day,
+                  datediff('second', rotated_at, landed_at) AS lag FROM log_files)
+SELECT server, day, count(*) AS files, avg(lag) AS mean_lag_s, max(lag) AS max_lag_s,
+       count(*) FILTER (WHERE lag > 86400) AS over_a_day
+FROM f GROUP BY server, day
+"""
+
 FILE_COMPLETENESS_SQL = """
 WITH d AS (SELECT DISTINCT file_name, line_no, octet_length(raw) AS len FROM log_lines),
 per AS (SELECT file_name, count(*) AS lines, max(line_no) AS max_line_no,
