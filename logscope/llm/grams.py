@@ -13,6 +13,8 @@ from logscope.llm.texts import narrow, owners, slices, span_hashes, text_buffer,
 
 UNIT = 1 << 20  # weights are whole numbers of this fraction, so sums don't depend on their order
 
+PRIOR = 10.0
+
 # From a column's bytes and offsets: each n-gram's bucket and the number of its text.
 Bucketer = Callable[[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]]
 
@@ -46,8 +48,9 @@ def trusted_ids(labels: DataFrame) -> DataFrame:
 def log_ratios(docs: DataFrame, trusted: DataFrame, grams: Bucketer, buckets: int) -> np.ndarray:
     """For each bucket the log of its share of the trusted n-grams over its share of all, in units of ``1 / UNIT``.
 
-    Counts cover all documents; ``trusted`` has the ``doc_id`` of each target document. Every count
-    starts at one, so without any trusted text the ratios are those of an even distribution.
+    Counts cover all documents; ``trusted`` has the ``doc_id`` of each target document. Both the
+    trusted count and the one expected from the whole corpus start at ``PRIOR``, so rare n-grams say
+    little, and without any trusted text all ratios are 0.
     """
     marked = narrow(docs).select("doc_id", "text").join(trusted.select("doc_id", F.lit(True).alias("good")), "doc_id", "left")
 
@@ -63,11 +66,11 @@ def log_ratios(docs: DataFrame, trusted: DataFrame, grams: Bucketer, buckets: in
 
     rows = (marked.select("text", "good").mapInArrow(count, "bucket long, n long, n_good long")
             .groupBy("bucket").agg(F.sum("n"), F.sum("n_good")).collect())  # one row a bucket at most
-    counts = np.ones((2, buckets))
+    raw, good = np.zeros((2, buckets))
     for bucket, n, n_good in rows:
-        counts[:, bucket] += n, n_good
-    raw, good = counts / counts.sum(axis=1, keepdims=True)
-    return np.round(np.log(good / raw) * UNIT).astype(np.int64)
+        raw[bucket], good[bucket] = n, n_good
+    expected = raw * good.sum() / max(1, raw.sum())
+    return np.round(np.log((good + PRIOR) / (expected + PRIOR)) * UNIT).astype(np.int64)
 
 
 def text_scores(bucket: np.ndarray, doc: np.ndarray, weights: np.ndarray, texts: int) -> tuple[np.ndarray, np.ndarray]:

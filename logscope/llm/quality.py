@@ -33,7 +33,7 @@ from logscope.llm.texts import (
 from logscope.sources.tables import table_path
 
 SYMBOLS = np.isin(np.arange(256), list(b"#*$%&|<>"))
-LEAST = -0.05  # mean log ratio of a kept text; below 0 by a margin for short texts
+LEAST = -0.2  # mean log ratio of a kept text; a language that trusted text holds less of falls a little below 0
 BUCKETS = 1 << 16
 MEASURES = "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long"
 

@@ -63,13 +63,14 @@ def _windows(chunk: pa.Table, size: int):
     return hashes[begins], begins, owner, first
 
 
-def remove_repeats(docs: DataFrame, window: int = 13, chunk_bytes: int = 8 << 20) -> DataFrame:
+def remove_repeats(docs: DataFrame, window: int = 13, join_all: bool = True, chunk_bytes: int = 8 << 20) -> DataFrame:
     """Cut out each word that lies in a window whose word sequence also starts in an earlier document.
 
     Words are runs of characters other than white space; the earlier document is the one with the
     smaller ``doc_id``. All windows are judged on the input. Returns for each row ``doc_id``,
     ``text`` (the kept words, joined by one space), ``n_words``, ``n_removed`` and ``removed``, the
-    maximal intervals of removed words, first and last inclusive.
+    maximal intervals of removed words, first and last inclusive. Without ``join_all``, texts that
+    lose no word stay as they are.
 
     A null text counts as empty. A null ``doc_id`` counts as later than all others. Rows that share
     a ``doc_id`` are equally early and don't remove each other's words. An empty table gives an
@@ -136,6 +137,9 @@ def remove_repeats(docs: DataFrame, window: int = 13, chunk_bytes: int = 8 << 20
             pa.StructArray.from_arrays([pa.array(np.flatnonzero(x) - first[owner[x]]) for x in (head, tail)], ["first", "last"]))
         removed, kept = per_text(gone, first), []
         for i, text in enumerate(chunk["text"].to_pylist()):
+            if not (join_all or removed[i]):
+                kept.append(text.encode())
+                continue
             words = text.encode().split()  # bytes split at exactly the ASCII white space
             if removed[i]:
                 words = [w for w, out in zip(words, gone[first[i]:first[i + 1]].tolist(), strict=True) if not out]
