@@ -15,6 +15,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from logscope.session import shared_dir
+
 RUN = 4_096  # blocks in a run of the scan's lower level
 
 
@@ -38,6 +40,8 @@ def token_counts(blocks: DataFrame, end_id: int, id_type: str = "<u2") -> DataFr
     file's last end id. Null or empty blocks hold no ids. Repeated blocks are read as often as they
     come. Further columns are ignored.
     """
+    shared_dir(blocks.sparkSession)
+
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sizes, ends = [], []
@@ -50,7 +54,7 @@ def token_counts(blocks: DataFrame, end_id: int, id_type: str = "<u2") -> DataFr
 
     found = (blocks.select(F.col("file").cast("string").alias("file"), F.col("block").cast("long").alias("block"), "data")
              .mapInArrow(search, "file string, block long, size long, ends array<long>")
-             .withColumn("run", F.floor(F.col("block") / RUN)))
+             .withColumn("run", F.floor(F.col("block") / RUN)).checkpoint())  # the scan reads this three times, the files once
     before = Window.partitionBy("file", "run").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
     summed = lambda column, window: F.coalesce(F.sum(column).over(window), F.lit(0))
     # Within a run: ids and documents before each block, and where the document began that runs into it.
