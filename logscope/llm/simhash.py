@@ -168,6 +168,8 @@ def close_links(prints: DataFrame, distance: int = 4, crowd: int = CROWD) -> Dat
     if distance % 2:
         raise ValueError("the distance must be even")
     total = prints.count()
+    if total < 2:
+        return prints.select(F.col("print").alias("a"), F.col("print").alias("b")).limit(0)
     sample = prints.orderBy(F.xxhash64("print")).limit(SAMPLE)
     plan = choose_parts(np.array([r[0] for r in sample.collect()], np.int64).view(np.uint64), total, distance)
     probes = []
