@@ -26,7 +26,8 @@ def _leave_one_out(value: str, slot: str) -> list:
     w = Window.partitionBy(slot)
     n = F.count(F.lit(1)).over(w) - 1
     s = F.sum(value).over(w) - F.col(value)
-    ss = F.sum(F.col(value) * F.col(value)).over(w) - F.col(value) * F.col(value)
+    square = F.col(value).cast("double") * F.col(value)  # as whole numbers these would overflow on a busy site
+    ss = F.sum(square).over(w) - square
     mean = s / n
     var = F.greatest(ss / n - mean * mean, F.lit(0.0))
     return [F.when(n > 0, mean).alias(f"expected_{value}"),

@@ -14,7 +14,7 @@ from logscope.functions.text import invalid_reason
 from logscope.functions.timecols import day_of
 from logscope.session import scratch_path
 from logscope.sources.requests import PARSED_COLUMNS, decoded_lines, parsed_lines, unified_requests
-from logscope.sources.sinks import merge_new_rows, write_table
+from logscope.sources.sinks import merge_new_rows, read_table, write_table
 from logscope.sources.tables import ACCESS_LOG_COLUMNS, access_log, log_files, log_lines
 
 REQUESTS_COLUMNS = (*ACCESS_LOG_COLUMNS, "day")
@@ -34,8 +34,7 @@ def parse_log_lines(spark: SparkSession, data_dir: str, out_path: str | None = N
     out_path = out_path or scratch_path(spark, "parsed_requests")
     parsed = parsed_lines(log_lines(spark, data_dir))
     write_table(parsed, out_path, ["is_valid"])
-    table = spark.read.parquet(out_path).withColumn("is_valid", F.col("is_valid").cast("boolean"))
-    return table.select(*PARSED_COLUMNS)
+    return read_table(out_path, parsed).select(*PARSED_COLUMNS)
 
 
 def quarantine_bad_lines(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
@@ -46,7 +45,7 @@ def quarantine_bad_lines(spark: SparkSession, data_dir: str, out_path: str | Non
     out = bad.join(files, "file_name", "left").select(
         "file_name", "line_no", "server", "landed_at", "record", invalid_reason(F.col("record")).alias("reason"))
     write_table(out, out_path)
-    return spark.read.parquet(out_path)
+    return read_table(out_path, out)
 
 
 def file_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -98,8 +97,9 @@ def ingest_access_log(spark: SparkSession, data_dir: str, out_path: str | None =
     same rows, so the table is unchanged.
     """
     out_path = out_path or scratch_path(spark, "requests")
-    write_table(structured_requests(access_log(spark, data_dir)), out_path, ["day"])
-    return spark.read.parquet(out_path).select(*REQUESTS_COLUMNS)
+    requests = structured_requests(access_log(spark, data_dir))
+    write_table(requests, out_path, ["day"])
+    return read_table(out_path, requests).select(*REQUESTS_COLUMNS)
 
 
 def upsert_access_log(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
@@ -116,15 +116,17 @@ def upsert_access_log(spark: SparkSession, data_dir: str, out_path: str | None =
     for d in dates:
         batch = structured_requests(records.where(F.col("_arrival") == F.lit(d)))
         merge_new_rows(spark, batch, out_path, ["request_id"], "day", "arrival", d.isoformat())
+    if not dates:
+        return structured_requests(records).select(*REQUESTS_COLUMNS)
     return spark.read.parquet(out_path).select(*REQUESTS_COLUMNS)
 
 
 def unify_requests(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
     """Structured and valid text requests written as one table, keyed by source."""
     out_path = out_path or scratch_path(spark, "unified_requests")
-    unified = unified_requests(access_log(spark, data_dir), log_lines(spark, data_dir))
-    write_table(unified.withColumn("day", day_of("ts")), out_path, ["source", "day"])
-    return spark.read.parquet(out_path).select(
+    unified = unified_requests(access_log(spark, data_dir), log_lines(spark, data_dir)).withColumn("day", day_of("ts"))
+    write_table(unified, out_path, ["source", "day"])
+    return read_table(out_path, unified).select(
         "source", "source_key", "seq", "host", "ts", "tz_offset", "method", "resource", "protocol",
         "status", "bytes")
 

@@ -117,7 +117,12 @@ def blocked_log_daily_append(spark: SparkSession, data_dir: str, out_path: str |
         walked = lk.walk(events, lockout_jobs.FAILURES, lockout_jobs.WINDOW, lockout_jobs.BLOCK,
                          episodes=False, emit_state=True).checkpoint(eager=True)
         trig = walked.where(F.col("_event").isin(lk.TRIGGER, lk.STATE_BLOCK)).select(
-            "host", "t", "request_id", "until").distinct()
+            "host", "t", "request_id", "until")
+        if state is not None:
+            # A block carried over midnight still refuses requests when the host is locked out again later.
+            trig = trig.unionByName(carried.where(F.col("_kind") == lk.CARRIED_BLOCK).select(
+                "host", "t", "request_id", (F.col("t") + lockout_jobs.BLOCK).alias("until")))
+        trig = trig.distinct()
         blocked = lk.refused(today, trig, bucket=lockout_jobs.BLOCK)
         lines = number_rows(blocked_lines(blocked), ["ts", "request_id"], "line_no", start=written + 1)
         write_table(lines.select("line_no", "request_id", "line", F.lit(d).alias("day")), log_path, ["day"])

@@ -25,7 +25,11 @@ QUANTILE_ACCURACY = 10_000
 
 
 def approx_top_hosts(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
-    """Estimated ten most active hosts from a frequent-items sketch.
+    """The ten most active hosts, chosen by a frequent-items sketch.
+
+    The sketch leaves out hosts below its error bound. Where traffic is so flat that it names fewer
+    than ``k``, any further hosts are as good within that bound, so the first by name fill the list.
+    The few hosts chosen are then counted.
 
     Re-sent copies are removed first, because copies are about one percent of
     rows and would bias a hot host's count by more than the allowed error.
@@ -33,8 +37,11 @@ def approx_top_hosts(spark: SparkSession, data_dir: str, k: int = 10) -> DataFra
     req = distinct_requests(access_log(spark, data_dir), ["host"], with_t=False)
     sketch = req.agg(F.call_function("approx_top_k", F.col("host"), F.lit(k * 10), F.lit(TRACKED_HOSTS))
                      .alias("items"))
-    items = sketch.select(F.explode("items").alias("it")).select(
-        F.col("it.item").alias("host"), F.col("it.count").cast("long").alias("est_hits"))
+    names = [r[0] for r in sketch.select(F.explode("items").alias("it")).select("it.item").collect()]
+    if len(names) < k:
+        others = req.where(~F.col("host").isin(names)).select("host").distinct().orderBy("host").limit(k - len(names))
+        names += [r[0] for r in others.collect()]
+    items = req.where(F.col("host").isin(names)).groupBy("host").agg(F.count(F.lit(1)).alias("est_hits"))
     return top_k(items, [F.desc("est_hits"), "host"], k)
 
 

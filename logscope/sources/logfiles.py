@@ -9,7 +9,7 @@ on files read this way.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from logscope.session import shared_dir
@@ -25,7 +25,8 @@ def read_log(spark: SparkSession, path: str) -> DataFrame:
     its position inside its split plus the lines of the file's earlier splits,
     found from one row per split, so no task numbers a whole file. The scan is
     checkpointed first so that split membership and positions stay fixed.
-    ``file_name`` is the file's name within ``path``.
+    ``file_name`` is the file's folder and name, such as ``<server>/<file>``,
+    whatever other files are read with it.
     """
     shared_dir(spark)
     lines = spark.read.option("lineSep", "\n").text(path).select(
@@ -41,25 +42,17 @@ def read_log(spark: SparkSession, path: str) -> DataFrame:
     earlier = Window.partitionBy("_path").orderBy("_start", "_pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = splits.select("_path", "_start", "_pid", "_first",
                             F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"))
-    # One row per split: a size bound set by the split count, not the data.
-    numbered = lines.join(F.broadcast(offsets), ["_path", "_start", "_pid"])
-    # The smallest and largest paths share exactly the prefix all paths share.
-    ends = offsets.agg(F.min("_path"), F.max("_path")).first()
-    prefix = _common_dir(list(ends)) if ends[0] is not None else ""
+    numbered = lines.join(offsets, ["_path", "_start", "_pid"])
     return numbered.select(
-        F.substring(F.col("_path"), len(prefix) + 1, 1 << 30).alias("file_name"),
+        _file_name("_path").alias("file_name"),
         (F.col("_before") + pos - F.col("_first") + 1).cast("long").alias("line_no"),
         "raw",
     )
 
 
-def _common_dir(files: list[str]) -> str:
-    """The folder path shared by all ``files``, ending in a slash."""
-    import os
-    if not files:
-        return ""
-    common = os.path.commonprefix(files)
-    return common[: common.rfind("/") + 1]
+def _file_name(path: str) -> Column:
+    """The last folder and the name of a file, which tell servers with equal file names apart."""
+    return F.regexp_extract(path, "([^/]+/)?[^/]+$", 0)
 
 
 def split_lines(data: DataFrame, name: str = "file_name") -> DataFrame:
@@ -84,5 +77,5 @@ def read_log_stream(spark: SparkSession, path: str, files_per_batch: int = 1) ->
     files = (spark.readStream.format("text").option("wholetext", "true")
              .option("maxFilesPerTrigger", files_per_batch).load(path)
              .select(F.col("value").cast("binary").alias("_bytes"),
-                     F.col("_metadata.file_name").alias("file_name")))
+                     _file_name("_metadata.file_path").alias("file_name")))
     return split_lines(files)

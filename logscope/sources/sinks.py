@@ -23,6 +23,11 @@ def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = (), mode
     writer.parquet(path)
 
 
+def read_table(path: str, like: DataFrame) -> DataFrame:
+    """The table at ``path``, with the columns and types of ``like``, so a table without rows can be read too."""
+    return like.sparkSession.read.schema(like.schema).parquet(path)
+
+
 def read_table_or_none(spark: SparkSession, path: str) -> DataFrame | None:
     try:
         return spark.read.parquet(path)
@@ -49,7 +54,7 @@ def merge_new_rows(spark: SparkSession, batch: DataFrame, path: str, keys: Seque
         earlier = existing.where(F.col(batch_col) < F.lit(batch_value)).select(partition_col, *keys)
         fresh = fresh.join(earlier, [partition_col, *keys], "left_anti")
     write_table(fresh, path, [partition_col, batch_col])
-    return spark.read.parquet(path).where(F.col(batch_col) == F.lit(batch_value))
+    return read_table(path, fresh).where(F.col(batch_col) == F.lit(batch_value))
 
 
 def write_text_lines(lines: DataFrame, path: str, order: Sequence[str], line_col: str = "line",

@@ -24,7 +24,7 @@ from logscope.functions.timecols import epoch_seconds
 from logscope.plans.ingest import structured_requests
 from logscope.plans.lockout import site_blocked
 from logscope.sources.requests import parsed_lines
-from logscope.sources.sinks import merge_new_rows, read_table_or_none, write_table
+from logscope.sources.sinks import merge_new_rows, read_table, read_table_or_none, write_table
 
 BATCH = "batch"
 EPOCH_DATE = dt.date(1970, 1, 1)
@@ -165,7 +165,7 @@ def blocked_requests_stream(records: DataFrame, table: str, blocked: str, checkp
         cuts = earliest.join(begin, "host", "left").select(
             "host", F.coalesce("_s", "_m").alias("from_t"), F.lit(batch_id).alias(BATCH))
         write_table(cuts, f"{blocked}/cuts", [BATCH])
-        cuts = spark.read.parquet(f"{blocked}/cuts").where(F.col(BATCH) == batch_id)
+        cuts = read_table(f"{blocked}/cuts", cuts).where(F.col(BATCH) == batch_id)
         # Only days from the earliest re-walked second on are read from the store.
         first = cuts.agg(F.min("from_t")).first()[0]
         stored = spark.read.parquet(table).where(F.col(BATCH) <= batch_id)

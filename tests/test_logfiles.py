@@ -27,7 +27,7 @@ def _write_logs(folder: str, copies: int) -> dict[str, list[bytes]]:
         name = f"access_{i}.log"
         with open(os.path.join(folder, name), "wb") as f:
             f.write(b"\n".join(body) + b"\n")
-        files[name] = body
+        files[f"{os.path.basename(folder)}/{name}"] = body
     return files
 
 
@@ -49,13 +49,14 @@ def test_parsed_log_files(spark: SparkSession):
     folder = tempfile.mkdtemp(prefix="logscope-logs-")
     with open(os.path.join(folder, "access.log"), "wb") as f:
         f.write(b"\n".join(LINES) + b"\n")
+    name = f"{os.path.basename(folder)}/access.log"
     parsed = {(r.file_name, r.line_no): r for r in parsed_lines(read_log(spark, folder)).collect()}
-    assert sorted(parsed) == [("access.log", i) for i in range(1, 5)]
-    assert parsed[("access.log", 2)].resource == "/café"
-    assert parsed[("access.log", 2)].bytes is None
-    assert parsed[("access.log", 3)].record == "garbage "
-    assert parsed[("access.log", 3)].is_valid is False
-    assert parsed[("access.log", 4)].record == ""
+    assert sorted(parsed) == [(name, i) for i in range(1, 5)]
+    assert parsed[(name, 2)].resource == "/café"
+    assert parsed[(name, 2)].bytes is None
+    assert parsed[(name, 3)].record == "garbage "
+    assert parsed[(name, 3)].is_valid is False
+    assert parsed[(name, 4)].record == ""
 
 
 def test_log_stream_equals_batch(spark: SparkSession):
