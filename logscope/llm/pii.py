@@ -157,7 +157,11 @@ def redacted(text: str, spans: list[Span]) -> str:
 
 
 def train_tagger(docs: DataFrame, examples: int = EXAMPLES) -> Tagger | None:
-    """A tagger fitted to ``examples`` windows of ``docs`` at most; none if there is nothing to learn from."""
+    """A tagger fitted to ``examples`` windows of ``docs`` at most; none if there is nothing to learn from.
+
+    The windows come from the ``examples`` documents whose hashes are lowest, so that equal input
+    gives an equal tagger, however it is split into tasks.
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, 1 << 18):
@@ -165,8 +169,12 @@ def train_tagger(docs: DataFrame, examples: int = EXAMPLES) -> Tagger | None:
                 yield pa.record_batch({"codes": [c.tobytes() for c in codes.astype(np.uint8)], "tags": [t.tobytes() for t in tags]},
                                       schema=pa.schema([("codes", pa.binary()), ("tags", pa.binary())]))
 
-    near = narrow(docs).select("text").where(F.col("text").rlike("[0-9@]"))
-    rows = near.mapInArrow(run, "codes binary, tags binary").limit(examples).collect()
+    near = narrow(docs).where(F.col("text").rlike("[0-9@]")).select("text", F.xxhash64("doc_id", "text").alias("place"))
+    last = near.select("place").orderBy("place").limit(examples).agg(F.max("place")).first()[0]
+    if last is None:
+        return None
+    windows = near.where(F.col("place") <= last).select("text").mapInArrow(run, "codes binary, tags binary")
+    rows = windows.orderBy(F.xxhash64("codes"), "codes", "tags").limit(examples).collect()
     codes, tags = (np.array([np.frombuffer(r[k], np.uint8) for r in rows]).reshape(-1, WINDOW) for k in (0, 1))
     return Tagger(len(KINDS) + 1).train(codes, tags) if tags.any() else None
 

@@ -197,6 +197,14 @@ def test_tagger_finds_held_out_spans(spark, small_dir):
     assert sum(a for a, _ in both) > 0.6 * sum(map(len, want)) and sum(a for a, _ in both) > 0.8 * sum(b for _, b in both)
 
 
+def test_training_does_not_depend_on_the_split(spark):
+    rows = [(i, f"call {i} at 10.0.{i}.1 or write to p{i}@mail.example") for i in range(300)]  # made up for the test
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    one, other = (pii.train_tagger(docs.repartition(n, "text"), 200) for n in (2, 7))
+    assert all((one.weights[k] == other.weights[k]).all() for k in one.weights)
+    assert pii.train_tagger(docs.where("doc_id < 0")) is None
+
+
 def test_personal_data_is_replaced():
     text = "ask ann.lee@mail.example, now"  # made up for the test
     assert pii.redacted(text, pii.pattern_spans(text)) == "ask [EMAIL], now"
