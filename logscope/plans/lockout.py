@@ -14,12 +14,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from logscope.functions.timecols import day_of, epoch_seconds, from_epoch_seconds
+from logscope.functions.timecols import day_of, from_epoch_seconds
 from logscope.operators import lockout as lk
 from logscope.operators.bursts import host_bursts, sequence_bursts
 from logscope.operators.intervals import interval_join
 from logscope.operators.ordering import top_k
-from logscope.sources.requests import distinct_requests, unified_requests
+from logscope.session import shared_dir
+from logscope.sources.requests import SITE_ORDER, distinct_requests, site_requests
 from logscope.sources.tables import access_log, lockout_policies, log_lines
 
 FAILURES, WINDOW, BLOCK = 3, 20, 300
@@ -141,16 +142,50 @@ def lockout_policy_blocked_hosts(spark: SparkSession, data_dir: str) -> DataFram
                           F.coalesce("blocked", F.lit(0)).cast("long").alias("blocked")))
 
 
+def _whole_site(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Requests of all servers, parsed once: the steps of the lockout read them several times."""
+    shared_dir(spark)
+    return site_requests(access_log(spark, data_dir), log_lines(spark, data_dir), ["ts", "resource", "status"]).checkpoint(eager=True)
+
+
 def blocked_requests_unified(spark: SparkSession, data_dir: str) -> DataFrame:
     """The site's lockout over structured and text requests of each host together."""
-    req = unified_requests(access_log(spark, data_dir), log_lines(spark, data_dir))
-    req = req.select("source", "source_key", "seq", "host", "ts", "resource", "status",
-                     epoch_seconds("ts").alias("t"),
-                     F.when(F.col("source") == "structured", 0).otherwise(1).alias("_src"))
-    _, blocked = site_blocked(req, order=("_src", "seq"))
+    req = _whole_site(spark, data_dir)
+    _, blocked = site_blocked(req, order=SITE_ORDER)
     return blocked.select("source", "source_key", "host", "ts", "resource", "status")
 
 
+def possible_breaches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Successful logins after three or more failures of the same host, a sign of a guessed password.
+
+    Counts the failures since the host's last success, however far apart, and tells how many of them,
+    and whether the success itself, the site's lockout would have refused.
+    """
+    req = _whole_site(spark, data_dir)
+    logins = req.where((F.col("resource") == "/login") & F.col("status").isin(200, 401))
+    _, blocked = site_blocked(req, order=SITE_ORDER)
+    refused = blocked.where(F.col("resource") == "/login").select("source", "source_key", F.lit(True).alias("_refused"))
+    logins = (logins.join(refused, ["source", "source_key"], "left")
+                    .withColumns({"_refused": F.coalesce("_refused", F.lit(False)), "_ok": (F.col("status") == 200).cast("long"),
+                                  "_day": day_of("ts")}))
+    # Earlier successes of the host number its runs of failures. They are counted per day first, so that
+    # no task sorts all logins of a busy host.
+    inside = Window.partitionBy("host", "_day").orderBy("t", *SITE_ORDER).rowsBetween(Window.unboundedPreceding, -1)
+    before = Window.partitionBy("host").orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
+    days = logins.groupBy("host", "_day").agg(F.sum("_ok").alias("_n")).select(
+        "host", "_day", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_earlier"))
+    runs = (logins.withColumn("_run", F.coalesce(F.sum("_ok").over(inside), F.lit(0)))
+                  .join(days, ["host", "_day"]).withColumn("_run", F.col("_run") + F.col("_earlier")))
+    failed = F.col("_ok") == 0
+    ended = runs.groupBy("host", "_run").agg(
+        F.max(F.when(~failed, F.struct("source", "source_key", "ts", "_refused"))).alias("_end"),
+        F.min(F.when(failed, F.struct("t", *SITE_ORDER, "ts"))).alias("_first"),
+        F.count_if(failed).alias("failures"), F.count_if(failed & F.col("_refused")).alias("refused_failures"))
+    return ended.where(F.col("_end").isNotNull() & (F.col("failures") >= FAILURES)).select(
+        "_end.source", "_end.source_key", "host", "_end.ts", F.col("_first.ts").alias("first_failure_ts"),
+        "failures", "refused_failures", F.col("_end._refused").alias("stopped"))
+
+
 # Rolling form: every 401 that completes a burst is a trigger.
 
 def _failed(requests: DataFrame) -> DataFrame:

@@ -41,6 +41,7 @@ def hours_lines(top: DataFrame) -> DataFrame:
 
 def _write_short(spark: SparkSession, lines: DataFrame, name: str, out_dir: str | None) -> DataFrame:
     path = f"{out_dir or scratch_path(spark, 'reports')}/{name}"
+    lines = lines.checkpoint(eager=True)  # a few lines, used for the file and for the result
     write_text_lines(lines, path, ["line_no"], single_file=True)
     return lines
 
@@ -109,26 +110,24 @@ def blocked_log_daily_append(spark: SparkSession, data_dir: str, out_path: str |
         today = req.where(F.col("day") == F.lit(d))
         events = today.withColumn("_kind", kind).where(F.col("_kind").isNotNull()).select(
             "host", "t", "request_id", "_kind")
-        state = read_table_or_none(spark, state_path) if prev_day is not None else None
-        if state is not None:
-            carried = state.where(F.col("day") == F.lit(prev_day))
+        carried = spark.read.parquet(f"{state_path}/day={prev_day}") if prev_day is not None else None
+        if carried is not None:
             events = events.unionByName(carried.select("host", "t", "request_id", "_kind"))
         # The walk output is small (lockouts and open state); pin it for its two uses.
         walked = lk.walk(events, lockout_jobs.FAILURES, lockout_jobs.WINDOW, lockout_jobs.BLOCK,
                          episodes=False, emit_state=True).checkpoint(eager=True)
         trig = walked.where(F.col("_event").isin(lk.TRIGGER, lk.STATE_BLOCK)).select(
             "host", "t", "request_id", "until")
-        if state is not None:
+        if carried is not None:
             # A block carried over midnight still refuses requests when the host is locked out again later.
             trig = trig.unionByName(carried.where(F.col("_kind") == lk.CARRIED_BLOCK).select(
                 "host", "t", "request_id", (F.col("t") + lockout_jobs.BLOCK).alias("until")))
         trig = trig.distinct()
         blocked = lk.refused(today, trig, bucket=lockout_jobs.BLOCK)
         lines = number_rows(blocked_lines(blocked), ["ts", "request_id"], "line_no", start=written + 1)
-        write_table(lines.select("line_no", "request_id", "line", F.lit(d).alias("day")), log_path, ["day"])
-        log = read_table_or_none(spark, log_path)
-        if log is not None:
-            written += log.where(F.col("day") == F.lit(d)).count()
+        # Each day has its own folder, so a rerun in which nothing is refused any more empties it.
+        write_table(lines.select("line_no", "request_id", "line"), f"{log_path}/day={d}")
+        written += spark.read.parquet(f"{log_path}/day={d}").count()
         next_day = epoch_seconds(F.date_add(F.lit(d), 1).cast("timestamp_ntz"))
         still_open = (((F.col("_event") == lk.STATE_BLOCK) & (F.col("until") >= next_day))
                       | ((F.col("_event") == lk.STATE_FAILURE)
@@ -136,9 +135,8 @@ def blocked_log_daily_append(spark: SparkSession, data_dir: str, out_path: str |
         new_state = walked.where(still_open).select(
             "host", "t", "request_id",
             F.when(F.col("_event") == lk.STATE_BLOCK, F.lit(lk.CARRIED_BLOCK)).otherwise(F.lit(lk.FAILED))
-             .alias("_kind"),
-            F.lit(d).alias("day"))
-        write_table(new_state, state_path, ["day"])
+             .alias("_kind"))
+        write_table(new_state, f"{state_path}/day={d}")
         prev_day = d
     log = read_table_or_none(spark, log_path)
     if log is None:
@@ -147,8 +145,14 @@ def blocked_log_daily_append(spark: SparkSession, data_dir: str, out_path: str |
 
 
 def write_reports(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The four reports of the delivered log lines; see :func:`write_reports_of`."""
+    return write_reports_of(log_lines(spark, data_dir), out_dir)
+
+
+def write_reports_of(lines: DataFrame, out_dir: str | None = None) -> DataFrame:
     """Parse raw lines once and write hosts, resources, hours and blocked reports.
 
+    ``lines`` has ``file_name, line_no, raw``, as :func:`logscope.sources.logfiles.read_log` gives them.
     The parsed valid requests are written once to the shared folder and every
     report reads that table, so the text is decoded and parsed a single time.
     Requests within a second are ordered by ``file_name`` then ``line_no``.
@@ -156,9 +160,10 @@ def write_reports(spark: SparkSession, data_dir: str, out_dir: str | None = None
     """
     from logscope.functions.timecols import epoch_seconds
 
+    spark = lines.sparkSession
     out_dir = out_dir or scratch_path(spark, "reports")
     parsed_path = f"{out_dir}/_requests"
-    write_table(parsed_lines(log_lines(spark, data_dir)).where("is_valid"), parsed_path)
+    write_table(parsed_lines(lines).where("is_valid"), parsed_path)
     req = spark.read.parquet(parsed_path).withColumn("t", epoch_seconds("ts"))
 
     hosts = hosts_lines(rankings.top_hosts_of(req))
@@ -171,9 +176,9 @@ def write_reports(spark: SparkSession, data_dir: str, out_dir: str | None = None
         F.col("line_no_out").alias("line_no"), "line")
 
     out = None
-    for name, lines, short in (("hosts", hosts, True), ("resources", resources, True),
+    for name, report, short in (("hosts", hosts, True), ("resources", resources, True),
                                ("hours", hours, True), ("blocked", blocked, False)):
-        write_text_lines(lines, f"{out_dir}/{name}.txt", ["line_no"], single_file=short)
+        write_text_lines(report, f"{out_dir}/{name}.txt", ["line_no"], single_file=short)
         back = read_report(spark, f"{out_dir}/{name}.txt", short=short).withColumn("report", F.lit(name))
         out = back if out is None else out.unionByName(back)
     return out.select("report", "line_no", "line")

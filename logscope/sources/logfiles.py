@@ -17,6 +17,9 @@ from logscope.session import shared_dir
 # A one-byte-per-character code page: splitting text in it never alters bytes.
 BYTE_TRANSPARENT = "ISO-8859-1"
 
+# A line ends at a Windows, Unix or old Mac line ending, which is no part of it.
+LINE_END = "\r\n|\r|\n"
+
 
 def read_log(spark: SparkSession, path: str) -> DataFrame:
     """Lines of the text files under ``path`` with 1-based line numbers per file.
@@ -26,10 +29,11 @@ def read_log(spark: SparkSession, path: str) -> DataFrame:
     found from one row per split, so no task numbers a whole file. The scan is
     checkpointed first so that split membership and positions stay fixed.
     ``file_name`` is the file's folder and name, such as ``<server>/<file>``,
-    whatever other files are read with it.
+    whatever other files are read with it. Lines end as in :data:`LINE_END`,
+    which is what the text source splits at unless told otherwise.
     """
     shared_dir(spark)
-    lines = spark.read.option("lineSep", "\n").text(path).select(
+    lines = spark.read.text(path).select(
         F.col("value").cast("binary").alias("raw"),
         F.col("_metadata.file_path").alias("_path"),
         F.col("_metadata.file_block_start").alias("_start"),
@@ -58,11 +62,12 @@ def _file_name(path: str) -> Column:
 def split_lines(data: DataFrame, name: str = "file_name") -> DataFrame:
     """``file_name, line_no, raw`` from one row per whole file (``_bytes``).
 
-    A final newline ends the last line; it does not start an empty one.
+    A final line ending ends the last line; it does not start an empty one, and
+    an empty file has no lines.
     """
     text = F.decode(F.col("_bytes"), BYTE_TRANSPARENT)
-    body = F.regexp_replace(text, "\n\\z", "")
-    lines = data.select(name, F.posexplode(F.split(body, "\n")).alias("_i", "_v"))
+    body = F.regexp_replace(text, f"({LINE_END})\\z", "")
+    lines = data.where(F.octet_length("_bytes") > 0).select(name, F.posexplode(F.split(body, LINE_END)).alias("_i", "_v"))
     return lines.select(name, (F.col("_i") + 1).cast("long").alias("line_no"),
                         F.encode(F.col("_v"), BYTE_TRANSPARENT).alias("raw"))
 

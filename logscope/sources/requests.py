@@ -63,6 +63,26 @@ def text_requests(log_lines: DataFrame) -> DataFrame:
     return parsed_lines(log_lines).where("is_valid").withColumn("t", epoch_seconds("ts"))
 
 
+# Order of requests within a second, over all servers: structured ones first, by request_id, then text lines.
+SITE_ORDER = ("source", "file_name", "line_no")
+
+
+def site_requests(access_log: DataFrame, log_lines: DataFrame, columns: Iterable[str]) -> DataFrame:
+    """Structured and text requests together, with ``source, source_key``, ``t`` and :data:`SITE_ORDER`.
+
+    A structured request has its ``request_id`` as ``line_no`` and no file name, so rows can be put in
+    order without numbering them first.
+    """
+    columns = list(columns)
+    structured = distinct_requests(access_log, ["host", *columns]).select(
+        F.lit(STRUCTURED).alias("source"), F.col("request_id").cast("string").alias("source_key"),
+        F.lit("").alias("file_name"), F.col("request_id").alias("line_no"), "t", "host", *columns)
+    text = text_requests(log_lines).select(
+        F.lit(TEXT).alias("source"), F.concat_ws(":", "file_name", F.col("line_no").cast("string")).alias("source_key"),
+        "file_name", "line_no", "t", "host", *columns)
+    return structured.unionByName(text)
+
+
 def unified_requests(access_log: DataFrame, log_lines: DataFrame) -> DataFrame:
     """Structured and text requests in one table keyed by ``(source, source_key)``.
 

@@ -5,8 +5,10 @@ from __future__ import annotations
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import SparkSession
 
+from logscope.plans.reports import read_report, write_reports_of
 from logscope.sources.logfiles import read_log, read_log_stream
 from logscope.sources.requests import parsed_lines
 from logscope.streaming.jobs import ingest_log_lines_stream
@@ -59,6 +61,43 @@ def test_parsed_log_files(spark: SparkSession):
     assert parsed[(name, 4)].record == ""
 
 
+@pytest.mark.parametrize("end", [b"\r\n", b"\n", b"\r"])
+def test_line_endings(spark: SparkSession, end: bytes):
+    folder = tempfile.mkdtemp(prefix="logscope-logs-")
+    for name, last in (("closed.log", end), ("open.log", b""), ("empty.log", None)):
+        with open(os.path.join(folder, name), "wb") as f:
+            f.write(b"" if last is None else end.join([*LINES[:2], b"", LINES[0]]) + last)
+    want = sorted((f"{os.path.basename(folder)}/{name}", i + 1, line) for name in ("closed.log", "open.log")
+                  for i, line in enumerate([*LINES[:2], b"", LINES[0]]))
+    assert sorted((r.file_name, r.line_no, bytes(r.raw)) for r in read_log(spark, folder).collect()) == want
+    table = f"{folder}-table"
+    ingest_log_lines_stream(read_log_stream(spark, folder), table, f"{folder}-ck", available_now=True).awaitTermination()
+    got = spark.read.parquet(table).select("file_name", "line_no", "record", "bytes").collect()
+    assert sorted((r.file_name, r.line_no) for r in got) == [w[:2] for w in want]
+    assert {r.bytes for r in got if r.line_no in (1, 4)} == {10}
+
+
+@pytest.mark.parametrize("end", ["\r\n", "\n"])
+def test_reports_from_a_log_file(spark: SparkSession, end: str):
+    # Made-up visits within 15 seconds: one host keeps failing to log in.
+    login, page, old = '"POST /login HTTP/1.0" 401 1500', '"GET /maps/ HTTP/1.0" 200 4000', '"GET /maps/old.html HTTP/1.0" 304 0'
+    visits = [(1, "h-guess", login), (6, "h-once", page), (9, "h-guess", login), (11, "h-reader", old), (12, "h-guess", login),
+              (13, "h-guess", login), (14, "h-guess", login), (14, "h-reader", page), (15, "h-reader", old), (15, "h-guess", login)]
+    lines = [f"{host} - - [01/Jul/1995:00:00:{s:02d} -0400] {what}" for s, host, what in visits]
+    folder = tempfile.mkdtemp(prefix="logscope-logs-")
+    with open(os.path.join(folder, "log.txt"), "wb") as f:
+        f.write(end.join(lines).encode())
+    out = f"{folder}-reports"
+    write_reports_of(read_log(spark, folder), out)
+
+    def written(name: str) -> list[str]:
+        return [r.line for r in read_report(spark, f"{out}/{name}.txt", short=True).orderBy("line_no").collect()]
+    assert written("hosts") == ["h-guess,6", "h-reader,3", "h-once,1"]
+    assert written("resources") == ["/login", "/maps/", "/maps/old.html"]
+    assert written("hours") == [f"01/Jul/1995:00:00:{s:02d} -0400,{n}" for s, n in enumerate([10, 9, 9, 9, 9, 9, 8, 8, 8, 7], 1)]
+    assert written("blocked") == [lines[5], lines[6], lines[9]]
+
+
 def test_log_stream_equals_batch(spark: SparkSession):
     root = tempfile.mkdtemp(prefix="logscope-stream-")
     incoming, table, checkpoint = f"{root}/in", f"{root}/table", f"{root}/ck"
