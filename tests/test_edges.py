@@ -8,7 +8,7 @@ import tempfile
 
 import pytest
 
-from logscope.plans import ingest, reports, sketches
+from logscope.plans import ingest, lockout, reports, sketches
 from logscope.sources.logfiles import read_log, read_log_stream
 
 
@@ -33,6 +33,29 @@ def test_daily_log_keeps_a_lockout_over_midnight(spark, small_dir):
     assert {r.request_id for r in reports.blocked_log_daily_append(spark, folder).collect()} == want
 
 
+def test_daily_log_forgets_lines_that_a_rerun_no_longer_refuses(spark, small_dir):
+    now = dt.datetime(2024, 7, 1, 12)
+    tries = [("h", now + dt.timedelta(seconds=s), "/login", 401) for s in (0, 2, 4)]
+    later = ("h", now + dt.timedelta(seconds=60), "/a", 200)
+    out = tempfile.mkdtemp(prefix="logscope-edges-")
+    refused = [reports.blocked_log_daily_append(spark, _log(spark, small_dir, rows), out).count() for rows in ([*tries, later], [*tries[:2], later])]
+    assert refused == [1, 0]
+
+
+def test_breaches_end_a_run_of_failures(spark, small_dir):
+    now = dt.datetime(2024, 7, 1, 23, 59)
+    fail, success = ("/login", 401), ("/login", 200)
+    # Made-up logins: slow guesses over midnight that succeed, two failures only, then fast guesses that the lockout stops.
+    tries = [(0, fail), (40, fail), (80, fail), (120, success), (200, fail), (210, fail), (250, success),
+             (1000, fail), (1001, fail), (1002, fail), (1003, fail), (1004, success)]
+    folder = _log(spark, small_dir, [("h", now + dt.timedelta(seconds=s), *what) for s, what in tries])
+    spark.read.parquet(os.path.join(small_dir, "log_lines.parquet")).limit(0).write.parquet(f"{folder}/log_lines.parquet")
+    got = lockout.possible_breaches(spark, folder).orderBy("ts").collect()
+    at = lambda s: now + dt.timedelta(seconds=s)
+    assert [tuple(r) for r in got] == [("structured", "3", "h", at(120), at(0), 3, 0, False),
+                                       ("structured", "11", "h", at(1004), at(1000), 4, 1, True)]
+
+
 def test_flat_traffic_still_has_top_hosts(spark, small_dir):
     now = dt.datetime(2024, 7, 1)
     folder = _log(spark, small_dir, [(f"host{i % 20_000}", now, "/", 200) for i in range(40_000)])
