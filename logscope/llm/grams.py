@@ -15,6 +15,8 @@ UNIT = 1 << 20  # weights are whole numbers of this fraction, so sums don't depe
 
 PRIOR = 10.0
 
+TRUSTED = 1_000_000  # most target documents that a model is fitted on; their ids go to every executor
+
 # From a column's bytes and offsets: each n-gram's bucket and the number of its text.
 Bucketer = Callable[[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]]
 
@@ -45,14 +47,23 @@ def trusted_ids(labels: DataFrame) -> DataFrame:
     return labels.where("quality = 1 and coalesce(toxic, 0) = 0").select(F.col("doc_id").cast("long").alias("doc_id")).distinct()
 
 
-def log_ratios(docs: DataFrame, trusted: DataFrame, grams: Bucketer, buckets: int) -> np.ndarray:
+def bounded_ids(ids: DataFrame, most: int) -> DataFrame:
+    """The different ids if there are at most ``most``, else a sample of about that many, chosen by hash."""
+    ids = ids.select("doc_id").distinct()
+    share = most / max(1, ids.count())
+    return ids if share >= 1 else ids.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 32)) < int(share * (1 << 32)))
+
+
+def log_ratios(docs: DataFrame, trusted: DataFrame, grams: Bucketer, buckets: int, most: int = TRUSTED) -> np.ndarray:
     """For each bucket the log of its share of the trusted n-grams over its share of all, in units of ``1 / UNIT``.
 
-    Counts cover all documents; ``trusted`` has the ``doc_id`` of each target document. Both the
-    trusted count and the one expected from the whole corpus start at ``PRIOR``, so rare n-grams say
-    little, and without any trusted text all ratios are 0.
+    The corpus counts cover all documents. ``trusted`` has the ``doc_id`` of each target document, of
+    which about ``most`` are used: so few ids can be broadcast, and no text has to move to meet its
+    mark. Both the trusted count and the one expected from the whole corpus start at ``PRIOR``, so
+    rare n-grams say little, and without any trusted text all ratios are 0.
     """
-    marked = narrow(docs).select("doc_id", "text").join(trusted.select("doc_id", F.lit(True).alias("good")), "doc_id", "left")
+    good = F.broadcast(bounded_ids(trusted, most).withColumn("good", F.lit(True)))
+    marked = narrow(docs).select("doc_id", "text").join(good, "doc_id", "left")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros((2, buckets), np.int64)

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from logscope.llm import language, neighbours, packing, pieces, pii, quality, repeats, resampling, simhash, token_files
 from logscope.llm.chunks import ByteEncoder
+from logscope.llm.grams import bounded_ids, byte_grams, log_ratios
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 SCHEMA = "doc_id long, text string, lang string, chunk string, `group` int, hashes string"
@@ -166,6 +167,14 @@ def test_models_tell_labelled_documents_apart(spark, small_dir):
         assert all(share > 0.9 for _, share in right), right
 
 
+def test_target_ids_are_bounded_and_texts_stay_in_place(spark, docs):
+    ids = spark.range(20_000).selectExpr("id % 10000 as doc_id")
+    assert bounded_ids(ids, 10_000).count() == 10_000
+    assert 900 < bounded_ids(ids, 1_000).count() < 1_100
+    once, twice = (log_ratios(docs, spark.createDataFrame([(i,) for i in of], "doc_id long"), byte_grams, 1 << 16) for of in ([0, 1], [0, 1, 1, 0]))
+    assert np.array_equal(once, twice) and once.any()
+
+
 def test_kth_largest_is_exact(spark):
     values = [float((i * 7919) % 1000) for i in range(5_000)]
     frame = spark.createDataFrame([(v,) for v in values], "v double")
