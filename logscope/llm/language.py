@@ -56,11 +56,29 @@ def text_models(docs: DataFrame) -> tuple[list[str], np.ndarray]:
     return languages, np.round(np.log(counts / counts.sum(axis=1, keepdims=True)) * UNIT).astype(np.int64)
 
 
-def _shares(pages: DataFrame, key: str, above: Column, count: int) -> DataFrame:
-    """For each value of ``key`` its share of each language, smoothed with ``above``, the shares one level up."""
-    counts = F.array(*[F.sum((F.col("guess") == k).cast("double")) for k in range(count)])
-    total = pages.groupBy(key).agg(counts.alias("n"), F.count("*").alias("pages"), F.first(above).alias("above"))
-    return total.select(key, F.zip_with("n", "above", lambda n, a: (n + BORROWED * a) / (F.col("pages") + BORROWED)).alias(f"{key}_share"))
+def _counts(pages: DataFrame, keys: list[str], count: int) -> DataFrame:
+    """For each value of ``keys`` its pages ``n`` of each language and all its ``pages``."""
+    return pages.groupBy(*keys).agg(F.array(*[F.sum((F.col("guess") == k).cast("double")) for k in range(count)]).alias("n"),
+                                    F.count("*").alias("pages"))
+
+
+def _smoothed(above: Column) -> Column:
+    """Shares of the languages among counted pages, smoothed with ``above``, the shares one level up."""
+    return F.zip_with("n", above, lambda n, a: (n + BORROWED * a) / (F.col("pages") + BORROWED))
+
+
+def _look_up(rows: DataFrame, table: DataFrame, key: str, value: str, row_id: str, total: int) -> DataFrame:
+    """Add ``value`` from ``table``, which has one row for each ``key`` and its number of ``pages``.
+
+    Keys with over a thousandth of the ``total`` pages are fewer than 1,000 and get broadcast. Their rows
+    are then dealt over all tasks by ``row_id``, so the pages of a busy host don't meet in one.
+    """
+    busy = F.col("pages") * 1000 > total
+    often = table.where(busy).select(key, F.col(value).alias("often"))
+    seldom = table.where(~busy).select(key, F.lit(0).alias("part"), value)
+    part = F.when(F.col("often").isNull(), 0).otherwise(1 + F.pmod(F.xxhash64(row_id), F.lit(1000)).cast("int"))
+    return (rows.join(F.broadcast(often), key, "left").withColumn("part", part).join(seldom, [key, "part"], "left")
+            .withColumn(value, F.coalesce("often", value)).drop("often", "part"))
 
 
 def identify(pages: DataFrame, docs: DataFrame) -> DataFrame:
@@ -88,27 +106,30 @@ def identify(pages: DataFrame, docs: DataFrame) -> DataFrame:
                                        "guess": sums.argmax(axis=1).astype(np.int32), "evidence": list(DEPENDENT * (sums - sums.max(axis=1, keepdims=True)))})
 
     declared = F.lower(F.regexp_extract("text", r"(?i)<html\b[^>]{0,1000}?\blang\s*=\s*[\"']?([a-z]+)", 1))
-    host = F.lower(F.regexp_extract("url", r"^[a-zA-Z][a-zA-Z0-9+.-]*://(?:[^/?#@]*@)?([^/?#:]*)", 1))
+    address = F.lower(F.regexp_extract("url", r"^[a-zA-Z][a-zA-Z0-9+.-]*://(?:[^/?#@]*@)?([^/?#:]*)", 1))
     scored = (pages.withColumn("declared", declared)
               .mapInArrow(score, "page_id long, declared string, url string, guess int, evidence array<double>")
-              .withColumn("host", host).withColumn("site", F.regexp_extract("host", r"([^.]+\.[^.]+)$", 1))
+              .withColumn("host", address).withColumn("site", F.regexp_extract("host", r"([^.]+\.[^.]+)$", 1))
               .withColumn("suffix", F.regexp_extract("host", r"([^.]+)$", 1)).drop("url").checkpoint())
 
     many, total = len(languages), scored.count()
     guesses = dict(scored.groupBy("guess").count().collect())
     every = np.array([(guesses.get(k, 0) + 1) / (total + many) for k in range(many)])
-    site = _shares(scored, "site", F.array(*map(F.lit, every.tolist())), many)
-    hosts = _shares(scored.select("site", "host", "guess").join(site, "site"), "host", F.col("site_share"), many)
+    site = _counts(scored, ["site"], many).withColumn("site_share", _smoothed(F.array(*map(F.lit, every.tolist()))))
+    host = (_look_up(_counts(scored, ["host", "site"], many), site, "site", "site_share", "host", total)
+            .withColumn("host_share", _smoothed(F.col("site_share"))))
 
     def trust(column: str) -> DataFrame:
         """How likely each value is in pages of each language, against how likely it is in all pages."""
-        counts = F.array(*[F.sum((F.col("guess") == k).cast("double")) for k in range(many)])
-        seen = scored.groupBy(column).agg(counts.alias("n"), F.count("*").alias("all"))
         sizes = F.array(*[F.lit(float(guesses.get(k, 0))) for k in range(many)])
-        ratio = F.zip_with("n", sizes, lambda n, size: F.log((n + MISLED * F.col("all") / total) / (size + MISLED) / (F.col("all") / total)))
-        return seen.select(column, F.when(F.col(column) != "", ratio).otherwise(F.array(*[F.lit(0.0)] * many)).alias(f"{column}_trust"))
-
-    joined = scored.join(hosts, "host").join(trust("declared"), "declared").join(trust("suffix"), "suffix")
+        common = F.col("pages") / total
+        ratio = F.zip_with("n", sizes, lambda n, size: F.log((n + MISLED * common) / (size + MISLED) / common))
+        known = F.when(F.col(column) != "", ratio).otherwise(F.array(*[F.lit(0.0)] * many))
+        return _counts(scored, [column], many).withColumn(f"{column}_trust", known)
+
+    joined = _look_up(scored, host, "host", "host_share", "page_id", total)
+    for column in ("declared", "suffix"):
+        joined = _look_up(joined, trust(column), column, f"{column}_trust", "page_id", total)
     logs = F.transform(F.arrays_zip("evidence", "host_share", "declared_trust", "suffix_trust"),
                        lambda x: x["evidence"] + F.log(x["host_share"]) + x["declared_trust"] + x["suffix_trust"])
     weights = F.transform("logs", lambda x: F.exp(x - F.array_max("logs")))
