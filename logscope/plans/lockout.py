@@ -255,7 +255,7 @@ def trigger_context(spark: SparkSession, data_dir: str, before: int = WINDOW, af
             F.struct(F.lit("after").alias("side"), F.col("trigger_t").alias("lo"),
                      (F.col("trigger_t") + after).alias("hi")),
         )).alias("iv")).select("trigger_request_id", "iv.*")
-    pairs = interval_join(req.select("request_id", "host", "ts", "resource", "status", "t"), sides, [], BLOCK)
+    pairs = interval_join(req.select("request_id", "host", "ts", "resource", "status", "t"), sides, [], before)  # short slices: a slice's traffic is one key
     w = Window.partitionBy("trigger_request_id", "side").orderBy("t", "request_id")
     return pairs.select("trigger_request_id", "side", F.row_number().over(w).cast("long").alias("n"),
                         "request_id", "host", "ts", "resource", "status")

@@ -8,10 +8,10 @@ one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logscope.functions.timecols import from_epoch_seconds
+from logscope.functions.timecols import epoch_seconds, from_epoch_seconds
 from logscope.operators.ordering import top_k
 from logscope.operators.timeline import (
     best_starts,
@@ -44,14 +44,26 @@ def _seconds(spark: SparkSession, data_dir: str) -> DataFrame:
     return second_totals(distinct_requests(access_log(spark, data_dir), ["bytes"]))
 
 
-def busiest_windows_of(requests: DataFrame, width: int = HOUR, k: int = 10) -> DataFrame:
+def _time_range(times: DataFrame) -> tuple[Column, Column]:
+    """First and last ``t``, found in one pass over that column."""
+    ends = times.select(F.struct(F.min("t").alias("lo"), F.max("t").alias("hi"))).scalar()
+    return ends["lo"], ends["hi"]
+
+
+def _sent_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``t`` of every structured record; re-sent copies don't change its range."""
+    return access_log(spark, data_dir).select(epoch_seconds("ts").alias("t"))
+
+
+def busiest_windows_of(requests: DataFrame, width: int = HOUR, k: int = 10, times: DataFrame | None = None) -> DataFrame:
     """``rank, window_start, hits`` for the ``k`` busiest forward windows.
 
     A window may start at any second between the first and last request.
+    ``times`` may hold the same ``t`` before copies were removed, which is
+    cheaper to search for the first and last.
     """
     seconds = per_second(requests, {"hits": F.count(F.lit(1))})
-    lo = seconds.select(F.min("t")).scalar()
-    hi = seconds.select(F.max("t")).scalar()
+    lo, hi = _time_range(seconds if times is None else times)
     segs = clip_segments(forward_segments(seconds, width, "hits"), lo, hi)
     starts = best_starts(segs, k).select(F.col("s"), F.col("value").alias("hits"))
     ranked = top_k(starts, [F.desc("hits"), "s"], k)
@@ -60,7 +72,7 @@ def busiest_windows_of(requests: DataFrame, width: int = HOUR, k: int = 10) -> D
 
 def busiest_windows(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """The ten busiest 60-minute periods, each starting at any second."""
-    return busiest_windows_of(distinct_requests(access_log(spark, data_dir), []), HOUR, k)
+    return busiest_windows_of(distinct_requests(access_log(spark, data_dir), []), HOUR, k, _sent_times(spark, data_dir))
 
 
 def busiest_windows_unified(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
@@ -73,8 +85,7 @@ def busiest_windows_unified(spark: SparkSession, data_dir: str, k: int = 10) ->
 def busiest_window_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's busiest 60-minute period starting within that day."""
     seconds = per_second(distinct_requests(access_log(spark, data_dir), []), {"hits": F.count(F.lit(1))})
-    lo = seconds.select(F.min("t")).scalar()
-    hi = seconds.select(F.max("t")).scalar()
+    lo, hi = _time_range(_sent_times(spark, data_dir))
     segs = clip_segments(forward_segments(seconds, HOUR, "hits"), lo, hi)
     best = per_day_best_start(segs, HOUR)
     days = seconds.select(from_epoch_seconds("t").cast("date").alias("day")).distinct()

@@ -42,16 +42,17 @@ def merge_new_rows(spark: SparkSession, batch: DataFrame, path: str, keys: Seque
     The table is partitioned by ``partition_col`` (a function of the key, such
     as the day of a request) and then by ``batch_col``. Rows already written by
     earlier batches (``batch_col < batch_value``) are skipped with an anti join
-    on ``(partition_col, *keys)``, which prunes the table to the partitions the
-    batch touches. The new rows then replace exactly the ``(partition,
+    on ``(partition_col, *keys)``, which reads only the partitions the batch
+    touches: their values, which must not be null, are gathered first. The new rows then replace exactly the ``(partition,
     batch_value)`` partitions, so rerunning a batch, or resuming one that
     failed midway, writes the same rows again and nothing else. Returns the
     new rows.
     """
     fresh = batch.dropDuplicates([partition_col, *keys]).withColumn(batch_col, F.lit(batch_value))
-    existing = read_table_or_none(spark, path)
-    if existing is not None:
-        earlier = existing.where(F.col(batch_col) < F.lit(batch_value)).select(partition_col, *keys)
+    if read_table_or_none(spark, path) is not None:
+        touched = [r[0] for r in batch.select(partition_col).distinct().collect()]
+        earlier = read_table(path, fresh).where(
+            F.col(partition_col).isin(touched) & (F.col(batch_col) < F.lit(batch_value))).select(partition_col, *keys)
         fresh = fresh.join(earlier, [partition_col, *keys], "left_anti")
     write_table(fresh, path, [partition_col, batch_col])
     return read_table(path, fresh).where(F.col(batch_col) == F.lit(batch_value))

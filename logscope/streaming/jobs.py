@@ -62,11 +62,12 @@ def ingest_log_lines_stream(lines: DataFrame, table: str, checkpoint: str,
     """Keep the text requests table current: one row per ``(file_name, line_no)``.
 
     The table is partitioned by the date in the file name (the file's rotation
-    time), so the repeated-delivery check reads only those days.
+    time), so the repeated-delivery check reads only those days. Lines of files
+    without a date in their name share the partition ``undated``.
     """
     def handle(batch: DataFrame, batch_id: int) -> None:
-        parsed = parsed_lines(batch).withColumn(
-            "file_day", F.regexp_extract("file_name", r"_(\d{8})T\d{6}", 1))
+        day = F.regexp_extract("file_name", r"_(\d{8})T\d{6}", 1)
+        parsed = parsed_lines(batch).withColumn("file_day", F.when(day == "", "undated").otherwise(day))
         merge_new_rows(batch.sparkSession, parsed, table, ["file_name", "line_no"], "file_day", BATCH, batch_id)
 
     return _start(lines, handle, checkpoint, available_now)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from logscope.plans.lockout import site_blocked
 from logscope.sources.requests import distinct_requests
 from logscope.sources.tables import ACCESS_LOG_COLUMNS
-from logscope.streaming.jobs import blocked_requests_stream, file_stream, read_blocked
+from logscope.streaming.jobs import blocked_requests_stream, file_stream, ingest_log_lines_stream, read_blocked
 
 SCHEMA = ("request_id long, server string, host string, ts timestamp_ntz, tz_offset string, method string, "
           "resource string, protocol string, status int, bytes long, received_at timestamp_ntz")
@@ -59,3 +59,15 @@ def test_lockout_stream_corrects_for_late_records(spark):
 
     final = sorted(r.request_id for r in read_blocked(spark, f"{root}/out").where(F.col("host") == "a").collect())
     assert final == [4]
+
+
+def test_lines_of_undated_files_count_once(spark):
+    root = tempfile.mkdtemp(prefix="logscope-undated-")
+    schema = "file_name string, line_no long, raw binary"
+    line = bytearray(b'host.example - - [01/Jul/2024:12:00:00 -0400] "GET /a HTTP/1.0" 200 5')  # made up for the test
+    for names in (["web/access.log", "web/access_20240701T120000.log"], ["web/access.log", "web/other.log"]):
+        spark.createDataFrame([(n, 1, line) for n in names], schema).coalesce(1).write.mode("append").parquet(f"{root}/in")
+        stream = file_stream(spark, f"{root}/in", spark.createDataFrame([], schema).schema)
+        ingest_log_lines_stream(stream, f"{root}/table", f"{root}/ck", available_now=True).awaitTermination()
+    got = sorted(r.file_name for r in spark.read.parquet(f"{root}/table").select("file_name").collect())
+    assert got == ["web/access.log", "web/access_20240701T120000.log", "web/other.log"]
