@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from logscope.llm.tagger import Tagger, read
 from logscope.llm.texts import CARRIED, carried_schema, narrow, slices, text_buffer
+from logscope.session import shared_dir
 from logscope.sources.tables import table_path
 
 KINDS = ("email", "ip", "card", "phone")
@@ -157,26 +158,39 @@ def redacted(text: str, spans: list[Span]) -> str:
 
 
 def train_tagger(docs: DataFrame, examples: int = EXAMPLES) -> Tagger | None:
-    """A tagger fitted to ``examples`` windows of ``docs`` at most; none if there is nothing to learn from.
+    """A tagger fitted to ``examples`` windows of ``docs`` at most; none if no document holds a pattern span.
 
-    The windows come from the ``examples`` documents whose hashes are lowest, so that equal input
-    gives an equal tagger, however it is split into tasks.
+    All documents are searched for spans. Up to half of the windows hold one, and at most as many
+    don't, so rare spans aren't lost among other numbers. They come from the documents whose hashes
+    are lowest, so that equal input gives an equal tagger, however it is split into tasks.
     """
+    def holding(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch):
+                yield pa.record_batch({"place": part["place"].filter(pa.array([bool(pattern_spans(t)) for t in part["text"].to_pylist()], pa.bool_()))})
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, 1 << 18):
-                codes, tags = tagged_windows(part["text"].to_pylist())
-                yield pa.record_batch({"codes": [c.tobytes() for c in codes.astype(np.uint8)], "tags": [t.tobytes() for t in tags]},
-                                      schema=pa.schema([("codes", pa.binary()), ("tags", pa.binary())]))
+                for place, text in zip(part["place"].to_pylist(), part["text"].to_pylist(), strict=True):
+                    codes, tags = tagged_windows([text])
+                    yield pa.record_batch({"place": pa.array([place] * len(codes), pa.int64()), "held": pa.array(tags.any(axis=1), pa.bool_()),
+                                           "codes": pa.array([c.tobytes() for c in codes.astype(np.uint8)], pa.binary()),
+                                           "tags": pa.array([t.tobytes() for t in tags], pa.binary())})
 
+    shared_dir(docs.sparkSession)
     near = narrow(docs).where(F.col("text").rlike("[0-9@]")).select("text", F.xxhash64("doc_id", "text").alias("place"))
-    last = near.select("place").orderBy("place").limit(examples).agg(F.max("place")).first()[0]
-    if last is None:
+    lowest = lambda places: places.select("place").distinct().orderBy("place").limit(examples)
+    chosen = lowest(near.mapInArrow(holding, "place long")).unionByName(lowest(near)).distinct()
+    windows = (near.join(F.broadcast(chosen), "place", "left_semi").select("place", "text")
+               .mapInArrow(run, "place long, held boolean, codes binary, tags binary").distinct().checkpoint())
+    windows = windows.orderBy(F.xxhash64("place", "codes"), "codes", "tags")
+    rows = windows.where("held").limit(max(1, examples // 2)).collect()
+    rows += windows.where("not held").limit(len(rows)).collect()
+    if not rows:
         return None
-    windows = near.where(F.col("place") <= last).select("text").mapInArrow(run, "codes binary, tags binary")
-    rows = windows.orderBy(F.xxhash64("codes"), "codes", "tags").limit(examples).collect()
-    codes, tags = (np.array([np.frombuffer(r[k], np.uint8) for r in rows]).reshape(-1, WINDOW) for k in (0, 1))
-    return Tagger(len(KINDS) + 1).train(codes, tags) if tags.any() else None
+    codes, tags = (np.array([np.frombuffer(r[k], np.uint8) for r in rows]).reshape(-1, WINDOW) for k in ("codes", "tags"))
+    return Tagger(len(KINDS) + 1).train(codes, tags)
 
 
 def find_personal_data(docs: DataFrame, tagger: Tagger | None) -> DataFrame:

@@ -223,6 +223,13 @@ def test_neighbours_equal_brute_force(spark):
     rng = np.random.default_rng(5)
     vectors = rng.standard_normal((900, 16)).astype(np.float32)
     vectors[100:130] = vectors[7]
+def test_rare_personal_data_still_trains_a_tagger(spark):
+    rows = [(i, f"room {i} is open" + f", write to ann{i}@mail.example" * (i % 100 == 0)) for i in range(3_000)]  # made up for the test
+    tagger = pii.train_tagger(spark.createDataFrame(rows, "doc_id long, text string"), 40)
+    text = "room 7 is open, write to bob@mail.example"
+    assert tagger and any(text[a:b].strip() == "bob@mail.example" for a, _, b in pii.tagged_spans(tagger, [text])[0])
+
+
     rows = [(i, v.tolist(), 1) for i, v in enumerate(vectors)]
     rows += [(900, None, 1), (901, [0.0] * 16, 1), (902, [float("nan")] * 16, 1), (903, [None] * 16, 1), (None, [1.0] * 16, 1), rows[0]]
     frame = spark.createDataFrame(rows, "vec_id long, embedding array<float>, `row` int")
