@@ -23,7 +23,7 @@ from logscope.session import shared_dir
 from logscope.sources.tables import table_path
 
 BITS = 15
-LANGUAGES = 64  # most languages told apart: the most frequent ones
+BLOCK = 256  # languages whose models are in memory at once
 UNIT = 1 << 20
 DEPENDENT = 0.2  # neighbouring runs of bytes overlap, so each counts as this much independent evidence
 BORROWED = 20.0  # pages that a host or site borrows from the level above
@@ -32,34 +32,63 @@ MISLED = 1.0  # pages added to each count of declared languages and suffixes
 _SKIP = re.compile(rb"<(script|style|nav|footer)\b.*?</\1\s*>|<!--.*?-->|<[^>]*>", re.IGNORECASE | re.DOTALL)
 
 
-def text_models(docs: DataFrame) -> tuple[list[str], np.ndarray]:
-    """Languages, and each one's log-probability of each run of bytes, in units of ``1 / UNIT``."""
+def gram_counts(docs: DataFrame) -> tuple[list[str], DataFrame]:
+    """All languages, the most frequent first, and how often each one (by its place) has each run of bytes."""
     typed = docs.select("text", F.lower("lang").alias("lang")).where("lang is not null")
-    languages = [r[0] for r in typed.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(LANGUAGES).collect()]
+    languages = [r[0] for r in typed.groupBy("lang").count().orderBy(F.desc("count"), "lang").collect()]
+    place = {name: k for k, name in enumerate(languages)}
+
+    def rows(total: dict[int, np.ndarray]) -> Iterator[pa.RecordBatch]:
+        for k, n in total.items():
+            bucket = np.flatnonzero(n)
+            yield pa.record_batch({"language": np.full(len(bucket), k), "bucket": bucket, "n": n[bucket]})
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros((len(languages), 1 << BITS), np.int64)
+        total: dict[int, np.ndarray] = {}
         for batch in batches:
             for part in slices(batch):
                 bucket, doc = byte_grams(*text_buffer(part["text"]), 3, BITS)
-                names = part["lang"].to_pylist()
-                of = np.array([languages.index(n) if n in languages else -1 for n in names])[doc]
-                for k in range(len(languages)):
-                    total[k] += np.bincount(bucket[of == k], minlength=1 << BITS)
-        language, bucket = np.nonzero(total)
-        yield pa.record_batch({"language": language, "bucket": bucket, "n": total[language, bucket]})
+                of = np.array([place[n] for n in part["lang"].to_pylist()])[doc]
+                for k in np.unique(of).tolist():
+                    if k not in total and len(total) == BLOCK:
+                        yield from rows(total)
+                        total = {}
+                    total[k] = total.get(k, 0) + np.bincount(bucket[of == k], minlength=1 << BITS)
+        yield from rows(total)
+
+    return languages, typed.mapInArrow(count, "language long, bucket long, n long").groupBy("language", "bucket").agg(F.sum("n").alias("n")).checkpoint()
+
+
+def text_models(counted: DataFrame, first: int, end: int) -> np.ndarray:
+    """For the languages from ``first`` to before ``end`` the log-probability of each run of bytes, in units of ``1 / UNIT``."""
+    counts = np.full((end - first, 1 << BITS), 0.5)
+    rows = counted.where(F.col("language").between(first, end - 1)).toArrow()  # as many rows as the models have entries
+    counts[rows["language"].to_numpy() - first, rows["bucket"].to_numpy()] += rows["n"].to_numpy()
+    return np.round(np.log(counts / counts.sum(axis=1, keepdims=True)) * UNIT).astype(np.int32)
+
+
+def _add_scores(pages: DataFrame, models: np.ndarray, last: bool) -> DataFrame:
+    """Append each page's log-likelihood in each of the ``models`` to its ``sums``; the ``last`` ones drop the text."""
+    kept = ["page_id", "declared", "url"] + ["text"] * (not last)
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch):
+                plain = pa.array([_SKIP.sub(b" ", t.encode()) for t in part["text"].to_pylist()], pa.binary())
+                bucket, doc = byte_grams(*text_buffer(plain), 3, BITS)
+                new = np.stack([text_scores(bucket, doc, m, part.num_rows)[0] for m in models], axis=1)
+                sums = [np.append(np.array(a, np.int64), b) for a, b in zip(part["sums"].to_pylist(), new, strict=True)]
+                yield pa.record_batch({c: part[c] for c in kept} | {"sums": pa.array(sums, pa.list_(pa.int64()))})
 
-    counts = np.full((len(languages), 1 << BITS), 0.5)
-    for language, bucket, n in (typed.mapInArrow(count, "language long, bucket long, n long")
-                                .groupBy("language", "bucket").agg(F.sum("n")).collect()):  # as many rows as the models have entries
-        counts[language, bucket] += n
-    return languages, np.round(np.log(counts / counts.sum(axis=1, keepdims=True)) * UNIT).astype(np.int64)
+    return pages.mapInArrow(score, "page_id long, declared string, url string, " + "text string, " * (not last) + "sums array<long>")
 
 
 def _counts(pages: DataFrame, keys: list[str], count: int) -> DataFrame:
     """For each value of ``keys`` its pages ``n`` of each language and all its ``pages``."""
-    return pages.groupBy(*keys).agg(F.array(*[F.sum((F.col("guess") == k).cast("double")) for k in range(count)]).alias("n"),
-                                    F.count("*").alias("pages"))
+    guessed = F.map_from_entries(F.collect_list(F.struct("guess", F.col("count").cast("double"))))
+    return (pages.groupBy(*keys, "guess").count().groupBy(*keys).agg(guessed.alias("guessed"), F.sum("count").alias("pages"))
+            .withColumn("n", F.transform(F.sequence(F.lit(0), F.lit(count - 1)), lambda k: F.coalesce(F.try_element_at("guessed", k), F.lit(0.0))))
+            .drop("guessed"))
 
 
 def _smoothed(above: Column) -> Column:
@@ -90,27 +119,25 @@ def identify(pages: DataFrame, docs: DataFrame) -> DataFrame:
     known language, the language is null. Further columns are ignored.
     """
     shared_dir(pages.sparkSession)
-    languages, models = text_models(docs)
+    languages, counted = gram_counts(docs)
     pages = pages.select("page_id", F.coalesce("url", F.lit("")).alias("url"), F.coalesce("html", F.lit("")).alias("text"))
     if not languages:
         none = F.lit(None)
         return pages.select("page_id", none.cast("string").alias("lang"), none.cast("double").alias("probability"), none.cast("string").alias("text_lang"))
 
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in slices(batch):
-                plain = pa.array([_SKIP.sub(b" ", t.encode()) for t in part["text"].to_pylist()], pa.binary())
-                bucket, doc = byte_grams(*text_buffer(plain), 3, BITS)
-                sums = np.stack([text_scores(bucket, doc, m, part.num_rows)[0] for m in models], axis=1) / UNIT
-                yield pa.record_batch({"page_id": part["page_id"], "declared": part["declared"], "url": part["url"],
-                                       "guess": sums.argmax(axis=1).astype(np.int32), "evidence": list(DEPENDENT * (sums - sums.max(axis=1, keepdims=True)))})
-
     declared = F.lower(F.regexp_extract("text", r"(?i)<html\b[^>]{0,1000}?\blang\s*=\s*[\"']?([a-z]+)", 1))
     address = F.lower(F.regexp_extract("url", r"^[a-zA-Z][a-zA-Z0-9+.-]*://(?:[^/?#@]*@)?([^/?#:]*)", 1))
-    scored = (pages.withColumn("declared", declared)
-              .mapInArrow(score, "page_id long, declared string, url string, guess int, evidence array<double>")
+    scored = pages.withColumn("declared", declared).withColumn("sums", F.array().cast("array<long>"))
+    for first in range(0, len(languages), BLOCK):
+        end = min(first + BLOCK, len(languages))
+        scored = _add_scores(scored, text_models(counted, first, end), end == len(languages))
+        if end < len(languages):
+            scored = scored.checkpoint()  # else the models of all blocks would be in memory together
+    top = F.array_max("sums")
+    scored = (scored.withColumn("guess", (F.array_position("sums", top) - 1).cast("int"))
+              .withColumn("evidence", F.transform("sums", lambda s: (s - top) / UNIT * DEPENDENT))
               .withColumn("host", address).withColumn("site", F.regexp_extract("host", r"([^.]+\.[^.]+)$", 1))
-              .withColumn("suffix", F.regexp_extract("host", r"([^.]+)$", 1)).drop("url").checkpoint())
+              .withColumn("suffix", F.regexp_extract("host", r"([^.]+)$", 1)).drop("url", "sums").checkpoint())
 
     many, total = len(languages), scored.count()
     guesses = dict(scored.groupBy("guess").count().collect())

@@ -286,6 +286,18 @@ def test_odd_rows_each_get_a_row(spark, odd):
     for name, operator in _operators(spark).items():
         assert Counter(r[0] for r in operator(odd).select("doc_id").collect()) == want, name
 
+def test_every_language_is_told_apart(spark, monkeypatch):
+    rng = random.Random(8)
+    words = [["".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=5)) for _ in range(20)] for _ in range(70)]  # 70 made-up languages
+    line = lambda k: " ".join(rng.choices(words[k], k=60))
+    docs = spark.createDataFrame([(line(k), f"L{k}") for k in range(70) for _ in range(1 + (k < 66))], "text string, lang string")
+    pages = spark.createDataFrame([(k, f"http://h{k}.example/", f"<p>{line(k)}</p>") for k in range(70)], "page_id long, url string, html string")
+    whole = {r.page_id: tuple(r) for r in language.identify(pages, docs).collect()}
+    assert {k: r[1] for k, r in whole.items()} == {k: f"l{k}" for k in range(70)}
+    monkeypatch.setattr(language, "BLOCK", 30)
+    assert {r.page_id: tuple(r) for r in language.identify(pages, docs).collect()} == whole
+
+
 
 def test_empty_tables_give_empty_results(spark, odd):
     for name, operator in _operators(spark).items():
