@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from logscope.llm import packing, pii, quality, repeats, simhash
 from logscope.llm.grams import trusted_ids
-from logscope.llm.texts import carry, uncarry
+from logscope.llm.texts import CARRIED, NO_ID, carry, uncarry
 from logscope.session import scratch_path
 from logscope.sources.tables import table_path
 
@@ -25,14 +25,15 @@ def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group of near-duplicates, once if its row is repeated.
+    """Keep one row of each group of near-duplicates: the one with the smallest ``doc_id``.
 
-    Rows without a ``doc_id`` go if their group has a document with one; else each text stays once.
+    Rows without a ``doc_id`` come last. Rows that share one are told apart by their texts.
     """
-    found = simhash.near_duplicates(docs)
-    first = found.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("kept_id")).distinct()
-    kept = docs.join(first, F.col("doc_id").eqNullSafe(F.col("kept_id")), "left_semi")
-    alike = Window.partitionBy("doc_id", F.when(F.col("doc_id").isNull(), F.xxhash64("text"))).orderBy(F.xxhash64("text"))
+    place, mark = F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)), F.xxhash64("text")
+    found = simhash.near_duplicates(docs.select("doc_id", "text", F.struct(place.alias("place"), mark.alias("mark")).alias(CARRIED)))
+    first = found.groupBy("root").agg(F.min(CARRIED).alias("first")).select("first.*")
+    kept = docs.withColumns({"place": place, "mark": mark}).join(first, ["place", "mark"], "left_semi")
+    alike = Window.partitionBy("place", "mark").orderBy(F.xxhash64(*docs.columns))
     return kept.withColumn("copy", F.row_number().over(alike)).where("copy = 1").select(docs.columns)
 
 

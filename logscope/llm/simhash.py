@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logscope.llm.components import connected_components
-from logscope.llm.texts import narrow, slices
+from logscope.llm.texts import CARRIED, carried_schema, narrow, slices
 from logscope.session import shared_dir
 from logscope.sources.tables import table_path
 
@@ -55,14 +55,20 @@ def fingerprint(text: str, shingle: int) -> int:
 
 
 def fingerprints(docs: DataFrame, shingle: int = 4) -> DataFrame:
-    """``doc_id`` and ``print``, the 64-bit fingerprint as a signed integer (0 for a text without words)."""
+    """``doc_id`` and ``print``, the 64-bit fingerprint as a signed integer (0 for a text without words).
+
+    A struct named ``carried`` is kept.
+    """
+    docs = narrow(docs)
+    more = [CARRIED] if CARRIED in docs.columns else []
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch):
                 prints = [fingerprint(t, shingle) for t in part["text"].to_pylist()]
-                yield pa.record_batch({"doc_id": part["doc_id"], "print": pa.array(prints, pa.int64())})
+                yield pa.record_batch({"doc_id": part["doc_id"], "print": pa.array(prints, pa.int64())} | {c: part[c] for c in more})
 
-    return narrow(docs).select("doc_id", "text").mapInArrow(run, "doc_id long, print long")
+    return docs.mapInArrow(run, f"doc_id long, print long{carried_schema(docs)}")
 
 
 def choose_parts(sample: np.ndarray, total: int, distance: int) -> list[tuple[list[int], int]]:
@@ -199,7 +205,8 @@ def near_duplicates(docs: DataFrame, shingle: int = 4, distance: int = 4) -> Dat
 
     Texts without words (also null ones) have the fingerprint 0 and are linked like any other. Rows
     that share a ``doc_id`` each get a row. A null ``doc_id`` is never a component's id, unless all of
-    its documents have none. An empty table gives an empty result. Further columns are ignored.
+    its documents have none; ``root``, a fingerprint, names each component for certain. An empty table gives
+    an empty result. Further columns are ignored, but for a struct named ``carried``, which is kept.
     """
     shared_dir(docs.sparkSession)
     printed = fingerprints(docs, shingle).checkpoint()
@@ -207,7 +214,9 @@ def near_duplicates(docs: DataFrame, shingle: int = 4, distance: int = 4) -> Dat
     roots = connected_components(close_links(distinct.select("print"), distance))
     rooted = distinct.join(roots.withColumnRenamed("node", "print"), "print", "left").withColumn("root", F.coalesce("root", "print"))
     ids = rooted.groupBy("root").agg(F.min("first").alias("component_id"))
-    return printed.join(rooted.join(ids, "root").select("print", "component_id"), "print").select("doc_id", "print", "component_id")
+    more = [CARRIED] if CARRIED in printed.columns else []
+    return (printed.join(rooted.join(ids, "root").select("print", "component_id", "root"), "print")
+            .select("doc_id", "print", "component_id", "root", *more))
 
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:

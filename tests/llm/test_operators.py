@@ -13,6 +13,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from logscope.llm import language, neighbours, packing, pieces, pii, quality, repeats, resampling, simhash, token_files
 from logscope.llm.chunks import ByteEncoder
 from logscope.llm.grams import bounded_ids, byte_grams, log_ratios
@@ -78,6 +79,14 @@ def test_near_duplicates_equal_brute_force(docs, texts):
     assert {(r.doc_id, r.component_id) for r in simhash.near_duplicates(docs).collect()} == {(i, root(i)) for i in prints}
 
 
+def test_one_row_of_each_near_duplicate_group_stays(spark):
+    rng = random.Random(6)
+    a, b, c, d = (" ".join(rng.choices("abcdefghijklmnop", k=80)) for _ in range(4))
+    rows = [(1, a), (1, b), (1, b), (2, a), (3, d), (None, a), (None, c), (None, c.upper()), (None, d)]
+    kept = corpus_pipeline.near_duplicates(spark, spark.createDataFrame(rows, "doc_id long, text string"), "").collect()
+    assert Counter((r.doc_id, r.text.lower()) for r in kept) == Counter([(1, a), (1, b), (3, d), (None, c)])
+
+
 def test_crowded_prints_keep_their_links(spark):
     rng = np.random.default_rng(3)
     values = [int(rng.integers(0, 2**62)) for _ in range(12)]
