@@ -66,18 +66,19 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
 
     Both tables have ``vec_id`` and ``embedding``. A query isn't its own neighbour. Ties go to the
     smaller ``vec_id``. Vectors that are null, zero or hold a null or non-finite component take no
-    part, nor do those without an id or of another length than the first sampled one. Rows that share
-    an id count once, with the smallest vector. Empty tables give an empty result. Further columns are ignored.
+    part, nor do those without an id. Vectors of different lengths aren't compared. Rows that share an
+    id count once, with the smallest vector. Empty tables give an empty result. Further columns are ignored.
     """
     vectors, queries = usable(vectors), usable(queries)
     sample = [r[0] for r in vectors.select("embedding").limit(SAMPLE).collect()]
     if not sample:
         return vectors.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score double")
-    size = len(sample[0])
-    centre, turn = np.mean([s for s in sample if len(s) == size], axis=0), rotation(size)
+    centres = {size: np.mean([s for s in sample if len(s) == size], axis=0) for size in set(map(len, sample))}
     rows, columns = groups_for(vectors.count(), VECTORS), groups_for(queries.count(), QUERIES)
 
     def compare(stored: pa.Table, asked: pa.Table) -> pa.Table:
+        size = len((stored if len(stored) else asked)["embedding"][0])
+        centre, turn = centres.get(size, np.zeros(size)), rotation(size)
         ids, full = stored["vec_id"].to_numpy(), _matrix(stored["embedding"], size)
         query_ids, wanted = asked["vec_id"].to_numpy(), _matrix(asked["embedding"], size)
         out = []
@@ -97,12 +98,12 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
         query_id, vec_id, score = map(np.concatenate, zip(*out, strict=True)) if out else (np.zeros(0, np.int64),) * 2 + (np.zeros(0),)
         return pa.table({"query_id": query_id, "vec_id": vec_id, "score": score})
 
-    # A grid: each group of vectors meets each group of queries once.
-    same = F.size("embedding") == size
+    # A grid for each length: each group of vectors meets each group of queries once.
+    size = F.size("embedding").alias("size")
     number = lambda groups: F.pmod(F.xxhash64("vec_id"), F.lit(groups)).cast("int")
-    stored = vectors.where(same).select("vec_id", "embedding", number(rows).alias("row"), F.explode(F.sequence(F.lit(0), F.lit(columns - 1))).alias("column"))
-    asked = queries.where(same).select("vec_id", "embedding", number(columns).alias("column"), F.explode(F.sequence(F.lit(0), F.lit(rows - 1))).alias("row"))
-    found = stored.groupBy("row", "column").cogroup(asked.groupBy("row", "column")).applyInArrow(compare, RESULT)
+    stored = vectors.select("vec_id", "embedding", size, number(rows).alias("row"), F.explode(F.sequence(F.lit(0), F.lit(columns - 1))).alias("column"))
+    asked = queries.select("vec_id", "embedding", size, number(columns).alias("column"), F.explode(F.sequence(F.lit(0), F.lit(rows - 1))).alias("row"))
+    found = stored.groupBy("size", "row", "column").cogroup(asked.groupBy("size", "row", "column")).applyInArrow(compare, RESULT)
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy("score", "vec_id"))
     return found.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 

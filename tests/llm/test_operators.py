@@ -223,6 +223,13 @@ def test_training_does_not_depend_on_the_split(spark):
     assert pii.train_tagger(docs.where("doc_id < 0")) is None
 
 
+def test_rare_personal_data_still_trains_a_tagger(spark):
+    rows = [(i, f"room {i} is open" + f", write to ann{i}@mail.example" * (i % 100 == 0)) for i in range(3_000)]  # made up for the test
+    tagger = pii.train_tagger(spark.createDataFrame(rows, "doc_id long, text string"), 40)
+    text = "room 7 is open, write to bob@mail.example"
+    assert tagger and any(text[a:b].strip() == "bob@mail.example" for a, _, b in pii.tagged_spans(tagger, [text])[0])
+
+
 def test_personal_data_is_replaced():
     text = "ask ann.lee@mail.example, now"  # made up for the test
     assert pii.redacted(text, pii.pattern_spans(text)) == "ask [EMAIL], now"
@@ -232,13 +239,6 @@ def test_neighbours_equal_brute_force(spark):
     rng = np.random.default_rng(5)
     vectors = rng.standard_normal((900, 16)).astype(np.float32)
     vectors[100:130] = vectors[7]
-def test_rare_personal_data_still_trains_a_tagger(spark):
-    rows = [(i, f"room {i} is open" + f", write to ann{i}@mail.example" * (i % 100 == 0)) for i in range(3_000)]  # made up for the test
-    tagger = pii.train_tagger(spark.createDataFrame(rows, "doc_id long, text string"), 40)
-    text = "room 7 is open, write to bob@mail.example"
-    assert tagger and any(text[a:b].strip() == "bob@mail.example" for a, _, b in pii.tagged_spans(tagger, [text])[0])
-
-
     rows = [(i, v.tolist(), 1) for i, v in enumerate(vectors)]
     rows += [(900, None, 1), (901, [0.0] * 16, 1), (902, [float("nan")] * 16, 1), (903, [None] * 16, 1), (None, [1.0] * 16, 1), rows[0]]
     frame = spark.createDataFrame(rows, "vec_id long, embedding array<float>, `row` int")
@@ -250,6 +250,18 @@ def test_rare_personal_data_still_trains_a_tagger(spark):
         assert [got[q, k] for k in range(1, 11)] == np.lexsort((np.arange(900), far))[:10].tolist()
 
 
+def test_vectors_of_each_length_have_neighbours(spark):
+    rng = np.random.default_rng(9)
+    rows = [(i, rng.standard_normal(8 if i % 10 else 5).tolist()) for i in range(200)]
+    frame = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    got = {(r.query_id, r["rank"]): r.vec_id for r in neighbours.nearest(frame, frame.where("vec_id < 20"), 3).collect()}
+    want = {}
+    for q, vector in rows[:20]:
+        far = sorted((float(np.linalg.norm(np.subtract(v, vector))), i) for i, v in rows if i != q and len(v) == len(vector))
+        want |= {(q, k + 1): i for k, (_, i) in enumerate(far[:3])}
+    assert got == want
+
+
 def test_token_counts_stitch_blocks(spark, monkeypatch):
     monkeypatch.setattr(token_files, "RUN", 3)
     rng, rows, want = np.random.default_rng(1), [], set()
@@ -274,6 +286,18 @@ def test_languages_of_held_out_pages(spark, small_dir):
     assert language.identify(empty, docs.limit(0)).first().lang is None
 
 
+def test_every_language_is_told_apart(spark, monkeypatch):
+    rng = random.Random(8)
+    words = [["".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=5)) for _ in range(20)] for _ in range(70)]  # 70 made-up languages
+    line = lambda k: " ".join(rng.choices(words[k], k=60))
+    docs = spark.createDataFrame([(line(k), f"L{k}") for k in range(70) for _ in range(1 + (k < 66))], "text string, lang string")
+    pages = spark.createDataFrame([(k, f"http://h{k}.example/", f"<p>{line(k)}</p>") for k in range(70)], "page_id long, url string, html string")
+    whole = {r.page_id: tuple(r) for r in language.identify(pages, docs).collect()}
+    assert {k: r[1] for k, r in whole.items()} == {k: f"l{k}" for k in range(70)}
+    monkeypatch.setattr(language, "BLOCK", 30)
+    assert {r.page_id: tuple(r) for r in language.identify(pages, docs).collect()} == whole
+
+
 def test_busy_and_rare_hosts_get_their_value(spark):
     rows = spark.range(6_000).selectExpr("id", "if(id < 3000, 'busy', concat('h', id)) as host")
     table = rows.groupBy("host").agg(F.count("*").alias("pages"), F.min("id").alias("first"))
@@ -295,18 +319,6 @@ def test_odd_rows_each_get_a_row(spark, odd):
     for name, operator in _operators(spark).items():
         assert Counter(r[0] for r in operator(odd).select("doc_id").collect()) == want, name
 
-def test_every_language_is_told_apart(spark, monkeypatch):
-    rng = random.Random(8)
-    words = [["".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=5)) for _ in range(20)] for _ in range(70)]  # 70 made-up languages
-    line = lambda k: " ".join(rng.choices(words[k], k=60))
-    docs = spark.createDataFrame([(line(k), f"L{k}") for k in range(70) for _ in range(1 + (k < 66))], "text string, lang string")
-    pages = spark.createDataFrame([(k, f"http://h{k}.example/", f"<p>{line(k)}</p>") for k in range(70)], "page_id long, url string, html string")
-    whole = {r.page_id: tuple(r) for r in language.identify(pages, docs).collect()}
-    assert {k: r[1] for k, r in whole.items()} == {k: f"l{k}" for k in range(70)}
-    monkeypatch.setattr(language, "BLOCK", 30)
-    assert {r.page_id: tuple(r) for r in language.identify(pages, docs).collect()} == whole
-
-
 
 def test_empty_tables_give_empty_results(spark, odd):
     for name, operator in _operators(spark).items():
