@@ -9,6 +9,8 @@ on files read this way.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -22,18 +24,19 @@ LINE_END = "\r\n|\r|\n"
 
 
 def read_log(spark: SparkSession, path: str) -> DataFrame:
-    """Lines of the text files under ``path`` with 1-based line numbers per file.
+    """Lines of the text files in ``path`` and all its folders with 1-based line numbers per file.
 
     A large file is read as several splits in parallel. Each line's number is
     its position inside its split plus the lines of the file's earlier splits,
     found from one row per split, so no task numbers a whole file. The scan is
     checkpointed first so that split membership and positions stay fixed.
-    ``file_name`` is the file's folder and name, such as ``<server>/<file>``,
-    whatever other files are read with it. Lines end as in :data:`LINE_END`,
-    which is what the text source splits at unless told otherwise.
+    ``file_name`` is the file's path below the folder that ``path`` names (see
+    :func:`base_folder`), such as ``<server>/<date>/<file>``, so files with the
+    same name in different folders stay apart. Lines end as in
+    :data:`LINE_END`, which is what the text source splits at unless told otherwise.
     """
     shared_dir(spark)
-    lines = spark.read.text(path).select(
+    lines = spark.read.option("recursiveFileLookup", "true").text(path).select(
         F.col("value").cast("binary").alias("raw"),
         F.col("_metadata.file_path").alias("_path"),
         F.col("_metadata.file_block_start").alias("_start"),
@@ -48,15 +51,32 @@ def read_log(spark: SparkSession, path: str) -> DataFrame:
                             F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"))
     numbered = lines.join(offsets, ["_path", "_start", "_pid"])
     return numbered.select(
-        _file_name("_path").alias("file_name"),
+        _below(F.col("_path"), base_folder(spark, path)).alias("file_name"),
         (F.col("_before") + pos - F.col("_first") + 1).cast("long").alias("line_no"),
         "raw",
     )
 
 
-def _file_name(path: str) -> Column:
-    """The last folder and the name of a file, which tell servers with equal file names apart."""
-    return F.regexp_extract(path, "([^/]+/)?[^/]+$", 0)
+def base_folder(spark: SparkSession, path: str) -> str:
+    """The folder below which files read from ``path`` are named, as a full address.
+
+    That is ``path`` itself, cut before its first folder with a wildcard.
+    """
+    fixed = re.split(r"[*?\[{]", path, maxsplit=1)
+    base = path if len(fixed) == 1 else fixed[0][:fixed[0].rfind("/") + 1] or "."
+    jvm = spark.sparkContext._jvm
+    folder = jvm.org.apache.hadoop.fs.Path(base)
+    system = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return system.makeQualified(folder).toUri().toString().rstrip("/")
+
+
+def _below(path: Column, base: str) -> Column:
+    """A file's path below ``base``; the file's own name if ``base`` is the file."""
+    plain = F.regexp_replace(path, "^file:/+", "file:/")
+    folder = re.sub("^file:/+", "file:/", base) + "/"
+    name = F.when(plain.startswith(F.lit(folder)), F.substr(plain, F.lit(len(folder) + 1))).otherwise(
+        F.regexp_extract(plain, "[^/]+$", 0))
+    return F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))  # addresses write blanks and the like as codes
 
 
 def split_lines(data: DataFrame, name: str = "file_name") -> DataFrame:
@@ -79,8 +99,8 @@ def read_log_stream(spark: SparkSession, path: str, files_per_batch: int = 1) ->
     whole and its lines are numbered with ``posexplode``. Rotated log files
     are bounded in size, which keeps one file per task reasonable.
     """
-    files = (spark.readStream.format("text").option("wholetext", "true")
+    files = (spark.readStream.format("text").option("wholetext", "true").option("recursiveFileLookup", "true")
              .option("maxFilesPerTrigger", files_per_batch).load(path)
              .select(F.col("value").cast("binary").alias("_bytes"),
-                     _file_name("_metadata.file_path").alias("file_name")))
+                     _below(F.col("_metadata.file_path"), base_folder(spark, path)).alias("file_name")))
     return split_lines(files)

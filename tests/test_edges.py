@@ -71,7 +71,7 @@ def test_equal_file_names_of_two_servers_stay_apart(spark):
             file.write("x\n")
     both = {"edge-1/access.log", "edge-2/access.log"}
     assert {r.file_name for r in read_log(spark, f"{folder}/*").collect()} == both
-    assert {r.file_name for r in read_log(spark, f"{folder}/edge-1").collect()} == {"edge-1/access.log"}
+    assert {r.file_name for r in read_log(spark, f"{folder}/edge-1").collect()} == {"access.log"}
     query = read_log_stream(spark, f"{folder}/*").writeStream.format("memory").queryName("names").trigger(availableNow=True).start()
     query.awaitTermination()
     assert {r.file_name for r in spark.table("names").collect()} == both

@@ -29,7 +29,7 @@ def _write_logs(folder: str, copies: int) -> dict[str, list[bytes]]:
         name = f"access_{i}.log"
         with open(os.path.join(folder, name), "wb") as f:
             f.write(b"\n".join(body) + b"\n")
-        files[f"{os.path.basename(folder)}/{name}"] = body
+        files[name] = body
     return files
 
 
@@ -51,7 +51,7 @@ def test_parsed_log_files(spark: SparkSession):
     folder = tempfile.mkdtemp(prefix="logscope-logs-")
     with open(os.path.join(folder, "access.log"), "wb") as f:
         f.write(b"\n".join(LINES) + b"\n")
-    name = f"{os.path.basename(folder)}/access.log"
+    name = "access.log"
     parsed = {(r.file_name, r.line_no): r for r in parsed_lines(read_log(spark, folder)).collect()}
     assert sorted(parsed) == [(name, i) for i in range(1, 5)]
     assert parsed[(name, 2)].resource == "/café"
@@ -67,7 +67,7 @@ def test_line_endings(spark: SparkSession, end: bytes):
     for name, last in (("closed.log", end), ("open.log", b""), ("empty.log", None)):
         with open(os.path.join(folder, name), "wb") as f:
             f.write(b"" if last is None else end.join([*LINES[:2], b"", LINES[0]]) + last)
-    want = sorted((f"{os.path.basename(folder)}/{name}", i + 1, line) for name in ("closed.log", "open.log")
+    want = sorted((name, i + 1, line) for name in ("closed.log", "open.log")
                   for i, line in enumerate([*LINES[:2], b"", LINES[0]]))
     assert sorted((r.file_name, r.line_no, bytes(r.raw)) for r in read_log(spark, folder).collect()) == want
     table = f"{folder}-table"
@@ -108,3 +108,19 @@ def test_log_stream_equals_batch(spark: SparkSession):
     got = spark.read.parquet(table).select("file_name", "line_no", "record", "is_valid")
     want = parsed_lines(read_log(spark, incoming)).select("file_name", "line_no", "record", "is_valid")
     assert sorted(got.collect()) == sorted(want.collect())
+
+
+def test_servers_with_equal_dated_folders_and_names_lose_no_line(spark: SparkSession):
+    root = tempfile.mkdtemp(prefix="logscope servers-")
+    for server, line in (("edge-1", LINES[0]), ("edge-2", LINES[0]), ("edge 3", LINES[1])):
+        os.makedirs(f"{root}/{server}/2024-07-01")
+        with open(f"{root}/{server}/2024-07-01/access.log", "wb") as f:
+            f.write(line + b"\n")
+    want = [(f"{server}/2024-07-01/access.log", 1) for server in ("edge 3", "edge-1", "edge-2")]
+    names = lambda rows: sorted((r.file_name, r.line_no) for r in rows.select("file_name", "line_no").collect())
+    for path in (root, f"{root}/*", f"{root}/*/2024-07-01"):
+        assert names(parsed_lines(read_log(spark, path)).where("is_valid")) == want
+    table = f"{root}-table"
+    ingest_log_lines_stream(read_log_stream(spark, f"{root}/*/*"), table, f"{root}-ck", available_now=True).awaitTermination()
+    assert names(spark.read.parquet(table)) == want
+    assert names(read_log(spark, f"{root}/edge-1/2024-07-01/access.log")) == [("access.log", 1)]

@@ -10,7 +10,7 @@ import pytest
 from logscope.sources.requests import decoded_lines, parsed_lines
 
 # Made-up log lines in the common log format, one feature each.
-GOOD = '199.72.81.55 - - [01/Jul/1995:00:00:01 -0400] "POST /login HTTP/1.0" 401 1420'
+GOOD = 'dial-7.example.net - - [23/Mar/2021:17:45:09 -0400] "HEAD /tide/tables.txt HTTP/1.1" 206 88213'
 
 
 def _parse(spark, lines: list[bytes]):
@@ -26,8 +26,8 @@ def _one(spark, line: str):
 def test_well_formed_line(spark):
     r = _one(spark, GOOD)
     assert r.is_valid
-    assert (r.host, r.ts, r.tz_offset) == ("199.72.81.55", dt.datetime(1995, 7, 1, 0, 0, 1), "-0400")
-    assert (r.method, r.resource, r.protocol, r.status, r.bytes) == ("POST", "/login", "HTTP/1.0", 401, 1420)
+    assert (r.host, r.ts, r.tz_offset) == ("dial-7.example.net", dt.datetime(2021, 3, 23, 17, 45, 9), "-0400")
+    assert (r.method, r.resource, r.protocol, r.status, r.bytes) == ("HEAD", "/tide/tables.txt", "HTTP/1.1", 206, 88213)
     assert r.record == GOOD
 
 
@@ -142,7 +142,7 @@ def test_parse_matches_python_reading(spark, request, data):
 @pytest.mark.parametrize("line", [
     GOOD + "\r",
     GOOD + "\n",
-    GOOD.replace('"POST /login', '"POST /lo\rgin'),
+    GOOD.replace('/tide/tables', '/tide/ta\rbles'),
 ])
 def test_line_terminators(spark, line):
     # Made-up lines with stray carriage returns or newlines.
@@ -152,4 +152,4 @@ def test_line_terminators(spark, line):
         # The terminator is part of a blank-free size token that is not a number.
         assert r.bytes is None
     else:
-        assert r.resource == "/lo\rgin"
+        assert r.resource == "/tide/ta\rbles.txt"
