@@ -14,11 +14,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from logscope.functions.timecols import day_of, from_epoch_seconds
+from logscope.functions.timecols import day_of, epoch_seconds, from_epoch_seconds
 from logscope.operators import lockout as lk
 from logscope.operators.bursts import host_bursts, sequence_bursts
 from logscope.operators.intervals import interval_join
-from logscope.operators.ordering import top_k
+from logscope.operators.ordering import number_rows, top_k
+from logscope.operators.timeline import trailing_totals
 from logscope.session import shared_dir
 from logscope.sources.requests import SITE_ORDER, distinct_requests, site_requests
 from logscope.sources.tables import access_log, lockout_policies, log_lines
@@ -29,39 +30,48 @@ REQUEST_COLUMNS = ("request_id", "host", "ts", "method", "resource", "status", "
 
 def site_triggers(requests: DataFrame, order: Sequence[str] = ("request_id",), failures: int = FAILURES,
                   window: int = WINDOW, block: int = BLOCK, login_path: str = "/login",
-                  fail_status: int = 401, success_status: int = 200) -> DataFrame:
-    """Lockouts the rule starts: ``host, t, *order, until`` of each trigger."""
+                  fail_status: int = 401, success_status: int = 200, **more) -> DataFrame:
+    """Lockouts the rule starts: ``host, t, *order, until`` of each trigger. Copies of a request count once."""
     kind = lk.login_kind(F.col("resource"), F.col("status"), login_path, fail_status, success_status)
-    events = requests.withColumn("_kind", kind).where(F.col("_kind").isNotNull())
-    return lk.triggers(lk.walk(events, failures, window, block, order=order))
+    kept = [more["heard"]] if more.get("heard") else []
+    events = requests.where(kind.isNotNull()).select("host", "t", *order, kind.alias("_kind"), *kept).distinct()
+    return lk.walk(events, failures, window, block, order=order, **more)
 
 
 def site_blocked(requests: DataFrame, order: Sequence[str] = ("request_id",), **rule) -> tuple[DataFrame, DataFrame]:
-    """``(triggers, refused requests)`` of the site's rule over ``requests``."""
+    """``(triggers, refused requests)`` of the site's rule over ``requests``, which may hold copies.
+
+    Copies are removed among the logins and among the refused requests alone, never over the whole log.
+    """
     trig = site_triggers(requests, order, **rule)
-    return trig, lk.refused(requests, trig, order=order, bucket=rule.get("block", BLOCK))
+    return trig, lk.refused(requests, trig, order=order, bucket=rule.get("block", BLOCK)).distinct()
 
 
 def _requests(spark: SparkSession, data_dir: str, extra: Sequence[str] = ()) -> DataFrame:
     return distinct_requests(access_log(spark, data_dir), [*REQUEST_COLUMNS[1:], *extra])
 
 
+def delivered(spark: SparkSession, data_dir: str, columns: Sequence[str] = REQUEST_COLUMNS) -> DataFrame:
+    """The named columns of every delivered record, copies included, and ``t``."""
+    return access_log(spark, data_dir).select(*columns).withColumn("t", epoch_seconds("ts"))
+
+
 def blocked_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Requests the site's lockout would have refused."""
-    _, blocked = site_blocked(_requests(spark, data_dir))
+    _, blocked = site_blocked(delivered(spark, data_dir))
     return blocked.select(*REQUEST_COLUMNS)
 
 
-def _refused_per_trigger(requests: DataFrame, trig: DataFrame) -> DataFrame:
-    pairs = lk.refused(requests.select("host", "t", "request_id"), trig, bucket=BLOCK, how="inner")
-    return pairs.groupBy("host", "trigger_request_id").agg(F.count(F.lit(1)).alias("blocked"))
+def _refused_in(requests: DataFrame, trig: DataFrame) -> DataFrame:
+    """``host, t, request_id`` of each refused request with its trigger's columns; copies count once."""
+    return lk.refused(requests.select("host", "t", "request_id"), trig, bucket=BLOCK, how="inner").distinct()
 
 
 def lockout_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each lockout: host, triggering failure, end, and how many requests it refused."""
-    req = _requests(spark, data_dir)
+    req = delivered(spark, data_dir)
     trig = site_triggers(req)
-    counts = _refused_per_trigger(req, trig)
+    counts = _refused_in(req, trig).groupBy("host", "trigger_request_id").agg(F.count(F.lit(1)).alias("blocked"))
     iv = trig.select("host", F.col("request_id").alias("trigger_request_id"), "t", "until")
     return iv.join(counts, ["host", "trigger_request_id"], "left").select(
         "host", "trigger_request_id",
@@ -70,10 +80,30 @@ def lockout_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
         F.coalesce("blocked", F.lit(0)).cast("long").alias("blocked"))
 
 
+def lockout_detection_delay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each lockout with the moment from which it could be known, and the requests that slipped through before.
+
+    A lockout is known once the records of all failures that led to it have reached the collector. Requests
+    that it would have refused, but that came before that moment, were answered.
+    """
+    req = delivered(spark, data_dir, [*REQUEST_COLUMNS, "received_at"])
+    since = F.lit("1970-01-01").cast("timestamp_ntz")
+    trig = site_triggers(req.withColumn("_heard", F.timestamp_diff("MICROSECOND", since, F.col("received_at"))), heard="_heard")
+    trig = trig.checkpoint(eager=True)  # a few lockouts, needed with and without their requests
+    known = F.col("heard")
+    counts = (_refused_in(req, trig.drop("heard")).join(trig.select("host", F.col("request_id").alias("trigger_request_id"), "heard"),
+                                                        ["host", "trigger_request_id"])
+              .groupBy("host", "trigger_request_id").agg(
+                  F.count(F.lit(1)).alias("blocked"), F.count_if(F.col("t") * 1_000_000 < known).alias("slipped")))
+    return trig.withColumnRenamed("request_id", "trigger_request_id").join(counts, ["host", "trigger_request_id"], "left").select(
+        "trigger_request_id", "host", from_epoch_seconds("t").alias("trigger_ts"),
+        F.timestamp_add("MICROSECOND", known, since).alias("known_at"),
+        *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("blocked", "slipped")])
+
+
 def top_blocked_hosts(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """The ten hosts the site's lockout would refuse most often."""
-    req = _requests(spark, data_dir)
-    trig, blocked = site_blocked(req)
+    trig, blocked = site_blocked(delivered(spark, data_dir))
     refused = blocked.groupBy("host").agg(F.count(F.lit(1)).alias("blocked"))
     blocks = trig.groupBy("host").agg(F.count(F.lit(1)).alias("blocks"))
     per = refused.join(blocks, "host", "left").select("host", "blocked", F.coalesce("blocks", F.lit(0)).cast("long").alias("blocks"))
@@ -82,8 +112,7 @@ def top_blocked_hosts(spark: SparkSession, data_dir: str, k: int = 10) -> DataFr
 
 def lockout_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per day: lockouts begun, requests refused and hosts refused."""
-    req = _requests(spark, data_dir)
-    trig, blocked = site_blocked(req)
+    trig, blocked = site_blocked(delivered(spark, data_dir))
     begun = trig.groupBy(day_of(from_epoch_seconds("t")).alias("day")).agg(F.count(F.lit(1)).alias("blocks"))
     refused = blocked.groupBy(day_of("ts").alias("day")).agg(
         F.count(F.lit(1)).alias("blocked"), F.count_distinct("host").alias("hosts"))
@@ -98,20 +127,20 @@ def policy_lockouts(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Data
     each ``(policy, host)`` is walked with that policy's numbers. ``refused``
     holds ``policy_id, host, t, request_id`` of each request a policy refuses.
     """
-    req = _requests(spark, data_dir)
+    req = delivered(spark, data_dir, ["request_id", "host", "ts", "resource", "status"])
     pol = lockout_policies(spark, data_dir)
     kind = lk.login_kind(F.col("resource"), F.col("status"), F.col("login_path"),
                          F.col("fail_status"), F.col("success_status"))
     events = (req.join(pol, req["resource"] == pol["login_path"])
-                 .withColumn("_kind", kind).where(F.col("_kind").isNotNull()))
-    trig = lk.triggers(lk.walk(events, "failures", "window_s", "block_s", group=("policy_id", "host"),
-                               order=("request_id",)))
+                 .withColumn("_kind", kind).where(F.col("_kind").isNotNull())
+                 .select("policy_id", "host", "t", "request_id", "_kind", "failures", "window_s", "block_s").distinct())
+    trig = lk.walk(events, "failures", "window_s", "block_s", group=("policy_id", "host"))
     iv = trig.select("policy_id", "host", F.col("t").alias("trigger_t"),
                      F.col("request_id").alias("trigger_request_id"), "until")
     after = (F.col("t") > F.col("trigger_t")) | (F.col("request_id") > F.col("trigger_request_id"))
     refused = interval_join(req.select("host", "t", "request_id"), iv, ["host"], BLOCK,
                             lo="trigger_t", hi="until", extra=after)
-    return pol, trig, refused.select("policy_id", "host", "t", "request_id")
+    return pol, trig, refused.select("policy_id", "host", "t", "request_id").distinct()
 
 
 def lockout_policy_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -231,34 +260,61 @@ def blocked_requests_rolling_global(spark: SparkSession, data_dir: str) -> DataF
         "request_id", "host", "ts", "method", "resource", "protocol", "status", "bytes")
 
 
+def _named(order: Sequence[str]) -> list:
+    """A trigger's time and order columns, under names of their own."""
+    return [F.col(c).alias(f"trigger_{c}") for c in ("t", *order)]
+
+
+def blocked_by_trigger_of(requests: DataFrame, order: Sequence[str] = ("request_id",)) -> DataFrame:
+    """Each 401 burst's ``trigger_t`` and ``trigger_<order>`` with every request of its host in the next five minutes."""
+    bursts = host_bursts(_failed(requests), FAILURES, WINDOW)
+    iv = bursts.select("host", *_named(order), (F.col("t") + 1).alias("lo"), (F.col("t") + BLOCK).alias("hi"))
+    return interval_join(requests, iv, ["host"], BLOCK).drop("lo", "hi")
+
+
 def blocked_by_trigger(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per 401 burst, every request of that host in the next five minutes."""
-    req = _requests(spark, data_dir)
-    bursts = host_bursts(_failed(req), FAILURES, WINDOW)
-    iv = bursts.select("host", F.col("request_id").alias("trigger_request_id"),
-                       F.col("ts").alias("trigger_ts"), (F.col("t") + 1).alias("lo"),
-                       (F.col("t") + BLOCK).alias("hi"))
-    pairs = interval_join(req, iv, ["host"], BLOCK)
-    return pairs.select("trigger_request_id", "trigger_ts", "request_id", "host", "ts", "resource", "status")
+    return blocked_by_trigger_of(_requests(spark, data_dir)).select(
+        "trigger_request_id", from_epoch_seconds("trigger_t").alias("trigger_ts"), "request_id", "host", "ts", "resource", "status")
+
+
+RUN = 4_096  # consecutive requests that meet the triggers around them in one group
+
+
+def trigger_context_of(requests: DataFrame, order: Sequence[str] = ("request_id",), before: int = WINDOW,
+                       after: int = BLOCK) -> DataFrame:
+    """Each 401 burst's ``trigger_t`` and ``trigger_<order>`` with the site's traffic around it, numbered per ``side``.
+
+    The requests near any trigger are numbered once, in order. A side of a trigger is then a range of
+    these numbers, whose ends follow from counts per second, and a request's place in it is a difference.
+    Requests meet triggers in runs of equal length, so a second with very much traffic isn't one key.
+    """
+    trig = host_bursts(_failed(requests), FAILURES, WINDOW).select(*_named(order)).checkpoint(eager=True)
+    seconds = trig.select("trigger_t").distinct()
+    slices = seconds.select(F.explode(F.sequence(F.floor((F.col("trigger_t") - before) / WINDOW),
+                                                 F.floor((F.col("trigger_t") + after) / WINDOW))).alias("_near")).distinct()
+    near = requests.join(slices, F.floor(F.col("t") / WINDOW) == F.col("_near"), "left_semi")
+    near = number_rows(near, ["t", *order], "_g")
+
+    per = near.groupBy("t").agg(F.min("_g").alias("_first"), F.count(F.lit(1)).alias("hits"))
+    ends = seconds.select((F.col("trigger_t") + after).alias("t"), F.lit(None).cast("long").alias("_first"), F.lit(0).cast("long").alias("hits"))
+    per = per.unionByName(ends).groupBy("t").agg(F.min("_first").alias("_first"), F.sum("hits").alias("hits"))
+    back = trailing_totals(per, before + 1, ["hits"], suffix="_before").select("t", "_first", "hits", "hits_before")
+    ahead = trailing_totals(per, after + 1, ["hits"], suffix="_after").select((F.col("t") - after).alias("t"), "hits_after")
+    at = seconds.join(back.join(ahead, "t"), F.col("trigger_t") == F.col("t")).drop("t")
+    last = F.col("_first") + F.col("hits") - 1
+    side = lambda name, lo, hi: F.struct(F.lit(name).alias("side"), lo.alias("lo"), hi.alias("hi"))
+    sides = trig.join(at, "trigger_t").select(*trig.columns, F.inline(F.array(
+        side("before", last - F.col("hits_before") + 1, last),
+        side("after", F.col("_first"), F.col("_first") + F.col("hits_after") - 1))))
+    pairs = interval_join(near, sides, [], RUN, t="_g")
+    return pairs.withColumn("n", F.col("_g") - F.col("lo") + 1).drop("_g", "lo", "hi")
 
 
 def trigger_context(spark: SparkSession, data_dir: str, before: int = WINDOW, after: int = BLOCK) -> DataFrame:
     """Site-wide traffic 20 s before and 5 min after each 401 burst, numbered per side."""
-    req = _requests(spark, data_dir)
-    bursts = host_bursts(_failed(req), FAILURES, WINDOW)
-    trig = bursts.select(F.col("request_id").alias("trigger_request_id"), F.col("t").alias("trigger_t"))
-    sides = trig.select(
-        "trigger_request_id",
-        F.explode(F.array(
-            F.struct(F.lit("before").alias("side"), (F.col("trigger_t") - before).alias("lo"),
-                     F.col("trigger_t").alias("hi")),
-            F.struct(F.lit("after").alias("side"), F.col("trigger_t").alias("lo"),
-                     (F.col("trigger_t") + after).alias("hi")),
-        )).alias("iv")).select("trigger_request_id", "iv.*")
-    pairs = interval_join(req.select("request_id", "host", "ts", "resource", "status", "t"), sides, [], before)  # short slices: a slice's traffic is one key
-    w = Window.partitionBy("trigger_request_id", "side").orderBy("t", "request_id")
-    return pairs.select("trigger_request_id", "side", F.row_number().over(w).cast("long").alias("n"),
-                        "request_id", "host", "ts", "resource", "status")
+    return trigger_context_of(_requests(spark, data_dir), before=before, after=after).select(
+        "trigger_request_id", "side", "n", "request_id", "host", "ts", "resource", "status")
 
 
 # Reference SQL (DuckDB dialect, tables as views) for the rolling lockout forms.

@@ -57,22 +57,30 @@ def top_resources_all(spark: SparkSession, data_dir: str) -> DataFrame:
     return ranked.select("rank", "resource", "total_bytes")
 
 
+def resource_hits_of(requests: DataFrame, k: int = 10) -> DataFrame:
+    """``rank, resource, hits``: the ``k`` resources with most replies that carried a size."""
+    hits = requests.groupBy("resource").agg(F.count("bytes").alias("hits"))
+    return top_k(hits, [F.desc("hits"), "resource"], k)
+
+
 def resource_hits(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """The ten resources with the most replies that carried a size."""
-    req = distinct_requests(access_log(spark, data_dir), ["resource", "bytes"], with_t=False)
-    hits = req.groupBy("resource").agg(F.count("bytes").alias("hits"))
-    return top_k(hits, [F.desc("hits"), "resource"], k)
+    return resource_hits_of(distinct_requests(access_log(spark, data_dir), ["resource", "bytes"], with_t=False), k)
 
 
 def hourly_totals(requests: DataFrame) -> DataFrame:
     return requests.groupBy(hour_start("t").alias("hour_start"))
 
 
+def hourly_bandwidth_of(requests: DataFrame, k: int = 10) -> DataFrame:
+    """``rank, hour_start, total_bytes``: the ``k`` clock hours with most bytes sent, ties to the earlier hour."""
+    hours = hourly_totals(requests).agg(sum_bytes().alias("total_bytes"))
+    return top_k(hours, [F.desc("total_bytes"), "hour_start"], k)
+
+
 def hourly_bandwidth(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """The ten clock hours with the most bytes sent, ties to the earlier hour."""
-    req = distinct_requests(access_log(spark, data_dir), ["bytes"])
-    hours = hourly_totals(req).agg(sum_bytes().alias("total_bytes"))
-    return top_k(hours, [F.desc("total_bytes"), "hour_start"], k)
+    return hourly_bandwidth_of(distinct_requests(access_log(spark, data_dir), ["bytes"]), k)
 
 
 def hourly_hits(spark: SparkSession, data_dir: str) -> DataFrame:

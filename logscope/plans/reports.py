@@ -12,14 +12,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logscope.functions.text import render_log_line
-from logscope.functions.timecols import day_of, log_time_label
+from logscope.functions.timecols import day_of, epoch_seconds, log_time_label
+from logscope.operators import lockout as lk
 from logscope.operators.ordering import number_rows
 from logscope.plans import lockout as lockout_jobs
 from logscope.plans import rankings, traffic
 from logscope.session import scratch_path
-from logscope.sources.requests import distinct_requests, parsed_lines
-from logscope.sources.sinks import read_table_or_none, write_table, write_text_lines
-from logscope.sources.tables import access_log, log_lines
+from logscope.sources.requests import parsed_lines, text_requests
+from logscope.sources.sinks import read_table, read_table_or_none, write_table, write_text_lines
+from logscope.sources.tables import log_lines
 
 REPORT_OFFSET = "-0400"
 
@@ -61,24 +62,21 @@ def hours_report(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     return _write_short(spark, hours_lines(traffic.busiest_windows(spark, data_dir)), "hours.txt", out_dir)
 
 
-def blocked_lines(blocked: DataFrame) -> DataFrame:
-    """Log-format ``line`` for structured blocked requests."""
+def blocked_lines(blocked: DataFrame, *more: str) -> DataFrame:
+    """Log-format ``line`` for structured blocked requests, with ``request_id``, ``ts`` and the named columns."""
     return blocked.select(
-        "request_id", "ts",
+        "request_id", "ts", *more,
         render_log_line(F.col("host"), F.col("ts"), F.col("tz_offset"), F.col("method"), F.col("resource"),
                         F.col("protocol"), F.col("status"), F.col("bytes")).alias("line"))
 
 
-def _blocked_structured(spark: SparkSession, data_dir: str) -> DataFrame:
-    req = distinct_requests(access_log(spark, data_dir),
-                            ["host", "ts", "tz_offset", "method", "resource", "protocol", "status", "bytes"])
-    _, blocked = lockout_jobs.site_blocked(req)
-    return blocked
+LINE_COLUMNS = ("request_id", "host", "ts", "tz_offset", "method", "resource", "protocol", "status", "bytes")
 
 
 def blocked_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The blocked-request log in time order, written as ``blocked.txt``."""
-    lines = number_rows(blocked_lines(_blocked_structured(spark, data_dir)), ["ts", "request_id"], "line_no")
+    _, blocked = lockout_jobs.site_blocked(lockout_jobs.delivered(spark, data_dir, LINE_COLUMNS))
+    lines = number_rows(blocked_lines(blocked), ["ts", "request_id"], "line_no")
     path = f"{out_dir or scratch_path(spark, 'reports')}/blocked.txt"
     write_text_lines(lines, path, ["line_no"])
     return lines.select("line_no", "request_id", "line")
@@ -87,57 +85,35 @@ def blocked_report(spark: SparkSession, data_dir: str, out_dir: str | None = Non
 def blocked_log_daily_append(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
     """Append each day's refused requests to the blocked log, one day per run.
 
-    A run for day ``d`` walks only that day's requests, starting from the
-    lockout state the previous run saved (an open block and the remembered
-    failures, stored as replayable login rows). It then replaces the log and
-    state partitions of day ``d``, so rerunning a day, or resuming after a
-    failed run, leaves each line exactly once. Line numbers continue from the
-    lines of earlier days. The loop runs once per calendar day.
+    The requests are first written by day, and a run for day ``d`` reads that day alone, with the logins
+    of the seconds before it and the lockouts that earlier runs saw reach into it. It replaces the log
+    and lockout partitions of day ``d``, so rerunning a day, or resuming after a failed run, leaves each
+    line exactly once. Line numbers continue from the lines of earlier days. The loop runs once per
+    calendar day.
     """
-    from logscope.functions.timecols import epoch_seconds
-    from logscope.operators import lockout as lk
-
     out_path = out_path or scratch_path(spark, "blocked_log")
-    log_path, state_path = f"{out_path}/log", f"{out_path}/state"
-    req = (distinct_requests(access_log(spark, data_dir),
-                             ["host", "ts", "tz_offset", "method", "resource", "protocol", "status", "bytes"])
-           .withColumn("day", day_of("ts")))
-    days = [r[0] for r in req.select("day").distinct().orderBy("day").collect()]
-    kind = lk.login_kind(F.col("resource"), F.col("status"))
-    prev_day = None
-    written = 0
-    for d in days:
-        today = req.where(F.col("day") == F.lit(d))
-        events = today.withColumn("_kind", kind).where(F.col("_kind").isNotNull()).select(
-            "host", "t", "request_id", "_kind")
-        carried = spark.read.parquet(f"{state_path}/day={prev_day}") if prev_day is not None else None
-        if carried is not None:
-            events = events.unionByName(carried.select("host", "t", "request_id", "_kind"))
-        # The walk output is small (lockouts and open state); pin it for its two uses.
-        walked = lk.walk(events, lockout_jobs.FAILURES, lockout_jobs.WINDOW, lockout_jobs.BLOCK,
-                         episodes=False, emit_state=True).checkpoint(eager=True)
-        trig = walked.where(F.col("_event").isin(lk.TRIGGER, lk.STATE_BLOCK)).select(
-            "host", "t", "request_id", "until")
-        if carried is not None:
-            # A block carried over midnight still refuses requests when the host is locked out again later.
-            trig = trig.unionByName(carried.where(F.col("_kind") == lk.CARRIED_BLOCK).select(
-                "host", "t", "request_id", (F.col("t") + lockout_jobs.BLOCK).alias("until")))
-        trig = trig.distinct()
-        blocked = lk.refused(today, trig, bucket=lockout_jobs.BLOCK)
+    log_path, lockouts_path, requests_path = f"{out_path}/log", f"{out_path}/lockouts", scratch_path(spark, "requests_by_day")
+    by_day = lockout_jobs.delivered(spark, data_dir, LINE_COLUMNS).withColumn("day", day_of("ts"))
+    write_table(by_day, requests_path, ["day"])
+    by_day = read_table(requests_path, by_day)
+    block, window = lockout_jobs.BLOCK, lockout_jobs.WINDOW
+    written, earlier = 0, None
+    for day, midnight in by_day.select("day", epoch_seconds(F.col("day").cast("timestamp_ntz"))).distinct().orderBy("day").collect():
+        today = by_day.where(F.col("day") == F.lit(day))
+        near = by_day.where(F.col("day").between(F.date_sub(F.lit(day), 1), F.lit(day)) & (F.col("t") > midnight - window))
+        # A lockout from before midnight may still refuse requests, and failures up to its end don't count.
+        open_ones = None if earlier is None else read_table(lockouts_path, earlier).where(
+            F.col("day").between(F.date_sub(F.lit(day), 1 + block // 86_400), F.date_sub(F.lit(day), 1))
+            & (F.col("until") > midnight - window)).drop("day")
+        trig = lockout_jobs.site_triggers(near, begun=open_ones).where(F.col("t") >= midnight)
+        earlier = trig.withColumn("day", F.lit(day))
+        # Each day has its own folders, so a rerun in which nothing is refused any more empties them.
+        write_table(trig, f"{lockouts_path}/day={day}")
+        trig = read_table(f"{lockouts_path}/day={day}", trig)
+        blocked = lk.refused(today, trig if open_ones is None else trig.unionByName(open_ones), bucket=block).distinct()
         lines = number_rows(blocked_lines(blocked), ["ts", "request_id"], "line_no", start=written + 1)
-        # Each day has its own folder, so a rerun in which nothing is refused any more empties it.
-        write_table(lines.select("line_no", "request_id", "line"), f"{log_path}/day={d}")
-        written += spark.read.parquet(f"{log_path}/day={d}").count()
-        next_day = epoch_seconds(F.date_add(F.lit(d), 1).cast("timestamp_ntz"))
-        still_open = (((F.col("_event") == lk.STATE_BLOCK) & (F.col("until") >= next_day))
-                      | ((F.col("_event") == lk.STATE_FAILURE)
-                         & (F.col("t") > next_day - lockout_jobs.WINDOW)))
-        new_state = walked.where(still_open).select(
-            "host", "t", "request_id",
-            F.when(F.col("_event") == lk.STATE_BLOCK, F.lit(lk.CARRIED_BLOCK)).otherwise(F.lit(lk.FAILED))
-             .alias("_kind"))
-        write_table(new_state, f"{state_path}/day={d}")
-        prev_day = d
+        write_table(lines.select("line_no", "request_id", "line"), f"{log_path}/day={day}")
+        written += spark.read.parquet(f"{log_path}/day={day}").count()
     log = read_table_or_none(spark, log_path)
     if log is None:
         return spark.createDataFrame([], "line_no BIGINT, request_id BIGINT, line STRING")
@@ -158,8 +134,6 @@ def write_reports_of(lines: DataFrame, out_dir: str | None = None) -> DataFrame:
     Requests within a second are ordered by ``file_name`` then ``line_no``.
     Returns ``report, line_no, line`` read back from the written files.
     """
-    from logscope.functions.timecols import epoch_seconds
-
     spark = lines.sparkSession
     out_dir = out_dir or scratch_path(spark, "reports")
     parsed_path = f"{out_dir}/_requests"
@@ -184,6 +158,53 @@ def write_reports_of(lines: DataFrame, out_dir: str | None = None) -> DataFrame:
     return out.select("report", "line_no", "line")
 
 
+def write_extra_reports(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The further reports of the delivered log lines; see :func:`write_extra_reports_of`."""
+    return write_extra_reports_of(log_lines(spark, data_dir), out_dir)
+
+
+def write_extra_reports_of(lines: DataFrame, out_dir: str | None = None) -> DataFrame:
+    """Parse raw lines once and write six further reports, each as a text file without a header.
+
+    Four hold ten lines at most: bytes by clock hour and by trailing hour, resources by replies with a
+    size, and the requests with most such replies in the hour up to them. ``blocked_by_trigger`` lists what
+    a host sent in the five minutes after each of its bursts of 401 replies, and ``trigger_context`` what
+    all hosts sent around it. Returns ``report, line_no, line``.
+    """
+    spark = lines.sparkSession
+    out_dir = out_dir or scratch_path(spark, "extra_reports")
+    parsed = text_requests(lines)
+    write_table(parsed, f"{out_dir}/_requests")
+    req, order = read_table(f"{out_dir}/_requests", parsed), ("file_name", "line_no")
+
+    def ranked(top: DataFrame, key: str, value: str) -> DataFrame:
+        name = F.col(key) if key == "resource" else F.concat(log_time_label(key), F.lit(" " + REPORT_OFFSET))
+        return top.select(F.col("rank").cast("long").alias("line_no"), F.concat_ws(",", name, F.col(value).cast("string")).alias("line"))
+
+    def records(pairs: DataFrame, first: list[str]) -> DataFrame:
+        keys = [*first, "t", *order]
+        return number_rows(pairs.select(*keys, F.col("record").alias("line")), keys, "_n").select(F.col("_n").alias("line_no"), "line")
+
+    trigger = [f"trigger_{c}" for c in ("t", *order)]
+    context = lockout_jobs.trigger_context_of(req, order).withColumn("later", F.col("side") == "after")
+    reports = {
+        "hourly_bandwidth": ranked(rankings.hourly_bandwidth_of(req), "hour_start", "total_bytes"),
+        "rolling_bandwidth": ranked(traffic.top_trailing_of(req, "total_bytes", "total_bytes"), "window_end", "total_bytes"),
+        "resource_hits": ranked(rankings.resource_hits_of(req), "resource", "hits"),
+        "busiest_sized_windows_per_row": ranked(traffic.top_trailing_rows_of(req, "sized", order=order), "window_end", "hits"),
+        "blocked_by_trigger": records(lockout_jobs.blocked_by_trigger_of(req, order), trigger),
+        "trigger_context": records(context, [*trigger, "later"]),
+    }
+    out = None
+    for name, report in reports.items():
+        short = name not in ("blocked_by_trigger", "trigger_context")
+        report = report.checkpoint(eager=True) if short else report  # the others were stored when they were numbered
+        write_text_lines(report, f"{out_dir}/{name}.txt", ["line_no"], single_file=short)
+        report = report.select(F.lit(name).alias("report"), "line_no", "line")
+        out = report if out is None else out.unionByName(report)
+    return out
+
+
 def read_report(spark: SparkSession, path: str, short: bool = False) -> DataFrame:
     """A written text report as ``line_no, line``, numbered in file order.
 

@@ -8,6 +8,8 @@ one task.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,6 +28,8 @@ from logscope.sources.requests import distinct_requests, text_requests
 from logscope.sources.tables import access_log, log_lines
 
 HOUR = 3600
+
+
 def bytes_or_zero() -> F.Column:
     """Reply size with a missing size counted as 0."""
     return F.coalesce(F.col("bytes"), F.lit(0))
@@ -100,12 +104,17 @@ def trailing_hits_per_second(spark: SparkSession, data_dir: str) -> DataFrame:
                            F.col("hits_win").alias("hits"), F.col("total_bytes_win").alias("total_bytes"))
 
 
-def _top_trailing(spark: SparkSession, data_dir: str, measure: str, out: str, k: int) -> DataFrame:
-    trailing = trailing_totals(_seconds(spark, data_dir), HOUR, [measure])
+def top_trailing_of(requests: DataFrame, measure: str, out: str, k: int = 10) -> DataFrame:
+    """``rank, window_end`` and ``out``: the ``k`` trailing hours with the most of a :func:`second_totals` measure."""
+    trailing = trailing_totals(second_totals(requests), HOUR, [measure])
     ranked = top_k(trailing.select("t", F.col(f"{measure}_win").alias(out)), [F.desc(out), "t"], k)
     return ranked.select("rank", from_epoch_seconds("t").alias("window_end"), out)
 
 
+def _top_trailing(spark: SparkSession, data_dir: str, measure: str, out: str, k: int) -> DataFrame:
+    return top_trailing_of(distinct_requests(access_log(spark, data_dir), ["bytes"]), measure, out, k)
+
+
 def busiest_trailing_windows(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """The ten busiest trailing hours ending on a second that holds a request."""
     return _top_trailing(spark, data_dir, "hits", "hits", k)
@@ -121,15 +130,19 @@ def busiest_sized_windows(spark: SparkSession, data_dir: str, k: int = 10) -> Da
     return _top_trailing(spark, data_dir, "sized", "hits", k)
 
 
-def _top_trailing_rows(spark: SparkSession, data_dir: str, measure: str, k: int) -> DataFrame:
-    req = distinct_requests(access_log(spark, data_dir), ["bytes"])
-    trailing = trailing_totals(second_totals(req), HOUR, [measure])
+def top_trailing_rows_of(requests: DataFrame, measure: str, k: int = 10, order: Sequence[str] = ("request_id",)) -> DataFrame:
+    """``rank, *order, window_end, hits``: the ``k`` requests with the most in the hour up to and including them."""
+    trailing = trailing_totals(second_totals(requests), HOUR, [measure])
     flag = F.lit(1) if measure == "hits" else F.col("bytes").isNotNull().cast("int")
-    rows = req.select("t", "request_id", "ts", flag.alias("_flag"))
-    best = top_rows_in_trailing_windows(rows, trailing, k, flag="_flag", order="request_id",
+    rows = requests.select("t", F.struct(*order).alias("_order"), "ts", flag.alias("_flag"))
+    best = top_rows_in_trailing_windows(rows, trailing, k, flag="_flag", order="_order",
                                         value=f"{measure}_win", second_total=measure)
-    return top_k(best.select("t", "request_id", F.col("ts").alias("window_end"), "hits"),
-                 [F.desc("hits"), "t", "request_id"], k).select("rank", "request_id", "window_end", "hits")
+    return top_k(best.select("t", "_order", F.col("ts").alias("window_end"), "hits"),
+                 [F.desc("hits"), "t", "_order"], k).select("rank", "_order.*", "window_end", "hits")
+
+
+def _top_trailing_rows(spark: SparkSession, data_dir: str, measure: str, k: int) -> DataFrame:
+    return top_trailing_rows_of(distinct_requests(access_log(spark, data_dir), ["bytes"]), measure, k)
 
 
 def busiest_trailing_windows_per_row(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:

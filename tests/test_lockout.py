@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import random
 from collections import deque
 
 import pytest
 from pyspark.sql import functions as F
 
 from logscope.functions.timecols import from_epoch_seconds
+from logscope.operators import lockout as lk
 from logscope.plans.lockout import rolling_blocked, site_blocked
 from logscope.sources.requests import distinct_requests
 from logscope.sources.tables import access_log
@@ -103,9 +105,7 @@ def test_site_rule_matches_python_walk(spark, request, data, rule):
     assert got == want
 
 
-def test_walk_splits_hosts_into_episodes(spark):
-    # Two bursts of one host far apart in time are walked as separate groups
-    # and still give the same answer as one walk.
+def test_bursts_far_apart(spark):
     text = "F0 F1 F2 G5 F1000 F1001 F1002 G1003"
     _, blocked = site_blocked(_frame(spark, text))
     assert _labels(blocked) == ["G1003", "G5"]
@@ -118,8 +118,7 @@ def test_ties_within_a_second_follow_the_order_key(spark):
     assert _labels(blocked) == []
 
 
-def test_walk_streams_long_groups_in_small_batches(spark, small_dir):
-    # Tiny Arrow batches make every episode span many batches; the state must carry over.
+def test_walk_in_small_batches(spark, small_dir):
     old = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
     spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "2")
     try:
@@ -131,3 +130,29 @@ def test_walk_streams_long_groups_in_small_batches(spark, small_dir):
             assert got == walk_python(rows, failures, window, block)
     finally:
         spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", old)
+
+
+@pytest.mark.parametrize("rule", [(3, 20, 300), (2, 45, 7), (1, 5, 90), (4, 100, 2_000)])
+def test_a_host_that_fails_for_days_is_walked_in_slices(spark, monkeypatch, rule):
+    failures, window, block = rule
+    monkeypatch.setattr(lk, "SLICE_SECONDS", 60)
+    rng, rows, t = random.Random(failures), [], 0
+    for i in range(6_000):  # made-up logins without a quiet moment, most of them failures
+        t += rng.choice([0, 1, 2, 3, 9, 14])
+        rows.append({"request_id": rng.randrange(10**6) * 10_000 + i, "host": "busy" if rng.random() < 0.9 else "other", "t": t,
+                     "resource": "/login", "status": 200 if rng.random() < 0.08 else 401})
+    req = spark.createDataFrame([tuple(r.values()) for r in rows], "request_id long, host string, t long, resource string, status int")
+    held = []
+    step = lk._in_arrow
+    monkeypatch.setattr(lk, "_in_arrow", lambda df, what, *a, **k: held.append(df) or step(df, what, *a, **k))
+    _, blocked = site_blocked(req, failures=failures, window=window, block=block)
+    assert {r.request_id for r in blocked.select("request_id").collect()} == walk_python(rows, failures, window, block)
+    # No group holds more than a slice and the window before it.
+    longest = held[0].select(F.max(F.array_max("logins.t") - F.array_min("logins.t"))).first()[0]
+    assert longest < max(60, window) + window
+
+
+def test_the_log_is_read_twice(spark, small_dir):
+    from logscope.plans.lockout import blocked_requests
+    plan = blocked_requests(spark, small_dir)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("parquet") == 1  # the other scan, of logins alone, ended in a checkpoint

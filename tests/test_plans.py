@@ -33,9 +33,9 @@ def test_no_pairwise_joins(spark, small_dir, job):
 @pytest.mark.parametrize("job", JOBS, ids=[j.__name__ for j in JOBS])
 def test_python_only_in_the_walk(spark, small_dir, job):
     plan = _plan(job(spark, small_dir))
-    python_ops = re.findall(r"(FlatMapGroupsInPandas|ArrowEvalPython|BatchEvalPython|MapInPandas)", plan)
+    python_ops = re.findall(r"(FlatMapGroupsInPandas|ArrowEvalPython|BatchEvalPython|MapInPandas|MapInArrow)", plan)
     if job in (lockout.blocked_requests, lockout.lockout_policy_sweep):
-        assert set(python_ops) == {"FlatMapGroupsInPandas"}
+        assert set(python_ops) == {"MapInArrow"}
     else:
         assert python_ops == []
 
