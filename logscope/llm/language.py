@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logscope.llm.grams import byte_grams, text_scores
-from logscope.llm.texts import slices, text_buffer
+from logscope.llm.texts import look_up, slices, text_buffer
 from logscope.session import shared_dir
 from logscope.sources.tables import table_path
 
@@ -96,20 +96,6 @@ def _smoothed(above: Column) -> Column:
     return F.zip_with("n", above, lambda n, a: (n + BORROWED * a) / (F.col("pages") + BORROWED))
 
 
-def _look_up(rows: DataFrame, table: DataFrame, key: str, value: str, row_id: str, total: int) -> DataFrame:
-    """Add ``value`` from ``table``, which has one row for each ``key`` and its number of ``pages``.
-
-    Keys with over a thousandth of the ``total`` pages are fewer than 1,000 and get broadcast. Their rows
-    are then dealt over all tasks by ``row_id``, so the pages of a busy host don't meet in one.
-    """
-    busy = F.col("pages") * 1000 > total
-    often = table.where(busy).select(key, F.col(value).alias("often"))
-    seldom = table.where(~busy).select(key, F.lit(0).alias("part"), value)
-    part = F.when(F.col("often").isNull(), 0).otherwise(1 + F.pmod(F.xxhash64(row_id), F.lit(1000)).cast("int"))
-    return (rows.join(F.broadcast(often), key, "left").withColumn("part", part).join(seldom, [key, "part"], "left")
-            .withColumn(value, F.coalesce("often", value)).drop("often", "part"))
-
-
 def identify(pages: DataFrame, docs: DataFrame) -> DataFrame:
     """``page_id``, ``lang`` and its ``probability``, with ``text_lang``, the answer of the text alone.
 
@@ -143,7 +129,7 @@ def identify(pages: DataFrame, docs: DataFrame) -> DataFrame:
     guesses = dict(scored.groupBy("guess").count().collect())
     every = np.array([(guesses.get(k, 0) + 1) / (total + many) for k in range(many)])
     site = _counts(scored, ["site"], many).withColumn("site_share", _smoothed(F.array(*map(F.lit, every.tolist()))))
-    host = (_look_up(_counts(scored, ["host", "site"], many), site, "site", "site_share", "host", total)
+    host = (look_up(_counts(scored, ["host", "site"], many), site, "site", "site_share", "host", total)
             .withColumn("host_share", _smoothed(F.col("site_share"))))
 
     def trust(column: str) -> DataFrame:
@@ -154,9 +140,9 @@ def identify(pages: DataFrame, docs: DataFrame) -> DataFrame:
         known = F.when(F.col(column) != "", ratio).otherwise(F.array(*[F.lit(0.0)] * many))
         return _counts(scored, [column], many).withColumn(f"{column}_trust", known)
 
-    joined = _look_up(scored, host, "host", "host_share", "page_id", total)
+    joined = look_up(scored, host, "host", "host_share", "page_id", total)
     for column in ("declared", "suffix"):
-        joined = _look_up(joined, trust(column), column, f"{column}_trust", "page_id", total)
+        joined = look_up(joined, trust(column), column, f"{column}_trust", "page_id", total)
     logs = F.transform(F.arrays_zip("evidence", "host_share", "declared_trust", "suffix_trust"),
                        lambda x: x["evidence"] + F.log(x["host_share"]) + x["declared_trust"] + x["suffix_trust"])
     weights = F.transform("logs", lambda x: F.exp(x - F.array_max("logs")))

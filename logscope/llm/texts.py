@@ -52,6 +52,20 @@ def carried_schema(docs: DataFrame) -> str:
     return f", {CARRIED} {docs.schema[CARRIED].dataType.simpleString()}" if CARRIED in docs.columns else ""
 
 
+def look_up(rows: DataFrame, table: DataFrame, key: str, value: str, row_id: str, total: int) -> DataFrame:
+    """Add ``value`` from ``table``, which has one row for each ``key`` and its number of ``pages``.
+
+    Keys with over a thousandth of the ``total`` pages are fewer than 1,000 and get broadcast. Their rows
+    are then dealt over all tasks by ``row_id``, so the pages of a busy host don't meet in one.
+    """
+    busy = F.col("pages") * 1000 > total
+    often = table.where(busy).select(key, F.col(value).alias("often"))
+    seldom = table.where(~busy).select(key, F.lit(0).alias("part"), value)
+    part = F.when(F.col("often").isNull(), 0).otherwise(1 + F.pmod(F.xxhash64(row_id), F.lit(1000)).cast("int"))
+    return (rows.join(F.broadcast(often), key, "left").withColumn("part", part).join(seldom, [key, "part"], "left")
+            .withColumn(value, F.coalesce("often", value)).drop("often", "part"))
+
+
 def text_bytes(docs: DataFrame) -> int:
     """Bytes of all texts, from which operators derive how many groups to form."""
     return docs.agg(F.sum(F.octet_length("text").cast("long"))).first()[0] or 0
@@ -86,9 +100,12 @@ def slices(batch: pa.RecordBatch | pa.Table, limit: int = 2 << 20) -> Iterator[p
         at = end
 
 
-def word_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Start and end of each word, and the number of words before each text (one more than texts)."""
-    inside = ~SPACE[data]
+def word_spans(data: np.ndarray, offsets: np.ndarray, apart: np.ndarray = SPACE) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Start and end of each word, and the number of words before each text (one more than texts).
+
+    ``apart`` tells for each byte whether it separates words.
+    """
+    inside = ~apart[data]
     begin, last = inside.copy(), inside.copy()
     begin[1:] &= ~inside[:-1]
     last[:-1] &= ~inside[1:]

@@ -301,7 +301,7 @@ def test_every_language_is_told_apart(spark, monkeypatch):
 def test_busy_and_rare_hosts_get_their_value(spark):
     rows = spark.range(6_000).selectExpr("id", "if(id < 3000, 'busy', concat('h', id)) as host")
     table = rows.groupBy("host").agg(F.count("*").alias("pages"), F.min("id").alias("first"))
-    got = language._look_up(rows, table, "host", "first", "id", 6_000)
+    got = texts.look_up(rows, table, "host", "first", "id", 6_000)
     assert {r["id"]: r["first"] for r in got.collect()} == {i: 0 if i < 3_000 else i for i in range(6_000)}
     assert got.count() == 6_000
 
