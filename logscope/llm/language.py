@@ -29,7 +29,36 @@ DEPENDENT = 0.2  # neighbouring runs of bytes overlap, so each counts as this mu
 BORROWED = 20.0  # pages that a host or site borrows from the level above
 MISLED = 1.0  # pages added to each count of declared languages and suffixes
 
-_SKIP = re.compile(rb"<(script|style|nav|footer)\b.*?</\1\s*>|<!--.*?-->|<[^>]*>", re.IGNORECASE | re.DOTALL)
+# Elements that are left out with all they hold: they aren't text, or are alike on all pages of a site.
+_LEFT_OUT = re.compile(rb"<(script|style|nav|footer)\b", re.IGNORECASE)
+_ENDS = {b"<": re.compile(rb">"), b"<!--": re.compile(rb"-->")} | {
+    name: re.compile(rb"</" + name + rb"\s*>", re.IGNORECASE) for name in (b"script", b"style", b"nav", b"footer")}
+
+
+def visible(page: bytes) -> bytes:
+    """A page's text, with a blank for each tag, comment and element that is left out.
+
+    What never ends leaves out its tag alone. The next end of each kind is remembered until it is passed, so
+    the page is read once for each kind, however many tags are left open.
+    """
+    ends: dict[bytes, tuple[int, int]] = {}
+
+    def end(kind: bytes, at: int) -> int:
+        if kind not in ends or ends[kind][0] < at:
+            found = _ENDS[kind].search(page, at)
+            ends[kind] = found.span() if found else (len(page) + 1, 0)
+        return ends[kind][1]
+
+    out, at = [], 0
+    while (tag := page.find(b"<", at)) >= 0:
+        element = _LEFT_OUT.match(page, tag)
+        close = end(element[1].lower(), element.end()) if element else end(b"<!--", tag + 4) if page.startswith(b"<!--", tag) else 0
+        close = close or end(b"<", tag)
+        if not close:
+            break
+        out += [page[at:tag], b" "]
+        at = close
+    return b"".join([*out, page[at:]])
 
 
 def gram_counts(docs: DataFrame) -> tuple[list[str], DataFrame]:
@@ -74,7 +103,7 @@ def _add_scores(pages: DataFrame, models: np.ndarray, last: bool) -> DataFrame:
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch):
-                plain = pa.array([_SKIP.sub(b" ", t.encode()) for t in part["text"].to_pylist()], pa.binary())
+                plain = pa.array([visible(t.encode()) for t in part["text"].to_pylist()], pa.binary())
                 bucket, doc = byte_grams(*text_buffer(plain), 3, BITS)
                 new = np.stack([text_scores(bucket, doc, m, part.num_rows)[0] for m in models], axis=1)
                 sums = [np.append(np.array(a, np.int64), b) for a, b in zip(part["sums"].to_pylist(), new, strict=True)]
@@ -103,6 +132,9 @@ def identify(pages: DataFrame, docs: DataFrame) -> DataFrame:
     parts of a page give no evidence: a null page is judged by its address, and one without address
     and text by the shares of all pages. Repeated rows are judged alike. Without any document of a
     known language, the language is null. Further columns are ignored.
+
+    Of the text, scripts, styles, navigation (``nav``) and page ends (``footer``) don't count. A page
+    declares its language by ``lang`` in its first ``html`` tag.
     """
     shared_dir(pages.sparkSession)
     languages, counted = gram_counts(docs)
@@ -111,7 +143,7 @@ def identify(pages: DataFrame, docs: DataFrame) -> DataFrame:
         none = F.lit(None)
         return pages.select("page_id", none.cast("string").alias("lang"), none.cast("double").alias("probability"), none.cast("string").alias("text_lang"))
 
-    declared = F.lower(F.regexp_extract("text", r"(?i)<html\b[^>]{0,1000}?\blang\s*=\s*[\"']?([a-z]+)", 1))
+    declared = F.lower(F.regexp_extract(F.regexp_extract("text", r"(?i)<html\b([^>]*+)", 1), r"(?i)\blang\s*+=\s*+[\"']?([a-z]+)", 1))
     address = F.lower(F.regexp_extract("url", r"^[a-zA-Z][a-zA-Z0-9+.-]*://(?:[^/?#@]*@)?([^/?#:]*)", 1))
     scored = pages.withColumn("declared", declared).withColumn("sums", F.array().cast("array<long>"))
     for first in range(0, len(languages), BLOCK):

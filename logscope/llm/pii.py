@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logscope.llm.tagger import Tagger, read
-from logscope.llm.texts import CARRIED, carried_schema, narrow, slices, text_buffer
+from logscope.llm.texts import CARRIED, narrow, slices, text_buffer, with_carried
 from logscope.session import shared_dir
 from logscope.sources.tables import table_path
 
@@ -225,7 +225,7 @@ def find_personal_data(docs: DataFrame, tagger: Tagger | None) -> DataFrame:
                 yield pa.record_batch(columns)
 
     span = "array<struct<start:long,kind:int,end:long>>"
-    return docs.mapInArrow(run, f"doc_id long, base {span}, spans {span}" + (f", text string{carried_schema(docs)}" if carried else ""))
+    return docs.mapInArrow(run, with_carried(f"doc_id long, base {span}, spans {span}" + ", text string" * carried, docs))
 
 
 def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:

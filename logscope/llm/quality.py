@@ -18,7 +18,6 @@ from logscope.llm.grams import UNIT, byte_grams, log_ratios, text_scores, truste
 from logscope.llm.texts import (
     CARRIED,
     SPACE,
-    carried_schema,
     covered,
     mixed,
     narrow,
@@ -28,6 +27,7 @@ from logscope.llm.texts import (
     span_hashes,
     text_buffer,
     window_hashes,
+    with_carried,
     word_spans,
 )
 from logscope.sources.tables import table_path
@@ -97,7 +97,7 @@ def judge(docs: DataFrame, trusted: DataFrame, least: float = LEAST) -> DataFram
                 yield pa.record_batch({"doc_id": part["doc_id"], **measure(data, offsets),
                                        "log_ratio": total / np.maximum(grams, 1) / UNIT, **{c: part[c] for c in more}})
 
-    schema = f"doc_id long, {MEASURES}, log_ratio double" + (f", text string{carried_schema(docs)}" if more else "")
+    schema = with_carried(f"doc_id long, {MEASURES}, log_ratio double" + ", text string" * bool(more), docs)
     failed = (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
     judged = docs.mapInArrow(run, schema).withColumn("base_failed", failed)
     return judged.withColumn("kept", ~F.col("base_failed") & (F.col("log_ratio") >= least))

@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 from logscope.llm.texts import (
     CARRIED,
     NO_ID,
-    carried_schema,
     covered,
     groups_for,
     narrow,
@@ -29,6 +28,7 @@ from logscope.llm.texts import (
     text_buffer,
     text_bytes,
     window_hashes,
+    with_carried,
     word_spans,
 )
 from logscope.sources.tables import table_path
@@ -149,7 +149,7 @@ def remove_repeats(docs: DataFrame, window: int = 13, join_all: bool = True, chu
         return pa.table(columns | ({CARRIED: chunk[CARRIED]} if carried else {}))
 
     seen = dealt.groupBy("chunk").applyInArrow(pack, PACKS).groupBy("bucket").applyInArrow(earlier, SEEN)
-    return dealt.groupBy("chunk").cogroup(seen.groupBy("chunk")).applyInArrow(cut, RESULT + carried_schema(docs))
+    return dealt.groupBy("chunk").cogroup(seen.groupBy("chunk")).applyInArrow(cut, with_carried(RESULT, docs))
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:

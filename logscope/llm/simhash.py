@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logscope.llm.components import connected_components
-from logscope.llm.texts import CARRIED, carried_schema, narrow, slices
+from logscope.llm.texts import CARRIED, narrow, slices, with_carried
 from logscope.session import shared_dir
 from logscope.sources.tables import table_path
 
@@ -68,7 +68,7 @@ def fingerprints(docs: DataFrame, shingle: int = 4) -> DataFrame:
                 prints = [fingerprint(t, shingle) for t in part["text"].to_pylist()]
                 yield pa.record_batch({"doc_id": part["doc_id"], "print": pa.array(prints, pa.int64())} | {c: part[c] for c in more})
 
-    return docs.mapInArrow(run, f"doc_id long, print long{carried_schema(docs)}")
+    return docs.mapInArrow(run, with_carried("doc_id long, print long", docs))
 
 
 def choose_parts(sample: np.ndarray, total: int, distance: int) -> list[tuple[list[int], int]]:

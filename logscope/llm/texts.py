@@ -9,6 +9,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 # Further columns travel through an operator in this one struct, so their names can't clash with its own.
 CARRIED = "carried"
@@ -47,9 +48,10 @@ def uncarry(docs: DataFrame, columns: list[str]) -> DataFrame:
     return docs.select(*[column(c) for c in columns])
 
 
-def carried_schema(docs: DataFrame) -> str:
-    """The carried struct's part of an output schema, if there is one."""
-    return f", {CARRIED} {docs.schema[CARRIED].dataType.simpleString()}" if CARRIED in docs.columns else ""
+def with_carried(schema: str, docs: DataFrame) -> StructType:
+    """An output schema, with the carried struct at its end if ``docs`` have one."""
+    out = StructType.fromDDL(schema)
+    return out.add(CARRIED, docs.schema[CARRIED].dataType) if CARRIED in docs.columns else out
 
 
 def look_up(rows: DataFrame, table: DataFrame, key: str, value: str, row_id: str, total: int) -> DataFrame:

@@ -6,6 +6,8 @@ import hashlib
 import os
 import random
 import re
+import tempfile
+import time
 import zlib
 from collections import Counter, defaultdict
 
@@ -14,7 +16,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from logscope.llm import language, neighbours, packing, pieces, pii, quality, repeats, resampling, simhash, token_files
+from logscope.llm import language, neighbours, packing, pieces, pii, quality, repeats, resampling, simhash, texts as text_columns, token_files
 from logscope.llm.chunks import ByteEncoder
 from logscope.llm.grams import bounded_ids, byte_grams, log_ratios
 
@@ -286,6 +288,26 @@ def test_languages_of_held_out_pages(spark, small_dir):
     assert language.identify(empty, docs.limit(0)).first().lang is None
 
 
+def test_pages_of_open_tags_are_read_in_linear_time():
+    old = re.compile(rb"<(script|style|nav|footer)\b.*?</\1\s*>|<!--.*?-->|<[^>]*>", re.IGNORECASE | re.DOTALL)
+    rng = random.Random(3)
+    pieces = [b"<nav>", b"</nav >", b"<NAV a>", b"<!--", b"-->", b"<", b">", b"a", b" b ", b"<p>", b"</p>", b"<script", b"</script>", b"<navy>", b"<!-->"]
+    for _ in range(3_000):
+        page = b"".join(rng.choices(pieces, k=rng.randrange(14)))
+        assert language.visible(page) == old.sub(b" ", page), page
+    for part in (b"<!-- a ", b"<nav> a ", b"<", b"<nav <!-- "):
+        begin = time.process_time()
+        language.visible(part * ((1 << 20) // len(part)))
+        assert time.process_time() - begin < 2
+
+
+def test_language_is_declared_anywhere_in_the_html_tag(spark, small_dir):
+    pages, docs = (spark.read.parquet(f"{small_dir}/{t}.parquet") for t in ("pages", "documents"))
+    late = pages.withColumn("html", F.regexp_replace("html", "<html", f"<html data-x='{'y' * 3_000}'"))
+    judged = lambda p: {r.page_id: (r.lang, round(r.probability, 9)) for r in language.identify(p, docs).collect()}
+    assert judged(late) == judged(pages) != judged(pages.withColumn("html", F.regexp_replace("html", "<html[^>]*", "<html")))
+
+
 def test_every_language_is_told_apart(spark, monkeypatch):
     rng = random.Random(8)
     words = [["".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=5)) for _ in range(20)] for _ in range(70)]  # 70 made-up languages
@@ -301,7 +323,7 @@ def test_every_language_is_told_apart(spark, monkeypatch):
 def test_busy_and_rare_hosts_get_their_value(spark):
     rows = spark.range(6_000).selectExpr("id", "if(id < 3000, 'busy', concat('h', id)) as host")
     table = rows.groupBy("host").agg(F.count("*").alias("pages"), F.min("id").alias("first"))
-    got = texts.look_up(rows, table, "host", "first", "id", 6_000)
+    got = text_columns.look_up(rows, table, "host", "first", "id", 6_000)
     assert {r["id"]: r["first"] for r in got.collect()} == {i: 0 if i < 3_000 else i for i in range(6_000)}
     assert got.count() == 6_000
 
@@ -333,3 +355,19 @@ def test_digests_of_queries(spark, small_dir):
     row = pieces.piece_round_trip(spark, small_dir).orderBy("doc_id").first()
     text = spark.read.parquet(f"{small_dir}/documents.parquet").where(F.col("doc_id") == row.doc_id).first().text
     assert row.decoded_sha256 == hashlib.sha256(text.encode()).hexdigest()
+
+
+def test_stages_keep_columns_of_any_name(spark, odd):
+    names = ["place", "mark", "copy", "carried", "source url", "key", "row", "root", "kept"]
+    docs = odd.select("doc_id", "text", *[F.concat(F.lit(f"{n} of "), F.coalesce(F.col("doc_id").cast("string"), F.lit("none"))).alias(n) for n in names])
+    docs = docs.withColumn("n_chars", F.length("text").cast("long"))
+    labels = tempfile.mkdtemp(prefix="logscope-stages-")
+    spark.createDataFrame([(1, 1, 0)], "doc_id long, quality int, toxic int").write.parquet(f"{labels}/labels.parquet")
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        got = stage(spark, docs, labels)
+        assert got.columns == docs.columns, name
+        rows = got.collect()
+        assert rows, name
+        for r in rows:
+            assert [r[n] for n in names] == [f"{n} of {'none' if r.doc_id is None else r.doc_id}" for n in names], name
+    assert corpus_pipeline.packed_sequences(spark, docs, labels).count() >= docs.count()
