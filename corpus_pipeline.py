@@ -27,14 +27,15 @@ def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one row of each group of near-duplicates: the one with the smallest ``doc_id``.
 
-    Rows without a ``doc_id`` come last. Rows that share one are told apart by their texts.
+    Rows without a ``doc_id`` come last. Rows that share one are told apart by their texts, and rows with
+    equal texts as well are copies, of which any one stays.
     """
-    place, mark = F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)), F.xxhash64("text")
-    found = simhash.near_duplicates(docs.select("doc_id", "text", F.struct(place.alias("place"), mark.alias("mark")).alias(CARRIED)))
-    first = found.groupBy("root").agg(F.min(CARRIED).alias("first")).select("first.*")
-    kept = docs.withColumns({"place": place, "mark": mark}).join(first, ["place", "mark"], "left_semi")
-    alike = Window.partitionBy("place", "mark").orderBy(F.xxhash64(*docs.columns))
-    return kept.withColumn("copy", F.row_number().over(alike)).where("copy = 1").select(docs.columns)
+    key = F.struct(F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("place"), F.xxhash64("text").alias("mark"))
+    found = simhash.near_duplicates(docs.select("doc_id", "text", key.alias(CARRIED)))
+    first = found.groupBy("root").agg(F.min(CARRIED).alias("key")).select("key")
+    rows = docs.select(key.alias("key"), F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"))
+    alike = Window.partitionBy("key").orderBy(F.xxhash64("row"))
+    return rows.join(first, "key", "left_semi").withColumn("copy", F.row_number().over(alike)).where("copy = 1").select("row.*")
 
 
 def repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
