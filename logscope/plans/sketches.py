@@ -25,24 +25,22 @@ QUANTILE_ACCURACY = 10_000
 
 
 def approx_top_hosts(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
-    """The ten most active hosts, chosen by a frequent-items sketch.
+    """The ten most active hosts with their requests, estimated by a frequent-items sketch in one pass.
 
-    The sketch leaves out hosts below its error bound. Where traffic is so flat that it names fewer
-    than ``k``, any further hosts are as good within that bound, so the first by name fill the list.
-    The few hosts chosen are then counted.
+    The sketch leaves out hosts below its error bound. Only where traffic is so flat that it names fewer
+    than ``k`` are other hosts, which are as good within that bound, counted to fill the list.
 
     Re-sent copies are removed first, because copies are about one percent of
     rows and would bias a hot host's count by more than the allowed error.
     """
     req = distinct_requests(access_log(spark, data_dir), ["host"], with_t=False)
-    sketch = req.agg(F.call_function("approx_top_k", F.col("host"), F.lit(k * 10), F.lit(TRACKED_HOSTS))
-                     .alias("items"))
-    names = [r[0] for r in sketch.select(F.explode("items").alias("it")).select("it.item").collect()]
-    if len(names) < k:
-        others = req.where(~F.col("host").isin(names)).select("host").distinct().orderBy("host").limit(k - len(names))
-        names += [r[0] for r in others.collect()]
-    items = req.where(F.col("host").isin(names)).groupBy("host").agg(F.count(F.lit(1)).alias("est_hits"))
-    return top_k(items, [F.desc("est_hits"), "host"], k)
+    sketch = req.agg(F.call_function("approx_top_k", F.col("host"), F.lit(k * 10), F.lit(TRACKED_HOSTS)).alias("items"))
+    named = [tuple(r) for r in sketch.select(F.inline("items")).select("item", "count").collect()]
+    hosts = spark.createDataFrame(named, "host string, est_hits long")
+    if len(named) < k:
+        others = req.where(~F.col("host").isin([host for host, _ in named])).groupBy("host").agg(F.count(F.lit(1)).alias("est_hits"))
+        hosts = hosts.unionByName(others.orderBy("host").limit(k - len(named)))
+    return top_k(hosts, [F.desc("est_hits"), "host"], k)
 
 
 def approx_distinct_hosts_hourly(spark: SparkSession, data_dir: str) -> DataFrame:

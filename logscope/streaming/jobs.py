@@ -15,15 +15,16 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from logscope.functions.text import decode_cp1252, parse_records
 from logscope.functions.timecols import epoch_seconds
 from logscope.plans.ingest import structured_requests
 from logscope.plans.lockout import site_blocked
-from logscope.sources.requests import parsed_lines
+from logscope.sources.requests import PARSED_COLUMNS, parsed_lines
 from logscope.sources.sinks import merge_new_rows, read_table, read_table_or_none, write_table
 
 BATCH = "batch"
@@ -73,6 +74,35 @@ def ingest_log_lines_stream(lines: DataFrame, table: str, checkpoint: str,
     return _start(lines, handle, checkpoint, available_now)
 
 
+def follow_log_files(added: DataFrame, table: str, checkpoint: str, available_now: bool = False) -> StreamingQuery:
+    """Keep the text requests table current while log files are still written.
+
+    ``added`` comes from :func:`logscope.sources.tail.follow`. A line's number is its place in its range plus
+    the lines of the file's earlier ranges. Each batch keeps one row for each range it read, from which later
+    batches count on, and replaces its own partitions only, so a batch that is repeated changes nothing.
+    """
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        ranges = batch.groupBy("file_name", "begin").agg(F.count(F.lit(1)).alias("lines"))
+        write_table(ranges.withColumn(BATCH, F.lit(batch_id)), f"{table}/ranges", [BATCH])
+        earlier = Window.partitionBy("file_name").orderBy("begin").rowsBetween(Window.unboundedPreceding, -1)
+        known = read_table(f"{table}/ranges", ranges.withColumn(BATCH, F.lit(batch_id))).where(F.col(BATCH) <= batch_id)
+        files = ranges.select("file_name").distinct()
+        before = (known.join(files, "file_name", "left_semi").withColumn("before", F.coalesce(F.sum("lines").over(earlier), F.lit(0)))
+                  .where(F.col(BATCH) == batch_id).select("file_name", "begin", "before"))
+        lines = batch.join(before, ["file_name", "begin"]).select(
+            "file_name", (F.col("before") + F.col("place") + 1).alias("line_no"), decode_cp1252("raw").alias("record"))
+        write_table(parse_records(lines).select(*PARSED_COLUMNS, F.lit(batch_id).alias(BATCH)), f"{table}/requests", [BATCH])
+        batch.unpersist()
+
+    return _start(added, handle, checkpoint, available_now)
+
+
+def read_followed(spark: SparkSession, table: str) -> DataFrame:
+    """All lines that :func:`follow_log_files` has stored so far."""
+    return spark.read.parquet(f"{table}/requests").select(*PARSED_COLUMNS)
+
+
 def traffic_totals_stream(records: DataFrame, table: str, totals: str, checkpoint: str,
                           available_now: bool = False) -> StreamingQuery:
     """Running hits and bytes by host, resource and second.
