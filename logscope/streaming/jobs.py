@@ -22,8 +22,8 @@ from pyspark.sql.types import StructType
 
 from logscope.functions.text import decode_cp1252, parse_records
 from logscope.functions.timecols import epoch_seconds
+from logscope.plans.blocked_log import refused_changes, standing
 from logscope.plans.ingest import structured_requests
-from logscope.plans.lockout import site_blocked
 from logscope.sources.requests import PARSED_COLUMNS, parsed_lines
 from logscope.sources.sinks import merge_new_rows, read_table, read_table_or_none, write_table
 
@@ -136,96 +136,35 @@ def read_totals(spark: SparkSession, totals: str) -> DataFrame:
 
 
 LOCKOUT_COLUMNS = ("request_id", "host", "ts", "method", "resource", "status", "bytes")
-
-
-def _superseded(rows: DataFrame, cuts: DataFrame, t: str) -> DataFrame:
-    """Rows that no later batch re-evaluated: no cut of a later batch at or before ``t``."""
-    later = cuts.select("host", F.col("from_t").alias("_from"), F.col(BATCH).alias("_cut_batch"))
-    cond = ((rows["host"] == later["host"]) & (later["_cut_batch"] > rows[BATCH])
-            & (rows[t] >= later["_from"]))
-    return rows.join(later, cond, "left_anti")
-
-
-def _current(spark: SparkSession, out: str, name: str, t: str, before: int | None = None) -> DataFrame | None:
-    rows = read_table_or_none(spark, f"{out}/{name}")
-    if rows is None:
-        return None
-    cuts = read_table_or_none(spark, f"{out}/cuts")
-    if before is not None:
-        rows = rows.where(F.col(BATCH) < before)
-        cuts = cuts.where(F.col(BATCH) < before) if cuts is not None else None
-    return rows if cuts is None else _superseded(rows, cuts, t)
+REFUSED = ("request_id BIGINT, host STRING, ts TIMESTAMP_NTZ, method STRING, resource STRING, status INT, bytes BIGINT, "
+           f"sign BIGINT, {BATCH} BIGINT")
 
 
 def blocked_requests_stream(records: DataFrame, table: str, blocked: str, checkpoint: str,
                             available_now: bool = False) -> StreamingQuery:
     """Lockout results kept current as records arrive, in any order and days late.
 
-    A late login row can start, move or cancel lockouts after it, so results
-    are corrected, never only appended to. Only new login rows change
-    lockouts, and the walk state is empty at an episode start, so a host with
-    new login rows is walked again only from the episode start at or before
-    its earliest new login row. The batch appends a cut ``(host, from_t)``
-    together with that host's recomputed lockout intervals and refused
-    requests from ``from_t`` on; any other new request is checked against the
-    current intervals. Readers drop rows that a later batch's cut covers
-    (:func:`read_blocked`). Every output is tagged with the batch, so a
-    replayed batch rewrites the same partitions.
+    A late login can start, move or cancel lockouts after it, so each batch appends the requests that are
+    refused from now on and those that no longer are (:func:`logscope.plans.blocked_log.refused_changes`).
+    Only hosts with new logins are walked, from the earliest of these on. Every output is tagged with the
+    batch, so a replayed batch rewrites the same partitions. :func:`read_blocked` reads the result.
     """
-    from logscope.operators import lockout as lk
-    from logscope.operators.sessions import gap_starts
-    from logscope.plans.lockout import BLOCK, WINDOW
-
     def handle(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        kind = lk.login_kind(F.col("resource"), F.col("status"))
-        new = (_store_requests(batch, batch_id, table)
-               .select(*LOCKOUT_COLUMNS, epoch_seconds("ts").alias("t")))
-        login_rows = new.where(kind.isNotNull())
-        write_table(login_rows.withColumn(BATCH, F.lit(batch_id)), f"{blocked}/logins", [BATCH])
-        earliest = login_rows.groupBy("host").agg(F.min("t").alias("_m"))
-        # Episode starts come from the narrow table of login rows, not the full store.
-        logins = read_table_or_none(spark, f"{blocked}/logins")
-        if logins is None:
-            logins = login_rows.withColumn(BATCH, F.lit(batch_id))
-        logins = logins.where(F.col(BATCH) <= batch_id).join(earliest, "host", "left_semi")
-        failures = logins.where(kind == lk.FAILED).groupBy("host", "t").agg(F.count(F.lit(1)).alias("_nf"))
-        starts = gap_starts(failures, ["host"], "_nf", max(BLOCK, WINDOW - 1))
-        begin = (starts.join(earliest, "host").where(F.col("t") <= F.col("_m"))
-                 .groupBy("host").agg(F.max("t").alias("_s")))
-        cuts = earliest.join(begin, "host", "left").select(
-            "host", F.coalesce("_s", "_m").alias("from_t"), F.lit(batch_id).alias(BATCH))
-        write_table(cuts, f"{blocked}/cuts", [BATCH])
-        cuts = read_table(f"{blocked}/cuts", cuts).where(F.col(BATCH) == batch_id)
-        # Only days from the earliest re-walked second on are read from the store.
-        first = cuts.agg(F.min("from_t")).first()[0]
-        stored = spark.read.parquet(table).where(F.col(BATCH) <= batch_id)
-        if first is not None:
-            stored = stored.where(F.col("day") >= F.lit(EPOCH_DATE + dt.timedelta(days=first // 86_400)))
-        stored = (stored.select(*LOCKOUT_COLUMNS, epoch_seconds("ts").alias("t"))
-                  .join(earliest, "host", "left_semi"))
-
-        region = stored.join(cuts.select("host", "from_t"), "host").where(F.col("t") >= F.col("from_t"))
-        region = region.drop("from_t")
-        trig, refused = site_blocked(region)
-        write_table(trig.select("host", "t", "request_id", "until", F.lit(batch_id).alias(BATCH)),
-                    f"{blocked}/intervals", [BATCH])
-
-        others = (new.join(cuts.select("host", "from_t"), "host", "left")
-                     .where(F.col("from_t").isNull() | (F.col("t") < F.col("from_t"))).drop("from_t"))
-        intervals = _current(spark, blocked, "intervals", "t", before=batch_id)
-        rows = refused
-        if intervals is not None:
-            rows = rows.unionByName(lk.refused(others, intervals.drop(BATCH), bucket=BLOCK))
-        write_table(rows.select(*LOCKOUT_COLUMNS, "t", F.lit(batch_id).alias(BATCH)), f"{blocked}/rows", [BATCH])
+        new = _store_requests(batch, batch_id, table).select(*LOCKOUT_COLUMNS, epoch_seconds("ts").alias("t"))
+
+        def earlier(begin: int, end: int) -> DataFrame:
+            day = [EPOCH_DATE + dt.timedelta(days=t // 86_400) for t in (begin, end)]  # only these days are read
+            stored = batch.sparkSession.read.parquet(table).where(F.col("day").between(*map(F.lit, day)) & (F.col(BATCH) < batch_id))
+            return stored.select(*LOCKOUT_COLUMNS, epoch_seconds("ts").alias("t"))
+
+        changes = refused_changes(new, earlier, blocked, BATCH, batch_id)
+        write_table(changes.withColumn(BATCH, F.lit(batch_id)), f"{blocked}/changes", [BATCH])
 
     return _start(records, handle, checkpoint, available_now)
 
 
 def read_blocked(spark: SparkSession, blocked: str) -> DataFrame:
-    """Refused requests as of the latest batch: rows no later cut has replaced."""
-    rows = _current(spark, blocked, "rows", "t")
-    if rows is None:
-        return spark.createDataFrame([], "request_id BIGINT, host STRING, ts TIMESTAMP_NTZ, method STRING, "
-                                         "resource STRING, status INT, bytes BIGINT")
-    return rows.select(*LOCKOUT_COLUMNS)
+    """Refused requests as of the latest batch."""
+    if read_table_or_none(spark, f"{blocked}/changes") is None:
+        return spark.createDataFrame([], REFUSED).select(*LOCKOUT_COLUMNS)
+    return standing(spark.read.schema(REFUSED).parquet(f"{blocked}/changes"), LOCKOUT_COLUMNS)
