@@ -8,7 +8,7 @@ batches did not already write.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -36,7 +36,8 @@ def read_table_or_none(spark: SparkSession, path: str) -> DataFrame | None:
 
 
 def merge_new_rows(spark: SparkSession, batch: DataFrame, path: str, keys: Sequence[str],
-                   partition_col: str, batch_col: str, batch_value) -> DataFrame:
+                   partition_col: str, batch_col: str, batch_value,
+                   read: Callable[[str, DataFrame], DataFrame] | None = None) -> DataFrame:
     """Insert the rows of ``batch`` whose keys the table at ``path`` lacks.
 
     The table is partitioned by ``partition_col`` (a function of the key, such
@@ -46,12 +47,13 @@ def merge_new_rows(spark: SparkSession, batch: DataFrame, path: str, keys: Seque
     touches: their values, which must not be null, are gathered first. The new rows then replace exactly the ``(partition,
     batch_value)`` partitions, so rerunning a batch, or resuming one that
     failed midway, writes the same rows again and nothing else. Returns the
-    new rows.
+    new rows. ``read`` replaces :func:`read_table` for tables that are read in
+    another way.
     """
     fresh = batch.dropDuplicates([partition_col, *keys]).withColumn(batch_col, F.lit(batch_value))
     if read_table_or_none(spark, path) is not None:
         touched = [r[0] for r in batch.select(partition_col).distinct().collect()]
-        earlier = read_table(path, fresh).where(
+        earlier = (read or read_table)(path, fresh).where(
             F.col(partition_col).isin(touched) & (F.col(batch_col) < F.lit(batch_value))).select(partition_col, *keys)
         fresh = fresh.join(earlier, [partition_col, *keys], "left_anti")
     write_table(fresh, path, [partition_col, batch_col])

@@ -22,12 +22,14 @@ from pyspark.sql.types import StructType
 
 from logscope.functions.text import decode_cp1252, parse_records
 from logscope.functions.timecols import epoch_seconds
-from logscope.plans.blocked_log import refused_changes, standing
+from logscope.plans.blocked_log import LOCKOUT, LOCKOUT_CHANGES, refused_changes, standing
 from logscope.plans.ingest import structured_requests
+from logscope.sources.batches import BATCH, compact, stored
 from logscope.sources.requests import PARSED_COLUMNS, parsed_lines
-from logscope.sources.sinks import merge_new_rows, read_table, read_table_or_none, write_table
+from logscope.sources.sinks import merge_new_rows, read_table, write_table
 
-BATCH = "batch"
+REQUESTS = ("request_id BIGINT, server STRING, host STRING, ts TIMESTAMP_NTZ, tz_offset STRING, method STRING, resource STRING, "
+            f"protocol STRING, status INT, bytes BIGINT, received_at TIMESTAMP_NTZ, day DATE, {BATCH} INT")
 EPOCH_DATE = dt.date(1970, 1, 1)
 
 
@@ -43,10 +45,14 @@ def _start(stream: DataFrame, handler, checkpoint: str, available_now: bool) ->
     return writer.start()
 
 
+def _stored(table: str, like: DataFrame) -> DataFrame:
+    return stored(like.sparkSession, table, like.schema)
+
+
 def _store_requests(batch: DataFrame, batch_id: int, table: str) -> DataFrame:
     """Merge a batch of structured records into the requests table; returns new requests."""
     spark = batch.sparkSession
-    return merge_new_rows(spark, structured_requests(batch), table, ["request_id"], "day", BATCH, batch_id)
+    return merge_new_rows(spark, structured_requests(batch), table, ["request_id"], "day", BATCH, batch_id, _stored)
 
 
 def ingest_access_log_stream(records: DataFrame, table: str, checkpoint: str,
@@ -69,7 +75,7 @@ def ingest_log_lines_stream(lines: DataFrame, table: str, checkpoint: str,
     def handle(batch: DataFrame, batch_id: int) -> None:
         day = F.regexp_extract("file_name", r"_(\d{8})T\d{6}", 1)
         parsed = parsed_lines(batch).withColumn("file_day", F.when(day == "", "undated").otherwise(day))
-        merge_new_rows(batch.sparkSession, parsed, table, ["file_name", "line_no"], "file_day", BATCH, batch_id)
+        merge_new_rows(batch.sparkSession, parsed, table, ["file_name", "line_no"], "file_day", BATCH, batch_id, _stored)
 
     return _start(lines, handle, checkpoint, available_now)
 
@@ -128,11 +134,41 @@ def traffic_totals_stream(records: DataFrame, table: str, totals: str, checkpoin
     return _start(records, handle, checkpoint, available_now)
 
 
+TOTALS = f"dim STRING, value STRING, hits BIGINT, total_bytes BIGINT, {BATCH} BIGINT"
+
+
+def _summed(increments: DataFrame) -> DataFrame:
+    return increments.groupBy("dim", "value").agg(F.sum("hits").cast("long").alias("hits"),
+                                                  F.sum("total_bytes").cast("long").alias("total_bytes"))
+
+
 def read_totals(spark: SparkSession, totals: str) -> DataFrame:
     """Current totals: the sum of every batch's increments."""
-    inc = spark.read.parquet(totals)
-    return inc.groupBy("dim", "value").agg(F.sum("hits").cast("long").alias("hits"),
-                                           F.sum("total_bytes").cast("long").alias("total_bytes"))
+    return _summed(stored(spark, totals, StructType.fromDDL(TOTALS)))
+
+
+def read_requests(spark: SparkSession, table: str) -> DataFrame:
+    """The structured requests stored so far."""
+    like = spark.createDataFrame([], REQUESTS)
+    return stored(spark, table, like.schema).drop(BATCH)
+
+
+def compact_tables(spark: SparkSession, requests: str | None = None, totals: str | None = None, blocked: str | None = None) -> None:
+    """Merge the many small files that streams leave in their tables, while streams and readers go on.
+
+    Names the requests table, the totals of :func:`traffic_totals_stream` and the folder of
+    :func:`blocked_requests_stream`, where they are kept. Totals are added up, and lockouts and refused
+    requests that were withdrawn are left out. Doing it again at once changes nothing.
+    """
+    def net(keys: tuple[str, ...]):
+        return lambda rows: standing(rows, keys).withColumn("sign", F.lit(1).cast(rows.schema["sign"].dataType))
+
+    work = [(requests, REQUESTS, None), (totals, TOTALS, _summed)] + [(blocked and f"{blocked}/{name}", schema, merge) for name, schema, merge in (
+        ("logins", f"host STRING, t BIGINT, request_id BIGINT, _kind INT, {BATCH} INT", None),
+        ("lockouts", f"{LOCKOUT_CHANGES}, {BATCH} INT", net(LOCKOUT)), ("changes", REFUSED, net(LOCKOUT_COLUMNS)))]
+    for table, schema, merge in work:
+        if table:
+            compact(spark, table, StructType.fromDDL(schema), merge)
 
 
 LOCKOUT_COLUMNS = ("request_id", "host", "ts", "method", "resource", "status", "bytes")
@@ -154,8 +190,8 @@ def blocked_requests_stream(records: DataFrame, table: str, blocked: str, checkp
 
         def earlier(begin: int, end: int) -> DataFrame:
             day = [EPOCH_DATE + dt.timedelta(days=t // 86_400) for t in (begin, end)]  # only these days are read
-            stored = batch.sparkSession.read.parquet(table).where(F.col("day").between(*map(F.lit, day)) & (F.col(BATCH) < batch_id))
-            return stored.select(*LOCKOUT_COLUMNS, epoch_seconds("ts").alias("t"))
+            requests = stored(batch.sparkSession, table, StructType.fromDDL(REQUESTS))
+            return requests.where(F.col("day").between(*map(F.lit, day)) & (F.col(BATCH) < batch_id)).select(*LOCKOUT_COLUMNS, epoch_seconds("ts").alias("t"))
 
         changes = refused_changes(new, earlier, blocked, BATCH, batch_id)
         write_table(changes.withColumn(BATCH, F.lit(batch_id)), f"{blocked}/changes", [BATCH])
@@ -165,6 +201,4 @@ def blocked_requests_stream(records: DataFrame, table: str, blocked: str, checkp
 
 def read_blocked(spark: SparkSession, blocked: str) -> DataFrame:
     """Refused requests as of the latest batch."""
-    if read_table_or_none(spark, f"{blocked}/changes") is None:
-        return spark.createDataFrame([], REFUSED).select(*LOCKOUT_COLUMNS)
-    return standing(spark.read.schema(REFUSED).parquet(f"{blocked}/changes"), LOCKOUT_COLUMNS)
+    return standing(stored(spark, f"{blocked}/changes", StructType.fromDDL(REFUSED)), LOCKOUT_COLUMNS)
