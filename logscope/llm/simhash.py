@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logscope.llm.components import connected_components
-from logscope.llm.texts import CARRIED, narrow, slices, with_carried
+from logscope.llm.texts import CARRIED, look_up, narrow, slices, with_carried
 from logscope.session import shared_dir
 from logscope.sources.tables import table_path
 
@@ -210,13 +210,15 @@ def near_duplicates(docs: DataFrame, shingle: int = 4, distance: int = 4) -> Dat
     """
     shared_dir(docs.sparkSession)
     printed = fingerprints(docs, shingle).checkpoint()
-    distinct = printed.groupBy("print").agg(F.min("doc_id").alias("first")).checkpoint()
+    distinct = printed.groupBy("print").agg(F.min("doc_id").alias("first"), F.count(F.lit(1)).alias("pages")).checkpoint()
     roots = connected_components(close_links(distinct.select("print"), distance))
     rooted = distinct.join(roots.withColumnRenamed("node", "print"), "print", "left").withColumn("root", F.coalesce("root", "print"))
-    ids = rooted.groupBy("root").agg(F.min("first").alias("component_id"))
+    ids = rooted.groupBy("root").agg(F.min("first").alias("component_id"), F.count(F.lit(1)).alias("pages"))
     more = [CARRIED] if CARRIED in printed.columns else []
-    return (printed.join(rooted.join(ids, "root").select("print", "component_id", "root"), "print")
-            .select("doc_id", "print", "component_id", "root", *more))
+    # Neither a large component nor a text with many copies meets its name in a single task.
+    named = look_up(rooted, ids, "root", "component_id", "print", distinct.count())
+    found = named.select("print", F.struct("component_id", "root").alias("found"), "pages")
+    return look_up(printed, found, "print", "found", "doc_id", printed.count()).select("doc_id", "print", "found.*", *more)
 
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:

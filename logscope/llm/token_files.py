@@ -21,14 +21,27 @@ RUN = 4_096  # blocks in a run of the scan's lower level
 
 
 def read_blocks(spark: SparkSession, path: str, block_bytes: int = 1 << 20) -> DataFrame:
-    """The files under ``path`` (each below 2 GB) as rows of ``file``, ``block`` and ``data``.
+    """The files under ``path`` as rows of ``file`` (its name), ``block`` and ``data``.
 
-    ``block_bytes`` must be a multiple of an id's size.
+    Files are only listed at first; then each task reads the byte ranges of its own blocks, so a file may be of
+    any size. ``block_bytes`` must be a multiple of an id's size. The folder must be in a file system that
+    Arrow opens.
     """
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        from pyarrow import fs
+
+        for batch in batches:
+            for row in batch.to_pylist():
+                system, name = fs.FileSystem.from_uri(row["path"])
+                with system.open_input_file(name) as file:
+                    file.seek(row["block"] * block_bytes)
+                    data = file.read(block_bytes)
+                yield pa.record_batch({"file": [name.rsplit("/", 1)[-1]], "block": pa.array([row["block"]], pa.int64()), "data": pa.array([data], pa.binary())})
+
     files = spark.read.format("binaryFile").load(path).where("length > 0")
-    blocks = F.sequence(F.lit(0).cast("long"), F.floor((F.col("length") - 1) / block_bytes))
-    return (files.select(F.col("path").alias("file"), "content", F.explode(blocks).alias("block"))
-            .select("file", "block", F.expr(f"substring(content, cast(block * {block_bytes} + 1 as int), {block_bytes})").alias("data")))
+    number = F.explode(F.sequence(F.lit(0).cast("long"), F.floor((F.col("length") - 1) / block_bytes)))
+    blocks = files.select(F.regexp_replace("path", "^file:/+", "file:///").alias("path"), number.alias("block"))
+    return blocks.repartition("path", "block").mapInArrow(read, "file string, block long, data binary")
 
 
 def token_counts(blocks: DataFrame, end_id: int, id_type: str = "<u2") -> DataFrame:

@@ -277,6 +277,22 @@ def test_token_counts_stitch_blocks(spark, monkeypatch):
     assert set(map(tuple, got)) == want and len(got) == len(want)
 
 
+def test_token_files_are_read_in_ranges(spark):
+    folder, rng, want = tempfile.mkdtemp(prefix="logscope-tokens-"), np.random.default_rng(2), set()
+    for f in range(5):
+        ids = np.append(rng.integers(0, 9, 700 * f), 9 if f % 2 else 3).astype("<u2")  # 9 ends a document
+        ids[rng.integers(0, len(ids), 12)] = 9
+        ids.tofile(f"{folder}/{f}.bin")
+        stops = np.flatnonzero(ids == 9).tolist()
+        starts = [0, *(s + 1 for s in stops)]
+        want |= {(f"{f}.bin", n, a, b - a, True) for n, (a, b) in enumerate(zip(starts, stops, strict=False))}
+        want |= {(f"{f}.bin", len(stops), starts[-1], len(ids) - starts[-1], False)} if starts[-1] < len(ids) else set()
+    blocks = token_files.read_blocks(spark, folder, 64)
+    assert "content" not in blocks._jdf.queryExecution().optimizedPlan().toString().split("Relation")[0]
+    got = token_files.token_counts(blocks, 9).collect()
+    assert set(map(tuple, got)) == want and len(got) == len(want)
+
+
 def test_languages_of_held_out_pages(spark, small_dir):
     pages, docs = (spark.read.parquet(f"{small_dir}/{t}.parquet") for t in ("pages", "documents"))
     told = F.regexp_extract("html", 'lang="(..)"', 1).alias("told")
