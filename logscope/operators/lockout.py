@@ -197,7 +197,8 @@ def walk(events: DataFrame, failures: int | str, window: int | str, block: int |
     second. With ``heard``, the name of a long column, ``heard`` holds its
     highest value among the failures that led to the lockout. ``begun`` has
     ``*group, until`` of hosts that were refused before the first of these
-    rows; without it, every host starts free.
+    rows; without it, every host starts free. Rows without a time or a host
+    take no part.
     """
     shared_dir(events.sparkSession)
 
@@ -209,7 +210,7 @@ def walk(events: DataFrame, failures: int | str, window: int | str, block: int |
     ev = events.select(*keys, "t", *order, F.col("_kind").alias("kind"),
                        (F.col(heard) if heard else F.lit(0)).cast("long").alias("heard"),
                        param(failures).cast("long").alias("_failures"), param(window).cast("long").alias("_window"),
-                       param(block).cast("long").alias("_block")).withColumn("_length", length)
+                       param(block).cast("long").alias("_block")).dropna(subset=[*keys, "t"]).withColumn("_length", length)
     # The last failures of a slice may complete a burst in the next one, so it gets them as well.
     own = F.floor(F.col("t") / F.col("_length"))
     both = F.when(F.pmod("t", "_length") > F.col("_length") - F.col("_window"), F.array(own, own + 1)).otherwise(F.array(own))
