@@ -174,3 +174,36 @@ def render_log_line(host: Column, ts: Column, tz_offset: Column, method: Column,
         F.coalesce(tz_offset, F.lit("-0400")), F.lit('] "'), request, F.lit('" '),
         status.cast("string"), F.lit(" "), F.coalesce(size.cast("string"), F.lit("-")),
     )
+
+
+def query_value(resource: Column | str, name: str) -> Column:
+    """The value, as sent, of a resource's first query parameter ``name``; null without one."""
+    resource = F.col(resource) if isinstance(resource, str) else resource
+    query = F.when(F.contains(resource, F.lit("?")), F.regexp_replace(resource, r"^[^?]*\?", ""))
+    first = F.get(F.filter(F.split(query, "&"), lambda part: F.substring_index(part, "=", 1) == name), F.lit(0))
+    return F.substring(first, len(name) + 2, 2**31 - 1)
+
+
+# Percent codes of one character in UTF-8, by the length and first byte of its encoding.
+_NEXT = "%[89AB][0-9A-F]"
+UTF8_CODES = "|".join([
+    "%[0-7][0-9A-F]",
+    f"%(?:C[2-9A-F]|D[0-9A-F]){_NEXT}",
+    f"%E0%[AB][0-9A-F]{_NEXT}",
+    f"%E[1-9A-CEF]{_NEXT}{_NEXT}",
+    f"%ED%[89][0-9A-F]{_NEXT}",
+    f"%F0%[9AB][0-9A-F]{_NEXT}{_NEXT}",
+    f"%F[1-3]{_NEXT}{_NEXT}{_NEXT}",
+    f"%F4%8[0-9A-F]{_NEXT}{_NEXT}",
+])
+
+
+def form_decoded(value: Column | str) -> Column:
+    """A form's value as text: + is a blank, and percent codes are characters where they are valid UTF-8.
+
+    Other percent signs stay as written, where decoders for whole values would fail.
+    """
+    parts = F.regexp_extract_all(F.translate(value, "+", " "), F.lit(f"(?is){UTF8_CODES}|[^%]+|%"), F.lit(0))
+    code = lambda part: part.startswith("%") & (F.length(part) > 1)
+    return F.array_join(F.transform(parts, lambda part: F.when(
+        code(part), F.decode(F.unhex(F.translate(part, "%", "")), "UTF-8")).otherwise(part)), "")
