@@ -66,7 +66,11 @@ def busiest_windows_of(requests: DataFrame, width: int = HOUR, k: int = 10, time
     ``times`` may hold the same ``t`` before copies were removed, which is
     cheaper to search for the first and last.
     """
-    seconds = per_second(requests, {"hits": F.count(F.lit(1))})
+    return busiest_of_seconds(per_second(requests, {"hits": F.count(F.lit(1))}), width, k, times)
+
+
+def busiest_of_seconds(seconds: DataFrame, width: int = HOUR, k: int = 10, times: DataFrame | None = None) -> DataFrame:
+    """As :func:`busiest_windows_of`, from the ``hits`` of each second ``t``."""
     lo, hi = _time_range(seconds if times is None else times)
     segs = clip_segments(forward_segments(seconds, width, "hits"), lo, hi)
     starts = best_starts(segs, k).select(F.col("s"), F.col("value").alias("hits"))

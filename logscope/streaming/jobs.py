@@ -39,7 +39,7 @@ def file_stream(spark: SparkSession, path: str, schema: StructType, files_per_ba
             .option("latestFirst", "false").parquet(path))
 
 
-def _start(stream: DataFrame, handler, checkpoint: str, available_now: bool) -> StreamingQuery:
+def start(stream: DataFrame, handler, checkpoint: str, available_now: bool) -> StreamingQuery:
     writer = stream.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
@@ -61,7 +61,7 @@ def ingest_access_log_stream(records: DataFrame, table: str, checkpoint: str,
     def handle(batch: DataFrame, batch_id: int) -> None:
         _store_requests(batch, batch_id, table)
 
-    return _start(records, handle, checkpoint, available_now)
+    return start(records, handle, checkpoint, available_now)
 
 
 def ingest_log_lines_stream(lines: DataFrame, table: str, checkpoint: str,
@@ -77,7 +77,7 @@ def ingest_log_lines_stream(lines: DataFrame, table: str, checkpoint: str,
         parsed = parsed_lines(batch).withColumn("file_day", F.when(day == "", "undated").otherwise(day))
         merge_new_rows(batch.sparkSession, parsed, table, ["file_name", "line_no"], "file_day", BATCH, batch_id, _stored)
 
-    return _start(lines, handle, checkpoint, available_now)
+    return start(lines, handle, checkpoint, available_now)
 
 
 def follow_log_files(added: DataFrame, table: str, checkpoint: str, available_now: bool = False) -> StreamingQuery:
@@ -101,7 +101,7 @@ def follow_log_files(added: DataFrame, table: str, checkpoint: str, available_no
         write_table(parse_records(lines).select(*PARSED_COLUMNS, F.lit(batch_id).alias(BATCH)), f"{table}/requests", [BATCH])
         batch.unpersist()
 
-    return _start(added, handle, checkpoint, available_now)
+    return start(added, handle, checkpoint, available_now)
 
 
 def read_followed(spark: SparkSession, table: str) -> DataFrame:
@@ -109,6 +109,20 @@ def read_followed(spark: SparkSession, table: str) -> DataFrame:
     return spark.read.parquet(f"{table}/requests").select(*PARSED_COLUMNS)
 
 
+def add_totals(new: DataFrame, totals: str, batch_id: int) -> None:
+    """Store what a batch's ``new`` requests add to the totals by host, resource and second."""
+    size = F.coalesce(F.col("bytes"), F.lit(0))
+    dims = new.select(F.explode(F.array(
+        F.struct(F.lit("host").alias("dim"), F.col("host").alias("value"), size.alias("b")),
+        F.struct(F.lit("resource").alias("dim"), F.col("resource").alias("value"), size.alias("b")),
+        F.struct(F.lit("second").alias("dim"), F.date_format("ts", "yyyy-MM-dd HH:mm:ss").alias("value"),
+                 size.alias("b")),
+    )).alias("d")).select("d.*")
+    inc = dims.groupBy("dim", "value").agg(F.count(F.lit(1)).alias("hits"),
+                                          F.sum("b").cast("long").alias("total_bytes"))
+    write_table(inc.withColumn(BATCH, F.lit(batch_id)), totals, [BATCH])
+
+
 def traffic_totals_stream(records: DataFrame, table: str, totals: str, checkpoint: str,
                           available_now: bool = False) -> StreamingQuery:
     """Running hits and bytes by host, resource and second.
@@ -120,18 +134,9 @@ def traffic_totals_stream(records: DataFrame, table: str, totals: str, checkpoin
     """
     def handle(batch: DataFrame, batch_id: int) -> None:
         new = _store_requests(batch, batch_id, table)
-        size = F.coalesce(F.col("bytes"), F.lit(0))
-        dims = new.select(F.explode(F.array(
-            F.struct(F.lit("host").alias("dim"), F.col("host").alias("value"), size.alias("b")),
-            F.struct(F.lit("resource").alias("dim"), F.col("resource").alias("value"), size.alias("b")),
-            F.struct(F.lit("second").alias("dim"), F.date_format("ts", "yyyy-MM-dd HH:mm:ss").alias("value"),
-                     size.alias("b")),
-        )).alias("d")).select("d.*")
-        inc = dims.groupBy("dim", "value").agg(F.count(F.lit(1)).alias("hits"),
-                                              F.sum("b").cast("long").alias("total_bytes"))
-        write_table(inc.withColumn(BATCH, F.lit(batch_id)), totals, [BATCH])
+        add_totals(new, totals, batch_id)
 
-    return _start(records, handle, checkpoint, available_now)
+    return start(records, handle, checkpoint, available_now)
 
 
 TOTALS = f"dim STRING, value STRING, hits BIGINT, total_bytes BIGINT, {BATCH} BIGINT"
@@ -196,7 +201,7 @@ def blocked_requests_stream(records: DataFrame, table: str, blocked: str, checkp
         changes = refused_changes(new, earlier, blocked, BATCH, batch_id)
         write_table(changes.withColumn(BATCH, F.lit(batch_id)), f"{blocked}/changes", [BATCH])
 
-    return _start(records, handle, checkpoint, available_now)
+    return start(records, handle, checkpoint, available_now)
 
 
 def read_blocked(spark: SparkSession, blocked: str) -> DataFrame:
