@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from logscope.functions.text import form_decoded, parse_records, query_value
 from logscope.functions.timecols import day_of
+from logscope.session import shared_dir
 from logscope.sources.requests import SITE_ORDER, decoded_lines, site_requests
 from logscope.sources.tables import access_log, log_lines
 
@@ -86,9 +87,11 @@ def page_weight(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def search_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     """What visitors search for (parameter ``q``), and after how many searches they open no page within half an hour."""
-    visits = site_visits(spark, data_dir).withColumn("_value", F.when(answered_get(), query_value("resource", "q")))
-    # Only searches and page views matter, so images and the like aren't put in order.
-    searches = beside_view(visits.where("_value IS NOT NULL OR page IS NOT NULL").drop("method", "resource", "status"), later=True).where("_value IS NOT NULL")
+    # Stored before values are taken from the resource: a filter on these would move into the parsing of each line.
+    shared_dir(spark)
+    visits = site_visits(spark, data_dir).where(answered_get()).select("host", "t", *SITE_ORDER, "page", "resource").checkpoint(eager=True)
+    visits = visits.withColumn("_value", query_value("resource", "q")).drop("resource").where("_value IS NOT NULL OR page IS NOT NULL")
+    searches = beside_view(visits, later=True).where("_value IS NOT NULL")
     terms = F.array_distinct(F.filter(F.split(F.lower(form_decoded("_value")), "[ \t\r\n]+"), lambda term: term != ""))
     return searches.select("host", F.col("view").isNull().alias("_dead"), F.explode(terms).alias("term")).groupBy("term").agg(
         F.count(F.lit(1)).alias("searches"), F.count_distinct("host").alias("hosts"), F.count_if("_dead").alias("dead_ends"))
