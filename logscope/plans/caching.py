@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 
 from logscope.operators.reuse import BLOCK, reuse_distances
 from logscope.plans.visitors import answered_get
+from logscope.session import scratch_path
 from logscope.sources.requests import SITE_ORDER, site_requests
+from logscope.sources.sinks import read_table, write_table
 from logscope.sources.tables import access_log, log_lines
 
 SIZES = range(20, 41)  # powers of two, from a megabyte to a terabyte
@@ -22,6 +24,9 @@ def cache_sizing(spark: SparkSession, data_dir: str, sizes: Sequence[int] = SIZE
     """
     req = site_requests(access_log(spark, data_dir), log_lines(spark, data_dir), ["method", "resource", "status", "bytes"]).where(answered_get())
     req = req.select("t", *SITE_ORDER, "resource", "bytes")
+    path = scratch_path(spark, "cache_requests")
+    write_table(req, path)  # numbering and counting them would otherwise parse the log three times
+    req = read_table(path, req)
     least = sum((F.col("distance") > 2**k).cast("int") for k in sizes)  # how many of the sizes are too small
     found = reuse_distances(req, "resource", "bytes", ["t", *SITE_ORDER], block).groupBy(least.alias("_small")).agg(
         F.count(F.lit(1)).alias("hits"), F.sum(F.coalesce("bytes", F.lit(0))).alias("saved_bytes"))

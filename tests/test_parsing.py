@@ -153,3 +153,12 @@ def test_line_terminators(spark, line):
         assert r.bytes is None
     else:
         assert r.resource == "/tide/ta\rbles.txt"
+
+
+def test_filters_stay_out_of_the_parsing(spark):
+    df = spark.createDataFrame([("f.log", 1, GOOD.encode())], "file_name string, line_no long, raw binary")
+    kept = parsed_lines(df).where("is_valid AND method = 'HEAD' AND resource LIKE '/tide%' AND status = 206")
+    plan = kept._jdf.queryExecution().optimizedPlan().toString()
+    filters = [line for line in plan.splitlines() if re.match(r"\W*Filter ", line)]
+    assert filters and not any("split(" in line or "RLIKE(" in line for line in filters)
+    assert [r.host for r in kept.collect()] == ["dial-7.example.net"]
