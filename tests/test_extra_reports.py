@@ -6,6 +6,7 @@ import glob
 import tempfile
 
 import pytest
+from pyspark.sql import functions as F
 
 from logscope.plans import lockout, reports
 from logscope.sources.requests import text_requests
@@ -97,3 +98,16 @@ def test_lockouts_are_known_when_their_failures_have_arrived(spark, request, dat
     assert got == {k: (v["host"], v["ts"], v["known"], len(v["refused"]), sum(r.ts < v["known"] for r in v["refused"]))
                    for k, v in want.items()}
     assert got
+
+
+def test_repeated_ranges_are_stored_once_and_come_in_order(spark, monkeypatch):
+    monkeypatch.setattr(reports, "RUN", 8)
+    monkeypatch.setattr(reports, "BLOCK_LINES", 64)
+    texts = spark.range(100).select(F.col("id").alias("_g"), F.concat(F.lit("line "), "id").alias("line"))
+    # Ranges that overlap, cross blocks and hours, and hold a single text.
+    ranges = [(k * 500, k, min(k + 60, 99)) for k in range(0, 100, 3)] + [(60_000, 99, 99)]
+    got = reports.lines_of_ranges(texts, spark.createDataFrame(ranges, "trigger_t long, lo long, hi long"), ["trigger_t"])
+    expected = [f"line {g}" for _, lo, hi in ranges for g in range(lo, hi + 1)]
+    assert [tuple(r) for r in got.collect()] == list(enumerate(expected, 1))  # as it is written, without a sort
+    plan = got._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan and "Sort" not in plan
