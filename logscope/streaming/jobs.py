@@ -33,10 +33,17 @@ REQUESTS = ("request_id BIGINT, server STRING, host STRING, ts TIMESTAMP_NTZ, tz
 EPOCH_DATE = dt.date(1970, 1, 1)
 
 
-def file_stream(spark: SparkSession, path: str, schema: StructType, files_per_batch: int = 1) -> DataFrame:
-    """New Parquet files under ``path`` as a stream, oldest first."""
-    return (spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
-            .option("latestFirst", "false").parquet(path))
+BATCH_BYTES = 1 << 30
+
+
+def file_stream(spark: SparkSession, path: str, schema: StructType, files_per_batch: int | None = 1) -> DataFrame:
+    """New Parquet files under ``path`` as a stream, oldest first.
+
+    Without ``files_per_batch``, a batch takes all files that have landed, up to :data:`BATCH_BYTES`. A delivery
+    of many files then costs one batch, not one for each file.
+    """
+    limit = ("maxFilesPerTrigger", files_per_batch) if files_per_batch else ("maxBytesPerTrigger", BATCH_BYTES)
+    return spark.readStream.schema(schema).option(*limit).option("latestFirst", "false").parquet(path)
 
 
 def start(stream: DataFrame, handler, checkpoint: str, available_now: bool) -> StreamingQuery:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from logscope.plans.lockout import site_blocked
 from logscope.sources.requests import distinct_requests
 from logscope.sources.tables import ACCESS_LOG_COLUMNS
-from logscope.streaming.jobs import blocked_requests_stream, file_stream, ingest_log_lines_stream, read_blocked
+from logscope.streaming.jobs import blocked_requests_stream, file_stream, ingest_log_lines_stream, read_blocked, start
 
 SCHEMA = ("request_id long, server string, host string, ts timestamp_ntz, tz_offset string, method string, "
           "resource string, protocol string, status int, bytes long, received_at timestamp_ntz")
@@ -71,3 +71,13 @@ def test_lines_of_undated_files_count_once(spark):
         ingest_log_lines_stream(stream, f"{root}/table", f"{root}/ck", available_now=True).awaitTermination()
     got = sorted(r.file_name for r in spark.read.parquet(f"{root}/table").select("file_name").collect())
     assert got == ["web/access.log", "web/access_20240701T120000.log", "web/other.log"]
+
+
+def test_a_delivery_of_many_files_is_one_batch(spark):
+    root = tempfile.mkdtemp(prefix="logscope-delivery-")
+    spark.range(0, 60, 1, 6).write.parquet(f"{root}/in")
+    seen = []
+    stream = file_stream(spark, f"{root}/in", spark.range(1).schema, files_per_batch=None)
+    query = start(stream, lambda batch, number: seen.append(batch.count()), f"{root}/progress", available_now=True)
+    query.awaitTermination()
+    assert seen == [60]
