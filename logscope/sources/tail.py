@@ -1,7 +1,7 @@
 """Following log files while they are written: a streaming source that reads only what was added.
 
 The source remembers how many bytes of each file it has read. What was added since is cut into
-ranges, and each range is read by a task of its own. A line belongs to the range in which it ends, so an
+ranges. A large one is read by a task of its own, and small ones share a task. A line belongs to the range in which it ends, so an
 unfinished last line waits for its end, wherever files and ranges are cut.
 
 A line ends at CR LF, CR or LF. A CR ends its line at once; if an LF follows later, it belongs to that end.
@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import re
 import sys
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 
 from pyspark import cloudpickle
@@ -23,6 +23,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 FORMAT = "log_tail"
 RANGE_BYTES = 32 << 20
+OPEN_BYTES = 1 << 19  # opening a file takes about as long as reading so many bytes
 LOOK_BACK = 1 << 12
 ROWS = 10_000
 
@@ -30,7 +31,7 @@ SCHEMA = "file_name string, begin long, place long, raw binary"
 
 
 @dataclass
-class Range(InputPartition):
+class Range:
     """Bytes of one file, from ``begin`` to before ``end``."""
 
     name: str
@@ -38,6 +39,26 @@ class Range(InputPartition):
     end: int
 
 
+@dataclass
+class Ranges(InputPartition):
+    """What one task reads, one range after another."""
+
+    ranges: list[Range]
+
+
+def shared_out(ranges: Iterable[Range]) -> list[Ranges]:
+    """Ranges in their order, as many to a task as :data:`RANGE_BYTES` allow, so tasks grow with the bytes and not with the files."""
+    tasks, room = [], 0
+    for part in ranges:
+        cost = part.end - part.begin + OPEN_BYTES
+        if cost > room:
+            tasks.append(Ranges([]))
+            room = RANGE_BYTES
+        tasks[-1].ranges.append(part)
+        room -= cost
+    return tasks
+
+
 def lines_between(file, begin: int, end: int) -> list[bytes]:
     """The lines whose end lies in ``[begin, end)`` of an open file."""
     # The range's first line may have begun long before it.
@@ -80,19 +101,20 @@ class TailReader(DataSourceStreamReader):
         return {f.path[len(base) + 1:]: f.size for f in found if f.type == fs.FileType.File and not f.base_name.startswith((".", "_"))}
 
     def partitions(self, start: dict, end: dict) -> Sequence[InputPartition]:
-        return [Range(name, at, min(at + RANGE_BYTES, size)) for name, size in sorted(end.items())
-                for at in range(start.get(name, 0), size, RANGE_BYTES)]
+        return shared_out(Range(name, at, min(at + RANGE_BYTES, size)) for name, size in sorted(end.items())
+                          for at in range(start.get(name, 0), size, RANGE_BYTES))
 
-    def read(self, partition: Range) -> Iterator:
+    def read(self, partition: Ranges) -> Iterator:
         import pyarrow as pa
 
         system, base = self._files()
-        with system.open_input_file(f"{base.rstrip('/')}/{partition.name}") as file:
-            lines = lines_between(file, partition.begin, partition.end)
-        for at in range(0, len(lines), ROWS):
-            some = lines[at:at + ROWS]
-            yield pa.record_batch({"file_name": pa.array([partition.name] * len(some), pa.string()), "begin": pa.array([partition.begin] * len(some), pa.int64()),
-                                   "place": pa.array(range(at, at + len(some)), pa.int64()), "raw": pa.array(some, pa.binary())})
+        for part in partition.ranges:
+            with system.open_input_file(f"{base.rstrip('/')}/{part.name}") as file:
+                lines = lines_between(file, part.begin, part.end)
+            for at in range(0, len(lines), ROWS):
+                some = lines[at:at + ROWS]
+                yield pa.record_batch({"file_name": pa.array([part.name] * len(some), pa.string()), "begin": pa.array([part.begin] * len(some), pa.int64()),
+                                       "place": pa.array(range(at, at + len(some)), pa.int64()), "raw": pa.array(some, pa.binary())})
 
 
 class LogTail(DataSource):

@@ -25,6 +25,18 @@ def test_every_way_to_cut_a_file_gives_its_lines(monkeypatch):
         assert got == want, (data, cuts)
 
 
+def test_small_files_share_tasks():
+    small, large = {f"s{i:04d}": 1_000 for i in range(3_000)}, {"t": 5 * tail.RANGE_BYTES}
+    tasks = tail.TailReader("/logs").partitions({"s0000": 1_000, "t": 7}, small | large)
+    assert len(tasks) < 60
+    read = {}
+    for part in (part for task in tasks for part in task.ranges):
+        assert part.begin == read.get(part.name, 7 if part.name == "t" else 0)
+        assert part.end - part.begin <= tail.RANGE_BYTES
+        read[part.name] = part.end
+    assert read == {name: size for name, size in (small | large).items() if name != "s0000"}
+
+
 def test_files_are_followed_while_they_grow(spark, monkeypatch):
     monkeypatch.setattr(tail, "RANGE_BYTES", 64)
     rng, root = random.Random(5), tempfile.mkdtemp(prefix="logscope-tail-")
