@@ -19,17 +19,17 @@ STEP_SECONDS = 1800
 def page_steps(views: DataFrame, gap: int = STEP_SECONDS) -> DataFrame:
     """``from_page, to_page`` of each page view and the host's next one, if that follows within ``gap`` seconds.
 
-    Views are split by host and slices of ``gap`` seconds. The next view then lies in the same slice or
-    the one after, so each slice also gets a copy of the first view of the next, and a busy host is
-    spread over many tasks.
+    Views are put in order within slices of ``gap`` seconds, so a busy host is spread over many tasks. Only the
+    first and the last view of each slice then meet those of the host's other slices.
     """
     view = F.struct("t", *SITE_ORDER, "page")
     views = views.select("host", F.floor(F.col("t") / (gap + 1)).alias("_slice"), view.alias("_view"))
-    following = views.groupBy("host", "_slice").agg(F.min("_view").alias("_view")).select(
-        "host", (F.col("_slice") - 1).alias("_slice"), "_view", F.lit(True).alias("_copy"))
-    later = F.lead("_view").over(Window.partitionBy("host", "_slice").orderBy("_view"))
-    steps = views.withColumn("_copy", F.lit(False)).unionByName(following).withColumn("_next", later)
-    return steps.where(~F.col("_copy") & (F.col("_next.t") - F.col("_view.t") <= gap)).select(
+    inside, across = Window.partitionBy("host", "_slice").orderBy("_view"), Window.partitionBy("host").orderBy("_view")
+    views = views.withColumns({"_next": F.lead("_view").over(inside), "_first": F.lag("_view").over(inside).isNull()})
+    ends = views.where(F.col("_first") | F.col("_next").isNull()).withColumn("_later", F.lead("_view").over(across))
+    steps = views.where("_next IS NOT NULL").select("_view", "_next").unionByName(
+        ends.where("_next IS NULL").select("_view", F.col("_later").alias("_next")))
+    return steps.where(F.col("_next.t") - F.col("_view.t") <= gap).select(
         F.col("_view.page").alias("from_page"), F.col("_next.page").alias("to_page"))
 
 

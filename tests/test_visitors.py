@@ -42,6 +42,13 @@ def test_page_flow(spark, site):
     assert steps and sorted(tuple(r) for r in got) == sorted((*k, n, n / total[k[0]]) for k, n in steps.items())
 
 
+def test_page_steps_parse_each_line_once(spark, small_dir):
+    steps = visitors.page_steps(visitors.site_visits(spark, small_dir).where("page IS NOT NULL"))
+    steps.collect()
+    plan = steps._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+    assert plan.count("Generate inline") == 1
+
+
 def test_host_retention(spark, site):
     data_dir, hosts = site
     seen, new = Counter(), Counter()
