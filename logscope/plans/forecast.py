@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from logscope.functions.timecols import from_epoch_seconds
+from logscope.session import shared_dir
 from logscope.sources.requests import site_requests
 from logscope.sources.tables import access_log, log_lines
 
@@ -26,6 +27,8 @@ def hourly_traffic(requests: DataFrame) -> DataFrame:
     """``hour`` (since 1970), ``requests`` and ``total_bytes`` for every hour from first to last; quiet ones count 0."""
     busy = requests.groupBy(F.floor(F.col("t") / 3600).alias("hour")).agg(
         F.count(F.lit(1)).alias("requests"), F.sum(F.coalesce("bytes", F.lit(0))).cast("long").alias("total_bytes"))
+    shared_dir(requests.sparkSession)
+    busy = busy.checkpoint(eager=True)  # one row an hour; what follows uses them many times
     hours = busy.agg(F.min("hour").alias("lo"), F.max("hour").alias("hi")).where("lo is not null").select(F.explode(F.sequence("lo", "hi")).alias("hour"))
     return hours.join(busy, "hour", "left").select("hour", *[F.coalesce(m, F.lit(0)).cast("double").alias(m) for m in MEASURES])
 

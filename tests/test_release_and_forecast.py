@@ -41,6 +41,11 @@ def test_pseudonyms_depend_on_the_secret(spark):
     assert first[0] == first[2] and len(set(first)) == 4 and not set(first) & set(other)
 
 
+def test_forecast_reads_the_log_once(spark, small_dir):
+    hours = forecast.hourly_traffic(site_requests(access_log(spark, small_dir), log_lines(spark, small_dir), ["bytes"]))
+    assert "FileScan" not in hours._jdf.queryExecution().executedPlan().toString()
+
+
 @pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
 def test_forecast_beats_last_week(spark, scale):
     data_dir = os.path.join(os.environ["TEST_DATA_DIR"], scale)
