@@ -21,7 +21,6 @@ from logscope.functions.text import render_log_line
 from logscope.operators.ordering import number_rows
 from logscope.session import scratch_path
 from logscope.sources.requests import SITE_ORDER, site_requests
-from logscope.sources.sinks import write_text_lines
 from logscope.sources.tables import access_log, log_lines
 
 # Python workers get the functions by value, so executors need no copy of this library.
@@ -60,5 +59,5 @@ def publish_log(spark: SparkSession, data_dir: str, out_dir: str | None = None,
     hidden = with_pseudonyms(requests.withColumn("resource", F.substring_index("resource", "?", 1)), secret or secrets.token_bytes(32))
     release = number_rows(hidden, ["t", *SITE_ORDER], "line_no").select("line_no", "visitor", *KEPT)
     line = render_log_line(F.col("visitor"), F.col("ts"), F.lit("-0400"), *[F.col(c) for c in KEPT[1:]])
-    write_text_lines(release.select("line_no", line.alias("line")), f"{out_dir or scratch_path(spark, 'release')}/log.txt", ["line_no"])
+    release.select(line.alias("line")).write.mode("overwrite").text(f"{out_dir or scratch_path(spark, 'release')}/log.txt")  # in order already
     return release

@@ -34,6 +34,13 @@ def test_release_keeps_all_but_the_visitors(spark, request, data):
     assert not {h for _, h in pairs if len(h) > 6} & {line.split(" ")[0] for line in text}
 
 
+def test_released_text_is_in_order(spark, small_dir):
+    out = tempfile.mkdtemp(prefix="logscope-release-")
+    release = publish.publish_log(spark, small_dir, out, b"made up for the test").orderBy("line_no").collect()
+    text = b"".join(open(f, "rb").read() for f in sorted(glob.glob(f"{out}/log.txt/part-*"))).decode().split("\n")[:-1]
+    assert [(line.split(" ")[0], line.split("[")[1][:20]) for line in text] == [(r.visitor, f"{r.ts:%d/%b/%Y:%H:%M:%S}") for r in release]
+
+
 def test_pseudonyms_depend_on_the_secret(spark):
     hosts = spark.createDataFrame([("a", 1), ("A", 2), ("a", 3), (None, 4), ("", 5)], "host string, n long")
     names = lambda secret: [r.visitor for r in publish.with_pseudonyms(hosts, secret).orderBy("n").collect()]
