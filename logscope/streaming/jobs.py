@@ -21,12 +21,12 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from logscope.functions.text import decode_cp1252, parse_records
-from logscope.functions.timecols import epoch_seconds
+from logscope.functions.timecols import day_of, epoch_seconds
 from logscope.plans.blocked_log import LOCKOUT, LOCKOUT_CHANGES, refused_changes, standing
-from logscope.plans.ingest import structured_requests
 from logscope.sources.batches import BATCH, compact, stored
 from logscope.sources.requests import PARSED_COLUMNS, parsed_lines
 from logscope.sources.sinks import merge_new_rows, read_table, write_table
+from logscope.sources.tables import ACCESS_LOG_COLUMNS
 
 REQUESTS = ("request_id BIGINT, server STRING, host STRING, ts TIMESTAMP_NTZ, tz_offset STRING, method STRING, resource STRING, "
             f"protocol STRING, status INT, bytes BIGINT, received_at TIMESTAMP_NTZ, day DATE, {BATCH} INT")
@@ -59,7 +59,8 @@ def _stored(table: str, like: DataFrame) -> DataFrame:
 def _store_requests(batch: DataFrame, batch_id: int, table: str) -> DataFrame:
     """Merge a batch of structured records into the requests table; returns new requests."""
     spark = batch.sparkSession
-    return merge_new_rows(spark, structured_requests(batch), table, ["request_id"], "day", BATCH, batch_id, _stored)
+    records = batch.select(*ACCESS_LOG_COLUMNS, day_of("ts").alias("day"))
+    return merge_new_rows(spark, records, table, ["request_id"], "day", BATCH, batch_id, _stored)
 
 
 def ingest_access_log_stream(records: DataFrame, table: str, checkpoint: str,

@@ -51,3 +51,13 @@ def test_upsert_equals_one_pass_ingest(spark, odd_dir):
     records = access_log(spark, odd_dir)
     upserted = upsert_access_log(spark, odd_dir, tempfile.mkdtemp(prefix="logscope-upsert-") + "/t")
     assert _rows(upserted) == _rows(structured_requests(records))
+
+
+def test_merge_writes_few_files(spark):
+    path = tempfile.mkdtemp(prefix="logscope-merge-") + "/t"
+    rows = spark.range(400).select(F.col("id").alias("k"), F.concat(F.lit("d"), F.col("id") % 20).alias("day"))
+    for batch in range(2):
+        merge_new_rows(spark, rows.withColumn("k", F.col("k") + 300 * batch), path, ["k"], "day", "batch", batch)
+    files = spark.read.parquet(path).select("day", "batch", F.col("_metadata.file_path").alias("file")).distinct()
+    assert files.count() == files.select("day", "batch").distinct().count() == 40
+    assert spark.read.parquet(path).count() == 700
