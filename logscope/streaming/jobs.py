@@ -24,7 +24,7 @@ from logscope.functions.text import decode_cp1252, parse_records
 from logscope.functions.timecols import day_of, epoch_seconds
 from logscope.plans.blocked_log import LOCKOUT, LOCKOUT_CHANGES, refused_changes, standing
 from logscope.sources.batches import BATCH, compact, stored
-from logscope.sources.requests import PARSED_COLUMNS, parsed_lines
+from logscope.sources.requests import PARSED_COLUMNS
 from logscope.sources.sinks import merge_new_rows, read_table, write_table
 from logscope.sources.tables import ACCESS_LOG_COLUMNS
 
@@ -78,12 +78,16 @@ def ingest_log_lines_stream(lines: DataFrame, table: str, checkpoint: str,
 
     The table is partitioned by the date in the file name (the file's rotation
     time), so the repeated-delivery check reads only those days. Lines of files
-    without a date in their name share the partition ``undated``.
+    without a date in their name share the partition ``undated``. Only lines
+    that are new are parsed.
     """
+    def parsed(new: DataFrame) -> DataFrame:
+        return parse_records(new.withColumn("record", decode_cp1252("raw"))).select(*PARSED_COLUMNS, "file_day")
+
     def handle(batch: DataFrame, batch_id: int) -> None:
         day = F.regexp_extract("file_name", r"_(\d{8})T\d{6}", 1)
-        parsed = parsed_lines(batch).withColumn("file_day", F.when(day == "", "undated").otherwise(day))
-        merge_new_rows(batch.sparkSession, parsed, table, ["file_name", "line_no"], "file_day", BATCH, batch_id, _stored)
+        lines = batch.select("file_name", "line_no", "raw", F.when(day == "", "undated").otherwise(day).alias("file_day"))
+        merge_new_rows(batch.sparkSession, lines, table, ["file_name", "line_no"], "file_day", BATCH, batch_id, _stored, parsed)
 
     return start(lines, handle, checkpoint, available_now)
 

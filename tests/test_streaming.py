@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from logscope.plans.lockout import site_blocked
 from logscope.sources.requests import distinct_requests
 from logscope.sources.tables import ACCESS_LOG_COLUMNS
+from logscope.streaming import jobs
 from logscope.streaming.jobs import blocked_requests_stream, file_stream, ingest_log_lines_stream, read_blocked, start
 
 SCHEMA = ("request_id long, server string, host string, ts timestamp_ntz, tz_offset string, method string, "
@@ -81,3 +82,17 @@ def test_a_delivery_of_many_files_is_one_batch(spark):
     query = start(stream, lambda batch, number: seen.append(batch.count()), f"{root}/progress", available_now=True)
     query.awaitTermination()
     assert seen == [60]
+
+
+def test_lines_delivered_again_are_not_parsed_again(spark, monkeypatch):
+    root, parsed = tempfile.mkdtemp(prefix="logscope-lines-stream-"), []
+    parse = jobs.parse_records
+    monkeypatch.setattr(jobs, "parse_records", lambda rows: parsed.append(rows.count()) or parse(rows))
+    schema = "file_name string, line_no long, raw binary"
+    for numbers in (range(5), range(3, 9)):  # made-up lines, two of them delivered twice
+        rows = [("a_20240701T000000.log", i, b"h - - [01/Jul/2024:00:00:00 -0400] \"GET / HTTP/1.0\" 200 1") for i in numbers]
+        spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(f"{root}/in")
+        stream = file_stream(spark, f"{root}/in", spark.createDataFrame([], schema).schema)
+        ingest_log_lines_stream(stream, f"{root}/table", f"{root}/ck", available_now=True).awaitTermination()
+    assert parsed == [5, 4]
+    assert spark.read.parquet(f"{root}/table").where("is_valid").count() == 9
