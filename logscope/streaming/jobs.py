@@ -15,13 +15,13 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from logscope.functions.text import decode_cp1252, parse_records
-from logscope.functions.timecols import day_of, epoch_seconds
+from logscope.functions.timecols import day_of, epoch_seconds, from_epoch_seconds
 from logscope.plans.blocked_log import LOCKOUT, LOCKOUT_CHANGES, refused_changes, standing
 from logscope.sources.batches import BATCH, compact, stored
 from logscope.sources.requests import PARSED_COLUMNS
@@ -122,16 +122,17 @@ def read_followed(spark: SparkSession, table: str) -> DataFrame:
 
 
 def add_totals(new: DataFrame, totals: str, batch_id: int) -> None:
-    """Store what a batch's ``new`` requests add to the totals by host, resource and second."""
-    size = F.coalesce(F.col("bytes"), F.lit(0))
-    dims = new.select(F.explode(F.array(
-        F.struct(F.lit("host").alias("dim"), F.col("host").alias("value"), size.alias("b")),
-        F.struct(F.lit("resource").alias("dim"), F.col("resource").alias("value"), size.alias("b")),
-        F.struct(F.lit("second").alias("dim"), F.date_format("ts", "yyyy-MM-dd HH:mm:ss").alias("value"),
-                 size.alias("b")),
-    )).alias("d")).select("d.*")
-    inc = dims.groupBy("dim", "value").agg(F.count(F.lit(1)).alias("hits"),
-                                          F.sum("b").cast("long").alias("total_bytes"))
+    """Store what a batch's ``new`` requests add to the totals by host, resource and second.
+
+    Each total reads only the columns it needs, and times are written out once a second, not once a request.
+    """
+    def by(dim: str, key: Column, value: Column) -> DataFrame:
+        sums = new.groupBy(key.alias("_key")).agg(F.count(F.lit(1)).alias("hits"), F.sum(F.coalesce("bytes", F.lit(0))).cast("long").alias("total_bytes"))
+        return sums.select(F.lit(dim).alias("dim"), value.alias("value"), "hits", "total_bytes")
+
+    key = F.col("_key")
+    second = F.date_format(from_epoch_seconds(key), "yyyy-MM-dd HH:mm:ss")
+    inc = by("host", F.col("host"), key).unionByName(by("resource", F.col("resource"), key)).unionByName(by("second", epoch_seconds("ts"), second))
     write_table(inc.withColumn(BATCH, F.lit(batch_id)), totals, [BATCH])
 
 

@@ -96,3 +96,14 @@ def test_lines_delivered_again_are_not_parsed_again(spark, monkeypatch):
         ingest_log_lines_stream(stream, f"{root}/table", f"{root}/ck", available_now=True).awaitTermination()
     assert parsed == [5, 4]
     assert spark.read.parquet(f"{root}/table").where("is_valid").count() == 9
+
+
+def test_totals_write_each_second_out_once(spark, monkeypatch):
+    written = []
+    monkeypatch.setattr(jobs, "write_table", lambda rows, *_: written.append(rows))
+    ts = dt.datetime(2024, 7, 1, 12)
+    new = spark.createDataFrame([("h", "/a", ts, 5), ("h", "/b", ts, None)], "host string, resource string, ts timestamp_ntz, bytes long")
+    jobs.add_totals(new, "unused", 0)
+    assert sorted(tuple(r) for r in written[0].drop("batch").collect()) == [
+        ("host", "h", 2, 5), ("resource", "/a", 1, 5), ("resource", "/b", 1, 0), ("second", "2024-07-01 12:00:00", 2, 5)]
+    assert "explode" not in written[0]._jdf.queryExecution().optimizedPlan().toString()  # it would copy each request
