@@ -89,7 +89,9 @@ def search_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     """What visitors search for (parameter ``q``), and after how many searches they open no page within half an hour."""
     # Stored before values are taken from the resource: a filter on these would move into the parsing of each line.
     shared_dir(spark)
-    visits = site_visits(spark, data_dir).where(answered_get()).select("host", "t", *SITE_ORDER, "page", "resource").checkpoint(eager=True)
+    # Only page views and what may be a search are stored.
+    may_search = F.contains("resource", F.lit("?q")) | F.contains("resource", F.lit("&q"))
+    visits = site_visits(spark, data_dir).where(answered_get() & (F.col("page").isNotNull() | may_search)).select("host", "t", *SITE_ORDER, "page", "resource").checkpoint(eager=True)
     visits = visits.withColumn("_value", query_value("resource", "q")).drop("resource").where("_value IS NOT NULL OR page IS NOT NULL")
     searches = beside_view(visits, later=True).where("_value IS NOT NULL")
     terms = F.array_distinct(F.filter(F.split(F.lower(form_decoded("_value")), "[ \t\r\n]+"), lambda term: term != ""))

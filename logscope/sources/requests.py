@@ -71,13 +71,15 @@ def site_requests(access_log: DataFrame, log_lines: DataFrame, columns: Iterable
     """Structured and text requests together, with ``source, source_key``, ``t`` and :data:`SITE_ORDER`.
 
     A structured request has its ``request_id`` as ``line_no`` and no file name, so rows can be put in
-    order without numbering them first.
+    order without numbering them first. Copies of a line are dropped after parsing: a filter on the result
+    then goes first, and only the named columns are shuffled.
     """
     columns = list(columns)
     structured = distinct_requests(access_log, ["host", *columns]).select(
         F.lit(STRUCTURED).alias("source"), F.col("request_id").cast("string").alias("source_key"),
         F.lit("").alias("file_name"), F.col("request_id").alias("line_no"), "t", "host", *columns)
-    text = text_requests(log_lines).select(
+    text = parse_records(decoded_lines(log_lines)).where("is_valid").withColumn("t", epoch_seconds("ts"))
+    text = text.select("file_name", "line_no", "t", "host", *columns).distinct().select(
         F.lit(TEXT).alias("source"), F.concat_ws(":", "file_name", F.col("line_no").cast("string")).alias("source_key"),
         "file_name", "line_no", "t", "host", *columns)
     return structured.unionByName(text)

@@ -8,6 +8,8 @@ import re
 import pytest
 
 from logscope.plans import lockout, rankings, traffic
+from logscope.sources.requests import site_requests
+from logscope.sources.tables import access_log, log_lines
 
 
 def _plan(df) -> str:
@@ -51,3 +53,9 @@ def test_scan_reads_only_needed_columns(spark, small_dir):
     plan = _plan(rankings.top_hosts(spark, small_dir))
     schemas = re.findall(r"ReadSchema: (struct<[^>]*>)", plan)
     assert schemas == ["struct<request_id:bigint,host:string>"]
+
+
+def test_text_requests_are_filtered_before_they_are_shuffled(spark, small_dir):
+    req = site_requests(access_log(spark, small_dir), log_lines(spark, small_dir), ["status"]).where("status = 404")
+    plan = _plan(req)
+    assert not re.search(r"hashpartitioning\([^)]*raw#", plan)
