@@ -49,7 +49,7 @@ def read_log(spark: SparkSession, path: str) -> DataFrame:
     earlier = Window.partitionBy("_path").orderBy("_start", "_pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = splits.select("_path", "_start", "_pid", "_first",
                             F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"))
-    numbered = lines.join(offsets, ["_path", "_start", "_pid"])
+    numbered = lines.join(F.broadcast(offsets), ["_path", "_start", "_pid"])  # one row per split, so lines stay where they are
     return numbered.select(
         _below(F.col("_path"), base_folder(spark, path)).alias("file_name"),
         (F.col("_before") + pos - F.col("_first") + 1).cast("long").alias("line_no"),

@@ -8,6 +8,7 @@ import re
 import pytest
 
 from logscope.plans import lockout, rankings, traffic
+from logscope.sources.logfiles import read_log
 from logscope.sources.requests import site_requests
 from logscope.sources.tables import access_log, log_lines
 
@@ -55,6 +56,16 @@ def test_scan_reads_only_needed_columns(spark, small_dir):
     assert schemas == ["struct<request_id:bigint,host:string>"]
 
 
+def test_lines_of_files_are_numbered_where_they_were_read(spark, tmp_path):
+    (tmp_path / "a.log").write_text("one\ntwo\n")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = _plan(read_log(spark, str(tmp_path)))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
 def test_text_requests_are_filtered_before_they_are_shuffled(spark, small_dir):
     req = site_requests(access_log(spark, small_dir), log_lines(spark, small_dir), ["status"]).where("status = 404")
     plan = _plan(req)
