@@ -135,29 +135,30 @@ BAD_ADDRESS = r"^(\d+)\.(\d+)\.(\d+)\.(\d+)$"
 
 
 def access_log_quality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per server: re-sent copies, late arrivals, missing fields and odd values."""
-    records = access_log(spark, data_dir)
-    rows = records.groupBy("server").agg(F.count(F.lit(1)).alias("rows"))
-    req = records.select(*ACCESS_LOG_COLUMNS).distinct()
-    # Whole seconds rounded down: received_at carries microseconds, ts does not.
-    delay = F.floor(F.timestamp_diff("MICROSECOND", F.col("ts"), F.col("received_at")) / 1_000_000)
+    """Per server: re-sent copies, late arrivals, missing fields and odd values.
+
+    Each record is first reduced to what is counted of it. Copies are then told by these few numbers, so no
+    task holds whole records.
+    """
+    micros = F.timestamp_diff("MICROSECOND", F.col("ts"), F.col("received_at"))
     octets = [F.regexp_extract("host", BAD_ADDRESS, i) for i in range(1, 5)]
     is_address = F.col("host").rlike(BAD_ADDRESS)
     over = F.greatest(*[o.cast("decimal(38,0)") for o in octets]) > 255
-    per = req.groupBy("server").agg(
-        F.count(F.lit(1)).alias("requests"),
-        F.count_if(F.timestamp_diff("MICROSECOND", F.col("ts"), F.col("received_at")) > 3_600_000_000)
-         .alias("late"),
-        F.max(delay).cast("long").alias("max_delay_s"),
-        F.count_if(F.col("tz_offset").isNull()).alias("null_offset"),
-        F.count_if(F.col("tz_offset").isNotNull() & (F.col("tz_offset") != "-0400")).alias("odd_offset"),
-        F.count_if(F.col("bytes").isNull()).alias("null_bytes"),
-        F.count_if(F.col("method").isNull()).alias("empty_request"),
-        F.count_if(is_address & over).alias("bad_address"),
-    )
-    return rows.join(per, "server").select(
-        "server", "rows", "requests", (F.col("rows") - F.col("requests")).alias("resent"), "late",
-        "max_delay_s", "null_offset", "odd_offset", "null_bytes", "empty_request", "bad_address")
+    odd = {
+        "null_offset": F.col("tz_offset").isNull(),
+        "odd_offset": F.col("tz_offset").isNotNull() & (F.col("tz_offset") != "-0400"),
+        "null_bytes": F.col("bytes").isNull(),
+        "empty_request": F.col("method").isNull(),
+        "bad_address": is_address & over,
+    }
+    records = access_log(spark, data_dir).select("server", "request_id", micros.alias("_micros"), *[c.alias(name) for name, c in odd.items()])
+    requests = records.groupBy(*records.columns).agg(F.count(F.lit(1)).alias("_rows"))
+    return requests.groupBy("server").agg(
+        F.sum("_rows").alias("rows"), F.count(F.lit(1)).alias("requests"), (F.sum("_rows") - F.count(F.lit(1))).alias("resent"),
+        F.count_if(F.col("_micros") > 3_600_000_000).alias("late"),
+        # Whole seconds rounded down: received_at carries microseconds, ts does not.
+        F.max(F.floor(F.col("_micros") / 1_000_000)).cast("long").alias("max_delay_s"),
+        *[F.count_if(name).alias(name) for name in odd])
 
 
 # Reference SQL (DuckDB dialect, tables as views).

@@ -7,7 +7,7 @@ import re
 
 import pytest
 
-from logscope.plans import lockout, rankings, traffic
+from logscope.plans import ingest, lockout, rankings, traffic
 from logscope.sources.logfiles import read_log
 from logscope.sources.requests import site_requests
 from logscope.sources.tables import access_log, log_lines
@@ -56,6 +56,12 @@ def test_scan_reads_only_needed_columns(spark, small_dir):
     assert schemas == ["struct<request_id:bigint,host:string>"]
 
 
+def test_quality_report_holds_no_whole_records(spark, small_dir):
+    plan = _plan(ingest.access_log_quality(spark, small_dir))
+    assert plan.count("FileScan") == 1
+    assert not re.search(r"HashAggregate\(keys=\[[^]]*resource", plan)
+
+
 def test_lines_of_files_are_numbered_where_they_were_read(spark, tmp_path):
     (tmp_path / "a.log").write_text("one\ntwo\n")
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
