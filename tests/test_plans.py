@@ -7,7 +7,7 @@ import re
 
 import pytest
 
-from logscope.plans import ingest, lockout, rankings, traffic
+from logscope.plans import ingest, lockout, rankings, reports, traffic
 from logscope.sources.logfiles import read_log
 from logscope.sources.requests import site_requests
 from logscope.sources.tables import access_log, log_lines
@@ -76,3 +76,15 @@ def test_text_requests_are_filtered_before_they_are_shuffled(spark, small_dir):
     req = site_requests(access_log(spark, small_dir), log_lines(spark, small_dir), ["status"]).where("status = 404")
     plan = _plan(req)
     assert not re.search(r"hashpartitioning\([^)]*raw#", plan)
+
+
+def test_daily_log_brings_requests_together_by_day(spark, small_dir, monkeypatch):
+    class Written(Exception):
+        pass
+
+    def write(rows, *_):
+        raise Written(rows._jdf.queryExecution().optimizedPlan().toString())
+
+    monkeypatch.setattr(reports, "write_table", write)
+    with pytest.raises(Written, match="RebalancePartitions"):
+        reports.blocked_log_daily_append(spark, small_dir)
