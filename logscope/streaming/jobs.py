@@ -60,7 +60,7 @@ def _store_requests(batch: DataFrame, batch_id: int, table: str) -> DataFrame:
     """Merge a batch of structured records into the requests table; returns new requests."""
     spark = batch.sparkSession
     records = batch.select(*ACCESS_LOG_COLUMNS, day_of("ts").alias("day"))
-    return merge_new_rows(spark, records, table, ["request_id"], "day", BATCH, batch_id, _stored)
+    return merge_new_rows(spark, records, table, ["request_id"], "day", BATCH, batch_id, _stored, reread=True)
 
 
 def ingest_access_log_stream(records: DataFrame, table: str, checkpoint: str,

@@ -7,7 +7,7 @@ import tempfile
 from pyspark.sql import functions as F
 
 from logscope.plans.ingest import ingest_access_log, structured_requests, upsert_access_log
-from logscope.sources.sinks import merge_new_rows, write_table
+from logscope.sources.sinks import merge_new_rows, repeated_keys, without_repeats, write_table
 from logscope.sources.tables import access_log
 
 
@@ -61,3 +61,24 @@ def test_merge_writes_few_files(spark):
     files = spark.read.parquet(path).select("day", "batch", F.col("_metadata.file_path").alias("file")).distinct()
     assert files.count() == files.select("day", "batch").distinct().count() == 40
     assert spark.read.parquet(path).count() == 700
+
+
+def test_merge_by_keys_first_stores_the_same_rows(spark):
+    schema = "k long, day string, v string"
+    batches = [[(k % 40 or None, f"d{k % 4}", "v") for k in range(n, n + 70)] for n in (0, 25, 60)]
+    stored = []
+    for reread in (False, True):
+        path = tempfile.mkdtemp(prefix="logscope-merge-") + "/t"
+        for number in (0, 1, 1, 2):  # one batch comes again
+            merge_new_rows(spark, spark.createDataFrame(batches[number], schema), path, ["k"], "day", "batch", number, reread=reread)
+        stored.append(sorted(map(tuple, spark.read.parquet(path).select("k", "day", "v", "batch").collect()), key=repr))
+    assert stored[0] == stored[1] and len(stored[0]) > 40
+
+
+def test_rows_with_new_keys_are_not_sorted(spark, small_dir):
+    log = access_log(spark, small_dir)
+    repeated = repeated_keys(log, ["request_id"], log.where("request_id % 50 = 0")).persist()
+    assert 0 < repeated.count() < log.count()
+    plan = without_repeats(log, ["request_id"], repeated)._jdf.queryExecution().executedPlan().toString()
+    repeated.unpersist()
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
