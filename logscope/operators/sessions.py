@@ -1,16 +1,12 @@
 """Gap-based sessions per key without ordering any key's rows in one task.
 
 A session of a key starts at a second with activity and no activity in the
-``gap`` seconds before it. Both steps are bucketed:
+``gap`` seconds before it. Time is cut into slices of ``gap + 1`` seconds, so
+all activity of a key in one slice belongs to the same session. Gaps are then
+looked for between slices only, over one row per key and slice.
 
-* starts come from a keyed trailing sweep (:func:`trailing_totals`) over one
-  row per key and second;
-* every second then takes the latest start at or before it: a running value
-  inside ``(key, bucket)`` partitions, completed by the last start of the
-  key's earlier buckets, which is found over one row per key and bucket.
-
-A key that is busy all the time (a proxy, a crawler) is spread over its time
-buckets instead of landing in a single task.
+Rows are joined with their slice. A key that is busy all the time (a proxy, a
+crawler) is spread over its slices instead of landing in a single task.
 """
 
 from __future__ import annotations
@@ -20,38 +16,28 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from logscope.operators.timeline import trailing_totals
-
-BUCKET_SECONDS = 86_400
-
-
-def gap_starts(seconds: DataFrame, keys: Sequence[str], measure: str, gap: int | Column) -> DataFrame:
-    """``keys, t`` of seconds with ``measure > 0`` and none in ``[t - gap, t - 1]``."""
-    active = seconds.where(F.col(measure) > 0)
-    width = (gap if isinstance(gap, Column) else F.lit(gap)) + 1
-    counted = trailing_totals(active, width, [measure], keys=list(keys), suffix="_win")
-    return counted.where(F.col(f"{measure}_win") == F.col(measure)).select(*keys, "t")
 
+def sessions(rows: DataFrame, keys: Sequence[str], measure: str | Column, gap: int | Column,
+             name: str = "session", times: DataFrame | None = None) -> DataFrame:
+    """Add ``name``: the start of the key's latest session at or before second ``t``.
 
-def latest_start(seconds: DataFrame, starts: DataFrame, keys: Sequence[str], name: str = "session") -> DataFrame:
-    """Add ``name``: the latest start of the same key at or before each second.
+    Rows with ``measure > 0`` are activity; a second may have any number of
+    rows. Rows before a key's first session get null. ``gap`` may be a column
+    that is constant within each ``keys`` group. Keys must not be null.
 
-    ``seconds`` has one row per ``keys`` and ``t``; ``starts`` lists start
-    seconds. Seconds before a key's first start get null.
+    ``times`` has the same keys and seconds as ``rows``, any number of times.
+    Sessions are then found in it, if it is cheaper to read.
     """
-    marked = (seconds.join(starts.select(*keys, "t", F.col("t").alias("_start")), [*keys, "t"], "left")
-                     .withColumn("_bucket", F.floor(F.col("t") / BUCKET_SECONDS)))
-    inside = Window.partitionBy(*keys, "_bucket").orderBy("t").rowsBetween(Window.unboundedPreceding, 0)
-    marked = marked.withColumn("_in", F.last("_start", ignorenulls=True).over(inside))
-    per_bucket = marked.groupBy(*keys, "_bucket").agg(F.max("_start").alias("_last"))
-    before = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    carry = per_bucket.select(*keys, "_bucket", F.max("_last").over(before).alias("_carry"))
-    return (marked.join(carry, [*keys, "_bucket"])
-                  .withColumn(name, F.coalesce("_in", "_carry"))
-                  .drop("_start", "_bucket", "_in", "_carry"))
-
-
-def sessions(seconds: DataFrame, keys: Sequence[str], measure: str, gap: int | Column,
-             name: str = "session") -> DataFrame:
-    """Tag each ``keys, t`` row with the start of its gap-based session."""
-    return latest_start(seconds, gap_starts(seconds, keys, measure, gap), keys, name)
+    gap = gap if isinstance(gap, Column) else F.lit(gap)
+    active = F.when((F.col(measure) if isinstance(measure, str) else measure) > 0, F.col("t"))
+    part = F.floor(F.col("t") / (gap + 1)).alias("_slice")
+    slices = (rows if times is None else times).groupBy(*keys, part).agg(
+        F.min(active).alias("_first"), F.max(active).alias("_last"), F.max(gap).alias("_gap"))
+    before = Window.partitionBy(*keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    silent = F.col("_first") - F.max("_last").over(before) > F.col("_gap")
+    slices = slices.withColumn("_start", F.when(F.coalesce(silent, F.lit(True)), F.col("_first")))
+    slices = slices.withColumn("_old", F.max("_start").over(before))
+    slices = slices.select(*keys, "_slice", "_first", "_old", F.coalesce("_start", "_old").alias("_new"))
+    return (rows.select("*", part).join(slices, [*keys, "_slice"])
+                .withColumn(name, F.when(F.col("t") >= F.col("_first"), F.col("_new")).otherwise(F.col("_old")))
+                .drop("_slice", "_first", "_old", "_new"))

@@ -179,10 +179,10 @@ def host_sessions(spark: SparkSession, data_dir: str, gap: int = SESSION_GAP) ->
     """
     from logscope.operators.sessions import sessions
 
-    req = distinct_requests(access_log(spark, data_dir), ["host", "resource", "bytes"])
-    seconds = req.groupBy("host", "t").agg(F.count(F.lit(1)).alias("hits"))
-    tagged = sessions(seconds, ["host"], "hits", gap, name="visit")
-    visits = req.join(tagged.select("host", "t", "visit"), ["host", "t"])
+    log = access_log(spark, data_dir)
+    req = distinct_requests(log, ["host", "resource", "bytes"]).select("host", "t", "resource", "bytes")
+    times = log.select("host", epoch_seconds("ts").alias("t"))  # copies of a request change no visit's start
+    visits = sessions(req, ["host"], F.lit(1), gap, name="visit", times=times)
     return visits.groupBy("host", "visit").agg(
         F.min("t").alias("_first"), F.max("t").alias("_last"),
         F.count(F.lit(1)).alias("requests"), F.sum(bytes_or_zero()).cast("long").alias("total_bytes"),
